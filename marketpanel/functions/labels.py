@@ -1,0 +1,9 @@
+"""Turning conditions into names."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def labels_that_apply(**conditions: Column) -> Column:
+    """The names of the conditions that are true, in the order given; null counts as false."""
+    return F.array_compact(F.array(*(F.when(test, name) for name, test in conditions.items())))
