@@ -16,9 +16,9 @@ from marketpanel.sources.csv_exchange import read_csv
 class Locations:
     """Where each input lies: a file, a folder or a glob pattern.
 
-    A location ending in `.csv` is read as CSV, one ending in `.json` or `.jsonl` as JSON lines,
-    and any other as Parquet. CSV under `bar_files` or `macro_files` means raw downloads, each named
-    after its symbol or series. Without a location for overrides or quotas, the standard ones apply.
+    A location ending in `.csv` or `.txt` is read as CSV, one ending in `.json` or `.jsonl` as JSON
+    lines, and any other as Parquet. CSV under `bar_files` or `macro_files` means raw downloads; see
+    `read_downloads`. Without a location for overrides or quotas, the standard ones apply.
     """
 
     ticker_list: str
@@ -92,7 +92,7 @@ class Inputs:
     def _read(self, name: str, schema: str) -> DataFrame:
         path = getattr(self.locations, name)
         try:
-            if path.endswith(".csv"):
+            if path.endswith((".csv", ".txt")):
                 return self._read_csv(name, path, schema)
             if path.endswith((".json", ".jsonl")):
                 return self.spark.read.schema(schema).json(path, mode="FAILFAST")
@@ -123,11 +123,16 @@ def read_ticker_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_downloads(spark: SparkSession, pattern: str, name_column: str) -> DataFrame:
-    """One row per downloaded `<name>.csv` file, dated by when the file was last written."""
-    files = spark.read.format("binaryFile").load(pattern)
+    """One row per downloaded file, dated by when it was last written.
+
+    A file is named after its symbol or series, or lies in a folder `<name_column>=<name>`.
+    """
+    files = spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True)
+    in_folder = F.nullif(F.regexp_extract("path", f"/{name_column}=([^/]+)/", 1), F.lit(""))
+    name = F.coalesce(in_folder, F.regexp_extract("path", r"([^/]+)\.\w+$", 1))
     return files.select(
         F.xxhash64("path").alias("file_id"),
-        F.regexp_extract("path", r"([^/]+)\.csv$", 1).alias(name_column),
+        name.alias(name_column),
         F.col("modificationTime").alias("fetched_at"),
         F.col("content").cast("string").alias("body"),
     )
