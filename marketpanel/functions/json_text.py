@@ -1,7 +1,5 @@
 """JSON objects held as text, read so that an absent key differs from one that holds null."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,35 +9,42 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# How a value other than a string begins once Spark has turned it into text.
+_MAYBE_NO_STRING = r'\A(?:[-\d{\["]|true|false)'
+
 
-def is_json_object(text: Column) -> Column:
-    """Whether the whole text is one well-formed JSON object; false for null.
+def object_entries(text: Column) -> Column:
+    """Every top-level `key` and its `value` as text, last first, repeats included.
 
-    Spark stops reading after the first value and so overlooks whatever trails it. The text is
-    therefore parsed inside an array, followed by a closing element that it cannot forge.
+    The result is null unless the whole text is one well-formed JSON object. Spark overlooks what
+    trails a value, so the text is parsed between two seals that it cannot forge: its own hash.
     """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
-    parsed = F.from_json(wrapped, "items array<struct<seal: string>>, corrupt string", _STRICT)
+    digest = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('{"seal":'), digest, F.lit("}"))
+    wrapped = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
+    parsed = F.from_json(wrapped, "items array<map<string, string>>, corrupt string", _STRICT)
 
-    def is_sealed(document: Column) -> Column:
+    def unwrap(document: Column) -> Column:
         items = document["items"]
-        intact = document["corrupt"].isNull() & (F.array_size(items) == 2)
-        return intact & F.get(items, 0).isNotNull() & (F.get(items, 1)["seal"] == seal)
+        opening, content, closing = (F.get(items, index) for index in range(3))
+        sealed = (opening["seal"] == digest) & (closing["seal"] == digest)
+        intact = document["corrupt"].isNull() & (F.array_size(items) == 3) & sealed
+        return F.when(intact, F.reverse(F.map_entries(content)))
 
-    return F.coalesce(F.exists(F.array(parsed), is_sealed), F.lit(False))
+    # Passing the parsed text through a lambda has it parsed once, however often it is used.
+    return F.transform(F.array(parsed), unwrap)[0]
 
 
-def members(text: Column, keys: Iterable[str]) -> Column:
-    """A struct with a variant per top-level key, which is SQL null only if the key is absent."""
-    return F.from_json(text, ", ".join(f"`{key}` variant" for key in keys), _STRICT)
+def member(entries: Column, key: str) -> Column:
+    """The entry that was written last under a key; null only if the key is absent."""
+    return F.get(entries, (F.array_position(entries["key"], key) - 1).cast("int"))
 
 
-def entries(text: Column) -> Column:
-    """All top-level keys with their values as text, in the order written, repeats included."""
-    return F.map_entries(F.from_json(text, "map<string, string>", _STRICT))
+def string_member(text: Column, entries: Column, key: str) -> Column:
+    """The value under a key if it is a JSON string, else null.
 
-
-def string_of(member: Column) -> Column:
-    """The member's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    Entries have lost their types, so the rare value that could be something else is parsed again.
+    """
+    value = member(entries, key)["value"]
+    typed = F.from_json(text, f"`{key}` variant", _STRICT)[key]
+    return F.when(~value.rlike(_MAYBE_NO_STRING) | (F.schema_of_variant(typed) == "STRING"), value)

@@ -33,9 +33,9 @@ def parse_whole_number(text: Column) -> Column:
 
     The digits go through a decimal type, because a double would round those beyond 53 bits.
     """
-    magnitude = F.abs(parse_number(text))
+    magnitude = F.abs(text.try_cast("double"))
     exact = text.try_cast("decimal(38,19)").try_cast("bigint")
-    return F.when(magnitude < 1, F.lit(0).cast("bigint")).when(magnitude < 1e19, exact)
+    return F.when(text.rlike(_DECIMAL), F.when(magnitude < 1, 0).when(magnitude < 1e19, exact))
 
 
 def varies(number: Column | str) -> Column:

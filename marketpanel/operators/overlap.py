@@ -65,6 +65,7 @@ def _links_across_groups(contested: DataFrame, min_shared: int) -> DataFrame:
     )
 
     token_sets = contested.groupBy("owner").agg(F.collect_list("token").alias("tokens"))
-    compared = candidates.join(token_sets, "owner").join(token_sets.toDF("other", "others"), "other")
+    other_sets = token_sets.toDF("other", "others")
+    compared = candidates.join(token_sets, "owner").join(other_sets, "other")
     overlap = F.array_size(F.array_intersect("tokens", "others"))
     return compared.where(overlap >= min_shared).select("owner", "other")

@@ -46,9 +46,11 @@ def _tile_covariance(members: pd.DataFrame) -> pd.DataFrame:
         name = tickers[row]
         partners = is_column & ~(is_row & (tickers < name))
         moments = _shared_moments(returns[row], returns[partners])
-        pairs += [(*sorted((name, other)), *rest) for other, *rest in zip(tickers[partners], *moments)]
+        for other, n_days, *figures in zip(tickers[partners], *moments):
+            if n_days >= 2:
+                pairs.append((*sorted((name, other)), n_days, *figures))
     columns = ["ticker_a", "ticker_b", "n_days", "covariance", "correlation"]
-    return pd.DataFrame([pair for pair in pairs if pair[2] >= 2], columns=columns)
+    return pd.DataFrame(pairs, columns=columns)
 
 
 def _shared_moments(one: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -82,5 +84,6 @@ def correlated_groups(
     return (
         members.join(sizes, "cluster_ticker")
         .join(degrees, "ticker", "left")
-        .select("ticker", "cluster_ticker", "cluster_size", F.zeroifnull("n_links").alias("n_links"))
+        .select("ticker", "cluster_ticker", "cluster_size", "n_links")
+        .fillna(0, "n_links")
     )

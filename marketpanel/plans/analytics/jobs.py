@@ -86,7 +86,9 @@ def ewma_volatility(spark: SparkSession, data: Data) -> DataFrame:
     return risk.weighted_volatility(daily_returns(spark, data))
 
 
-def benchmark_beta(spark: SparkSession, data: Data, *, benchmark: str = BENCHMARK_TICKER) -> DataFrame:
+def benchmark_beta(
+    spark: SparkSession, data: Data, *, benchmark: str = BENCHMARK_TICKER
+) -> DataFrame:
     """Estimate each ticker's yearly beta, alpha and correlation against the benchmark fund."""
     return risk.yearly_betas(daily_returns(spark, data), benchmark)
 

@@ -5,7 +5,8 @@ WITH days AS (
            stddev_samp(ret) * sqrt(252) AS volatility, avg(close * volume) AS traded_value
     FROM daily_bars LEFT JOIN daily_returns USING (ticker, date) GROUP BY ALL
 ), months AS (
-    SELECT m.ticker, m.month, m.ret, near.close / far.close - 1 AS momentum, volatility, traded_value
+    SELECT m.ticker, m.month, m.ret, near.close / far.close - 1 AS momentum,
+           volatility, traded_value
     FROM monthly_returns m
     JOIN days d ON d.ticker = m.ticker AND d.month = m.month
     LEFT JOIN monthly_returns near

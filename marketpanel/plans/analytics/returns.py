@@ -51,8 +51,8 @@ def monthly(bars: DataFrame, *extra: Column) -> DataFrame:
 
 def on_shared_calendar(priced: DataFrame) -> DataFrame:
     """Carry each price over the days, up to the ticker's next price, on which any ticker traded."""
-    calendar = priced.select("date").distinct()
-    calendar = broadcast_calendar(calendar.withColumn("day_no", F.row_number().over(along_calendar())))
+    day_no = F.row_number().over(along_calendar())
+    calendar = broadcast_calendar(priced.select("date").distinct().withColumn("day_no", day_no))
     numbered = priced.join(calendar, "date", "left")
     until = F.coalesce(F.lead("day_no").over(ticker_history()) - 1, "day_no")
     spans = numbered.withColumn("until", until).withColumnRenamed("date", "price_date")

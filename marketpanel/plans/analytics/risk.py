@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from marketpanel.config import MACRO_COLUMNS, TRADING_DAYS_PER_YEAR, UK_PRICES, US_INFLATION
 from marketpanel.functions.numbers import varies
 from marketpanel.operators.asof import broadcast_calendar, join_as_of
+from marketpanel.operators.series import map_series
 from marketpanel.plans.analytics.returns import with_daily_return
 from marketpanel.plans.ingest.bars import ticker_history
 
@@ -52,25 +54,20 @@ def weighted_volatility(daily_returns: DataFrame, decay: float = DECAY) -> DataF
     recurrence over one ticker's days at a time.
     """
 
-    def recur(days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values("day")
-        variance = days.pop("ret").pow(2).ewm(alpha=1 - decay, adjust=False).mean()
-        return days.assign(variance=variance)
+    def recur(day_numbers: np.ndarray, returns: np.ndarray) -> list[pd.Series]:
+        return [pd.Series(returns**2).ewm(alpha=1 - decay, adjust=False).mean()]
 
-    numbered = daily_returns.select("ticker", F.unix_date("date").alias("day"), "ret")
-    smoothed = numbered.groupBy("ticker").applyInPandas(recur, "ticker string, day int, variance double")
-    return smoothed.select(
-        "ticker",
-        F.date_from_unix_date("day").alias("date"),
-        F.sqrt(TRADING_DAYS_PER_YEAR * F.col("variance")).alias("volatility"),
-    )
+    smoothed = map_series(daily_returns, "ticker", "ret", recur, ["variance"])
+    volatility = F.sqrt(TRADING_DAYS_PER_YEAR * F.col("variance"))
+    return smoothed.select("ticker", "date", volatility.alias("volatility"))
 
 
 def yearly_betas(daily_returns: DataFrame, benchmark: str) -> DataFrame:
     """Per ticker and year, the regression of its returns on the benchmark's over the same spans."""
     is_benchmark = F.col("ticker") == benchmark
     market = daily_returns.where(is_benchmark).select("date", "prev_date", F.col("ret").alias("x"))
-    pairs = daily_returns.where(~is_benchmark).join(broadcast_calendar(market), ["date", "prev_date"])
+    others = daily_returns.where(~is_benchmark)
+    pairs = others.join(broadcast_calendar(market), ["date", "prev_date"])
     covariance = F.covar_pop("ret", "x")
     beta = F.when(varies("x"), F.try_divide(covariance, F.var_pop("x")))
     correlation = F.try_divide(covariance, F.stddev_pop("x") * F.stddev_pop("ret"))

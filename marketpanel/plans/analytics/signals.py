@@ -2,13 +2,15 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.config import MACRO_COLUMNS, TRADING_DAYS_PER_YEAR
-from marketpanel.functions.numbers import median_of_sorted
 from marketpanel.operators.asof import join_as_of
 from marketpanel.operators.ordered import with_descending_rank
+from marketpanel.operators.series import map_series
 from marketpanel.plans.analytics import returns
 from marketpanel.sources.scratch import materialize
 
@@ -40,18 +42,19 @@ def with_momentum_rank(signals: DataFrame) -> DataFrame:
 
 def recent_liquidity(current: DataFrame, min_volume: int, days: int = LIQUIDITY_DAYS) -> DataFrame:
     """For every bar, the mean and median volume of its ticker's last `days` calendar days."""
-    recent = Window.partitionBy("ticker").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
-    windows = current.select(
-        "ticker",
-        "date",
-        F.sort_array(F.collect_list("volume").over(recent)).alias("volumes"),
-        F.avg("volume").over(recent).alias("avg_volume"),
-    )
+
+    # A sliding window frame would rebuild its median for every row, at several times the cost.
+    def slide(day_numbers: np.ndarray, volumes: np.ndarray) -> list[pd.Series]:
+        recent = pd.Series(volumes, day_numbers.astype("datetime64[D]")).rolling(f"{days}D")
+        return [recent.count(), recent.sum(), recent.median()]
+
+    windows = map_series(current, "ticker", "volume", slide, ["count", "total", "median_volume"])
+    mean = F.try_divide("total", "count")
     return windows.select(
         "ticker",
         "date",
-        F.array_size("volumes").cast("bigint").alias("n_volumes"),
-        "avg_volume",
-        median_of_sorted(F.col("volumes")).alias("median_volume"),
-        F.coalesce(F.col("avg_volume") >= min_volume, F.lit(False)).alias("liquid"),
+        F.col("count").cast("bigint").alias("n_volumes"),
+        mean.alias("avg_volume"),
+        "median_volume",
+        F.coalesce(mean >= min_volume, F.lit(False)).alias("liquid"),
     )

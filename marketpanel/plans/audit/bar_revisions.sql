@@ -1,6 +1,7 @@
 -- The versions of a bar that differ from the one before.
 WITH versions AS (
-    SELECT DISTINCT ticker, ts, fetched_at, CASE WHEN isfinite(close) THEN close END AS close, volume
+    SELECT DISTINCT ticker, ts, fetched_at,
+           CASE WHEN isfinite(close) THEN close END AS close, volume
     FROM price_bars
 )
 SELECT ticker, ts, fetched_at, lag(fetched_at) OVER w AS previous_fetched_at,

@@ -1,8 +1,10 @@
 """Checks on the bars as they were delivered, repeats and revisions included."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.dates import exchange_day, is_exchange_midnight, month_of, utc_day
@@ -16,6 +18,7 @@ from marketpanel.sources.store import Store
 VALID_BARS_TABLE = "valid_bars"
 QUARANTINED_BARS_TABLE = "quarantined_bars"
 
+ROWS_PER_TASK = 100_000
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 # A percentile's rank is off by at most the group's size divided by this.
 PERCENTILE_ACCURACY = 5000
@@ -29,23 +32,26 @@ def validate(bars: DataFrame, store: Store) -> DataFrame:
     Returns one row per delivery and broken rule.
     """
     missing = F.isnull("close") | F.isnan("close")
-    rules = labels_that_apply(
-        close_missing=missing,
-        close_invalid=~missing & valid_price(F.col("close")).isNull(),
-        volume_missing=F.isnull("volume"),
-        volume_negative=F.col("volume") < 0,
-        not_midnight=~is_exchange_midnight(),
-        repeated=F.col("n_copies") > 1,
-    )
-    deliveries = bars.groupBy(*bars.columns).agg(F.count("*").alias("n_copies"))
-    judged = materialize(deliveries.withColumn("rules", rules))
-
-    sound = F.array_size(F.array_remove("rules", "repeated")) == 0
-    flagged = judged.where(F.array_size("rules") > 0)
-    surplus = flagged.withColumn("n_surplus", F.col("n_copies") - sound.cast("int"))
-    store.replace(VALID_BARS_TABLE, judged.where(sound).select(*bars.columns))
-    copies = repeat_rows(surplus, "n_surplus", "copy_no")
-    quarantine = store.replace(QUARANTINED_BARS_TABLE, copies.drop("n_surplus"))
+    faults = {
+        "close_missing": missing,
+        "close_invalid": ~missing & valid_price(F.col("close")).isNull(),
+        "volume_missing": F.isnull("volume"),
+        "volume_negative": F.col("volume") < 0,
+        "not_midnight": ~is_exchange_midnight(),
+    }
+    is_faulty = reduce(or_, faults.values())
+
+    def deliveries(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*bars.columns).agg(F.count("*").alias("n_copies"))
+
+    n_copies = F.col("n_copies")
+    valid = store.replace(VALID_BARS_TABLE, deliveries(bars.where(~is_faulty)))
+    surplus = valid.where(n_copies > 1).withColumn("n_set_aside", n_copies - 1)
+    faulty = deliveries(bars.where(is_faulty)).withColumn("n_set_aside", n_copies)
+    rules = labels_that_apply(**faults, repeated=n_copies > 1)
+    flagged = faulty.unionByName(surplus).withColumn("rules", rules)
+    copies = repeat_rows(flagged, "n_set_aside", "copy_no").drop("n_set_aside")
+    quarantine = store.replace(QUARANTINED_BARS_TABLE, copies)
     return quarantine.where(F.col("copy_no") == 0).select(
         "ticker", "ts", "fetched_at", F.explode("rules").alias("rule"), "n_copies"
     )
@@ -64,17 +70,27 @@ def date_shifts(bars: DataFrame) -> DataFrame:
     )
 
 
-def revisions(bars: DataFrame) -> DataFrame:
+def revisions(bars: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each version of a bar that differs from the version before it.
 
-    An aggregate first finds the few bars that ever changed; only their versions are sorted.
+    An aggregate first finds the few bars that ever changed, and only their versions are sorted: in
+    one task per bar, or across tasks for a bar delivered more than `rows_per_task` times.
     """
-    keys = ["ticker", "ts"]
-    versions = bars.select(*keys, "fetched_at", finite(F.col("close")).alias("close"), "volume")
-    spans = versions.groupBy(*keys).agg((_changes("close") | _changes("volume")).alias("changed"))
-    revised = versions.join(materialize(spans.where("changed")), keys, "left_semi").distinct()
-    in_order = OrderedGroups.of(revised, keys, ["fetched_at"])
-    paired = in_order.with_previous("old", ["fetched_at", "close", "volume"]).rows
+    keys, values = ["ticker", "ts"], ["fetched_at", "close", "volume"]
+    versions = bars.withColumn("close", finite(F.col("close"))).select(*keys, *values)
+    tallies = versions.groupBy(*keys).agg(
+        (_changes("close") | _changes("volume")).alias("changed"),
+        (F.count("*") > rows_per_task).alias("large"),
+    )
+    changed = materialize(tallies.where("changed"))
+    small, large = changed.where(~F.col("large")), changed.where("large")
+
+    before = F.lag(F.struct(*values)).over(Window.partitionBy(*keys).orderBy("fetched_at"))
+    paired = versions.join(small, keys, "left_semi").withColumn("old", before)
+    if not large.isEmpty():
+        distinct = versions.join(large, keys, "left_semi").distinct()
+        sliced = OrderedGroups.of(distinct, keys, ["fetched_at"]).with_previous("old", values)
+        paired = paired.unionByName(sliced.rows)
     same = paired.close.eqNullSafe(paired.old.close) & paired.volume.eqNullSafe(paired.old.volume)
     return paired.where(F.isnotnull("old") & ~same).select(
         *keys,

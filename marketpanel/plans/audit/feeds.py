@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.dates import utc_day
-from marketpanel.functions.json_text import entries
 from marketpanel.functions.numbers import parse_number
 from marketpanel.operators.ordered import with_row_number
 from marketpanel.plans.ingest import macro
-from marketpanel.plans.ingest.profiles import is_usable
+from marketpanel.plans.ingest.profiles import with_entries
 from marketpanel.sources.scratch import materialize
 
 FILES_PER_RUN = 1024
@@ -74,14 +73,12 @@ def _chain(pieces: DataFrame, keys: list[str], order: str) -> DataFrame:
 
 def key_coverage(profiles: DataFrame) -> DataFrame:
     """Per year and top-level key, how many profiles and tickers carry it."""
-    usable = profiles.where(is_usable()).select(
-        "ticker", "fetched_at", entries(F.col("info")).alias("entries")
-    )
     # An extra entry with a null key stands for the profile itself, so one pass counts both.
     whole = F.struct(F.lit(None).cast("string").alias("key"), F.lit("").alias("value"))
-    written = usable.select("*", F.posexplode(F.array_append("entries", whole)).alias("at", "entry"))
+    numbered = F.posexplode(F.array_append("entries", whole)).alias("at", "entry")
+    written = with_entries(profiles).select("ticker", "fetched_at", numbered)
     keys = written.groupBy("ticker", "fetched_at", F.col("entry.key").alias("key_name")).agg(
-        F.max_by(F.isnull("entry.value"), "at").alias("is_null")
+        F.min_by(F.isnull("entry.value"), "at").alias("is_null")
     )
     counts = materialize(
         keys.groupBy(F.year(utc_day("fetched_at")).alias("year"), "key_name").agg(

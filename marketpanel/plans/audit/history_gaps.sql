@@ -1,7 +1,8 @@
 -- The holes in each price history, in its market's trading days.
 -- uses: daily_bars
 WITH prices AS (
-    SELECT ticker, date, CASE WHEN right(ticker, 2) IN ('.L', '.l') THEN 'UK' ELSE 'US' END AS market,
+    SELECT ticker, date,
+           CASE WHEN right(ticker, 2) IN ('.L', '.l') THEN 'UK' ELSE 'US' END AS market,
            dense_rank() OVER (PARTITION BY market ORDER BY date) AS day_no
     FROM daily_bars WHERE close IS NOT NULL
 )

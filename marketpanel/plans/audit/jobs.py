@@ -44,7 +44,9 @@ def skipped_tickers(spark: SparkSession, data: Data, *, period: Period = STUDY_P
     return load.skip_reasons(inputs.ticker_list(), trading, inputs.instrument_profiles())
 
 
-def macro_fill_audit(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
+def macro_fill_audit(
+    spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Count each ticker's macro values that were matched, carried or taken from the future."""
     panel_load = Load.read(Inputs(spark, data), period)
     filled = panel_load.filled(panel_load.plan()).where(F.isnotnull(US_INFLATION.column))

@@ -5,7 +5,8 @@ WITH histories AS (
     FROM macro_file_values GROUP BY series_id, date
 ), counted AS (
     SELECT series_id, date, len(seen) AS n_files,
-           len([i FOR i IN range(1, len(seen)) IF seen[i] IS DISTINCT FROM seen[i + 1]]) AS n_changes,
+           len([i FOR i IN range(1, len(seen)) IF seen[i] IS DISTINCT FROM seen[i + 1]])
+               AS n_changes,
            seen[1] AS first_value, seen[-1] AS last_value
     FROM histories
 )

@@ -49,7 +49,8 @@ def frozen_runs(priced: DataFrame, min_days: int = 5) -> DataFrame:
 def spikes(closes: DataFrame, reach: int = 5, factor: float = 2.0) -> DataFrame:
     """The closes more than `factor` away from the median of those within `reach` rows."""
     nearby = F.collect_list("close").over(ticker_history().rowsBetween(-reach, reach))
-    ordered = with_column_once(closes.withColumn("nearby", nearby), "sorted", F.sort_array("nearby"))
+    surrounded = closes.withColumn("nearby", nearby)
+    ordered = with_column_once(surrounded, "sorted", F.sort_array("nearby"))
     close, median = F.col("close"), F.col("local_median")
     direction = F.when(close > median * factor, "high").when(close < median / factor, "low")
     return (

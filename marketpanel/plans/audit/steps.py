@@ -10,28 +10,38 @@ from marketpanel.plans.panel.load import Load
 from marketpanel.sources.inputs import Data, Inputs
 
 
-def audit_missing_tickers(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
+def audit_missing_tickers(
+    spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """List the entries of the ticker list that cannot be loaded."""
     return _failing("missing", Inputs(spark, data), period)
 
 
-def audit_unexpected_tickers(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
+def audit_unexpected_tickers(
+    spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """List the tickers that could be loaded but are not on the list."""
     return _failing("unexpected", Inputs(spark, data), period)
 
 
-def audit_unknown_sectors(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
+def audit_unknown_sectors(
+    spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """List the tickers that would be loaded with an unknown sector."""
     return _failing("unknown_sector", Inputs(spark, data), period)
 
 
-def market_counts_regex(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
+def market_counts_regex(
+    spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Count UK and other tickers by the loose pattern, which takes any inner L for London."""
     totals = ingest_summary(spark, data, period=period)
     return totals.select("n_uk_loose", "n_other_loose").toDF("n_uk", "n_other")
 
 
-def market_counts_suffix(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
+def market_counts_suffix(
+    spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Count UK and other tickers by their suffix."""
     return ingest_summary(spark, data, period=period).select("n_uk", "n_other")
 

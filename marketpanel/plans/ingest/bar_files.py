@@ -68,7 +68,7 @@ def good_lines(parsed: DataFrame) -> DataFrame:
 
 def quarantine_bad_lines(parsed: DataFrame, store: Store) -> None:
     """Add bad lines and unusable files to the quarantine, each once however often it is seen."""
-    bad = parsed.where(F.isnotnull("reason")).select("file_id", "line_no", "ticker", "reason", "line")
+    bad = parsed.select("file_id", "line_no", "ticker", "reason", "line").dropna(subset="reason")
     store.merge(QUARANTINE_TABLE, bad, lambda stored, new: stored.unionByName(new).distinct())
 
 

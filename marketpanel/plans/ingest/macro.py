@@ -14,15 +14,15 @@ from marketpanel.errors import InputError
 from marketpanel.functions import csv_text
 from marketpanel.functions.dates import month_of, parse_day
 from marketpanel.functions.numbers import parse_number
-from marketpanel.operators.rows import top_per_key, with_column_once
+from marketpanel.operators.rows import spread, stack, top_per_key, with_column_once
 from marketpanel.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 FILE_COLUMNS = ("file_id", "series_id", "fetched_at")
 REJECTED_TABLE = "rejected_macro_files"
 
-# A series' older downloads are parsed only if all of its newest few are rejected.
-FIRST_TRY = 4
+# How many of a series' newest downloads are parsed, try by try, while none is accepted.
+SEARCH_DEPTHS = (4, 64)
 
 
 def locate_columns(files: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def newest_accepted(parsed: DataFrame) -> DataFrame:
 
 def current_files(files: DataFrame) -> DataFrame:
     """Each series' newest accepted file, found without parsing its whole history of downloads."""
-    recent = materialize(newest_accepted(parse_files(newest_files(files, FIRST_TRY))))
+    recent = materialize(newest_accepted(parse_files(newest_files(files, SEARCH_DEPTHS[0]))))
     unresolved = files.join(recent, "series_id", "left_anti")
     return recent.unionByName(newest_accepted(parse_files(unresolved)))
 
@@ -133,14 +133,16 @@ def of_indicators(files: DataFrame, indicators: Sequence[Indicator] = INDICATORS
 
 def indicator_values(files: DataFrame, indicators: Sequence[Indicator] = INDICATORS) -> DataFrame:
     """The indicators' current values, lagged. It is an error if one has no accepted file."""
-    wanted = of_indicators(files, indicators)
-    for candidates in (newest_files(wanted, FIRST_TRY), wanted):
+    missing, found = [each.series_id for each in indicators], []
+    for depth in (*SEARCH_DEPTHS, None):
+        wanted = files.where(F.col("series_id").isin(missing))
+        candidates = newest_files(wanted, depth) if depth else spread(wanted)
         current = newest_accepted(parse_files(candidates))
-        values = materialize(lag_series(series_values(current), indicators))
-        found = values.agg(F.collect_set("series_id")).first()[0]
-        missing = [each.series_id for each in indicators if each.series_id not in found]
+        found.append(materialize(lag_series(series_values(current), indicators)))
+        accepted = found[-1].agg(F.collect_set("series_id")).first()[0]
+        missing = [series_id for series_id in missing if series_id not in accepted]
         if not missing:
-            return values
+            return stack(found)
     raise InputError(f"no download of the macro series {', '.join(missing)} was accepted")
 
 

@@ -4,7 +4,8 @@ WITH newest AS (
     SELECT * FROM macro_file_values WHERE is_newest
 ), grid AS (
     SELECT series_id, unnest(generate_series(
-        date_trunc('month', min(date)), (SELECT max(date) FROM newest), INTERVAL 1 MONTH))::DATE AS month
+        date_trunc('month', min(date)), (SELECT max(date) FROM newest), INTERVAL 1 MONTH
+    ))::DATE AS month
     FROM newest GROUP BY series_id
 )
 SELECT g.series_id, g.month, arg_max(v.value, v.date) AS value, max(v.date) AS value_date,

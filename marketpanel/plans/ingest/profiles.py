@@ -4,25 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.config import UNKNOWN_SECTOR
-from marketpanel.functions.json_text import is_json_object, members, string_of
+from marketpanel.functions.json_text import member, object_entries, string_member
 from marketpanel.functions.numbers import parse_number, parse_whole_number
 from marketpanel.operators.ordered import OrderedGroups
-from marketpanel.operators.rows import latest_per_key
+from marketpanel.operators.rows import latest_per_key, with_column_once
 
 PROFILE_COLUMNS = ("sector", "div_yield", "aum")
 
-_KEYS = ("sector", "dividendYield", "totalAssets", "marketCap")
-_SUMMARY_KEY = "longBusinessSummary"
 
-
-def is_usable() -> Column:
-    """Whether a profile download succeeded, which is whether its `info` is a JSON object."""
-    return is_json_object(F.col("info"))
+def with_entries(profiles: DataFrame) -> DataFrame:
+    """Add the `entries` of `info`; a profile is usable if they are not null."""
+    return with_column_once(profiles, "entries", object_entries(F.col("info")))
 
 
 def business_summary() -> Column:
-    """A profile's description of the business; null if it has none."""
-    return string_of(members(F.col("info"), [_SUMMARY_KEY])[_SUMMARY_KEY])
+    """A parsed profile's description of the business; null if it has none."""
+    return string_member(F.col("info"), F.col("entries"), "longBusinessSummary")
 
 
 def rejected_profiles(profiles: DataFrame) -> DataFrame:
@@ -33,7 +30,8 @@ def rejected_profiles(profiles: DataFrame) -> DataFrame:
         .when(text.startswith("{"), "malformed")
         .otherwise("not_an_object")
     )
-    return profiles.where(~is_usable()).withColumn("reason", reason)
+    rejected = with_entries(profiles).where(F.isnull("entries"))
+    return rejected.select(*profiles.columns, reason.alias("reason"))
 
 
 def snapshots(profiles: DataFrame, *extra: Column) -> DataFrame:
@@ -42,15 +40,23 @@ def snapshots(profiles: DataFrame, *extra: Column) -> DataFrame:
     A default stands in only for an absent key. A key that holds null or anything unfit gives null,
     so a fund with null assets is not sized by its market value.
     """
-    usable = profiles.where(is_usable()).withColumn("member", members(F.col("info"), _KEYS))
-    sector, dividend, assets, market_value = (F.col("member")[key] for key in _KEYS)
-    size = F.coalesce(assets, market_value)
-    return usable.select(
+    entries = F.col("entries")
+    absent = F.struct(F.lit("").alias("key"), F.lit("0").alias("value"))
+
+    def first_present(*keys: str) -> Column:
+        return F.coalesce(*(member(entries, key) for key in keys), absent)["value"]
+
+    usable = with_entries(profiles).where(entries.isNotNull())
+    written = usable.withColumns(
+        {"yield": first_present("dividendYield"), "size": first_present("totalAssets", "marketCap")}
+    )
+    sector = F.when(member(entries, "sector").isNull(), UNKNOWN_SECTOR)
+    return written.select(
         "ticker",
         "fetched_at",
-        _unless_absent(sector, string_of(sector), UNKNOWN_SECTOR).alias("sector"),
-        _unless_absent(dividend, parse_number(dividend.cast("string")), 0.0).alias("div_yield"),
-        _unless_absent(size, parse_whole_number(size.cast("string")), 0).alias("aum"),
+        sector.otherwise(string_member(F.col("info"), entries, "sector")).alias("sector"),
+        parse_number(F.col("yield")).alias("div_yield"),
+        parse_whole_number(F.col("size")).alias("aum"),
         *extra,
     )
 
@@ -81,7 +87,3 @@ def profile_versions(profiles: DataFrame) -> DataFrame:
         F.col("after.fetched_at").alias("valid_to"),
         *PROFILE_COLUMNS,
     )
-
-
-def _unless_absent(member: Column, value: Column, default: object) -> Column:
-    return F.when(member.isNull(), default).otherwise(value)

@@ -135,7 +135,8 @@ def _with_label(known: DataFrame) -> DataFrame:
     targets = known.withColumn("target", clipped.cast("decimal(9,8)"))
     months = targets.groupBy("month").agg(F.avg("target").alias("month_mean"))
     label = F.col("target") - F.col("month_mean") + targets.agg(F.avg("target")).scalar()
-    return targets.join(broadcast_calendar(months), "month").withColumn("label", label.cast("double"))
+    compared = targets.join(broadcast_calendar(months), "month")
+    return compared.withColumn("label", label.cast("double"))
 
 
 def walk_forward(examples: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -146,7 +147,9 @@ def walk_forward(examples: DataFrame, years: Sequence[int]) -> DataFrame:
         dated = examples.withColumn("year", F.year(F.add_months("month", 1)))
         forecasts = model.predict(dated.where(F.col("year") == year))
         baseline = F.lit(model.mean_target).cast("double").alias("baseline")
-        return forecasts.select("year", "ticker", "month", "n_train", baseline, "actual", "predicted")
+        return forecasts.select(
+            "year", "ticker", "month", "n_train", baseline, "actual", "predicted"
+        )
 
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         return stack(pool.map(inheritable_thread_target(examples.sparkSession)(forecast), years))

@@ -39,19 +39,27 @@ def predict_sectors(tickers: DataFrame) -> DataFrame:
     sectors = sorted(row[0] for row in training.select("known_sector").distinct().collect())
     names = F.lit(sectors).cast("array<string>")
 
-    words = RegexTokenizer(inputCol="summary", outputCol="words", pattern=r"[^\p{L}\p{N}]+")
     if sectors:
-        # A word that every text has keeps the vocabulary from being empty.
-        marked = SQLTransformer(statement="SELECT *, array_append(words, '') AS terms FROM __THIS__")
-        counts = CountVectorizer(inputCol="terms", outputCol="features", binary=True)
         labelled = training.withColumn("label", F.array_position(names, F.col("known_sector")) - 1)
-        scored = Pipeline(stages=[words, marked, counts, NaiveBayes()]).fit(labelled).transform(others)
+        scored = _classifier().fit(labelled).transform(others)
     else:
         scored = others.withColumn("prediction", F.lit(None))
     predicted = F.get(names, F.col("prediction").cast("int")).alias("predicted_sector")
     return scored.select("ticker", "role", "known_sector", predicted)
 
 
+def _classifier() -> Pipeline:
+    stages = [
+        RegexTokenizer(inputCol="summary", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
+        # A term that every text has keeps the vocabulary from being empty.
+        SQLTransformer(statement="SELECT *, array_append(words, '') AS terms FROM __THIS__"),
+        # Counting a word once per text keeps one long description from outweighing the rest.
+        CountVectorizer(inputCol="terms", outputCol="features", binary=True),
+        NaiveBayes(),
+    ]
+    return Pipeline(stages=stages)
+
+
 def as_override_rules(predictions: DataFrame) -> DataFrame:
     """The predictions for tickers without a sector, in the shape of override rules."""
     unknown = predictions.where((F.col("role") == "unknown") & F.isnotnull("predicted_sector"))

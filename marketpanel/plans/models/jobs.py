@@ -46,7 +46,11 @@ def return_forecast(
 
 
 def forecast_walk_forward(
-    spark: SparkSession, data: Data, *, store: Store | None = None, years: Sequence[int] = TEST_YEARS
+    spark: SparkSession,
+    data: Data,
+    *,
+    store: Store | None = None,
+    years: Sequence[int] = TEST_YEARS,
 ) -> DataFrame:
     """Retrain the return model each year on the past, and store and score the year ahead."""
     examples, store = forecast.read_examples(Inputs(spark, data)), store or Store.scratch(spark)

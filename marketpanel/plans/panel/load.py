@@ -17,6 +17,7 @@ from marketpanel.errors import InputError
 from marketpanel.functions.dates import exchange_day, month_of, utc_day, utc_midnight, within
 from marketpanel.functions.numbers import finite
 from marketpanel.operators import fills
+from marketpanel.operators.rows import spread
 from marketpanel.plans.ingest.macro import build_macro_table
 from marketpanel.plans.ingest.profiles import current_profiles
 from marketpanel.sources.csv_exchange import export_csv
@@ -34,8 +35,8 @@ def bars_in_period(bars: DataFrame, period: Period) -> DataFrame:
     """The bars whose exchange day lies in the period."""
     # No zone is a whole day from UTC. Unlike the exact test, these bounds reach the file scan.
     margin = timedelta(days=1)
-    near = F.col("ts").between(utc_midnight(period.start - margin), utc_midnight(period.end + margin))
-    return bars.where(near & within(exchange_day(), period))
+    earliest, latest = utc_midnight(period.start - margin), utc_midnight(period.end + margin)
+    return bars.where(F.col("ts").between(earliest, latest) & within(exchange_day(), period))
 
 
 def price_rows(bars: DataFrame, period: Period) -> DataFrame:
@@ -88,7 +89,8 @@ def fill_plan(
 ) -> DataFrame:
     """All that price rows need from elsewhere, per ticker and month: profile and fill sources."""
     matched = fills.match_days(months, macro, MACRO_COLUMNS)
-    return fills.plan_fills(matched, ["ticker"], MACRO_COLUMNS, backward).join(instruments, "ticker")
+    plan = fills.plan_fills(matched, ["ticker"], MACRO_COLUMNS, backward)
+    return plan.join(instruments, "ticker")
 
 
 def finish_panel(filled: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ class Load:
 
     @classmethod
     def read(cls, inputs: Inputs, period: Period | None = None, listed_only: bool = True) -> "Load":
-        """Prepare a load, by default up to today. Fails if an input or a macro series is missing."""
+        """Prepare a load, by default up to today. Fails if an input or a series is missing."""
         return cls(
             price_rows(inputs.price_bars(), period or Period()),
             read_instruments(inputs, listed_only),
@@ -120,7 +122,7 @@ class Load:
 
     def filled(self, plan: DataFrame) -> DataFrame:
         """The price rows with profile and macro values, before the macro filter."""
-        return fills.apply_fills(self.prices, plan, self.macro, ["ticker"], MACRO_COLUMNS)
+        return fills.apply_fills(spread(self.prices), plan, self.macro, ["ticker"], MACRO_COLUMNS)
 
     def panel(self) -> DataFrame:
         """The finished panel."""

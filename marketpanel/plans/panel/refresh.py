@@ -61,11 +61,11 @@ def merge_delivery(store: Store, delivery: str, load: Load) -> list[date]:
 
 
 def _keep_delivery(store: Store, delivery: str, prices: DataFrame) -> None:
-    label = F.lit(delivery)
+    label = F.lit(delivery).alias("delivery")
     # In date order, a later read of a few months skips most of the file.
-    rows = prices.sortWithinPartitions("date").withColumn("delivery", label)
+    rows = prices.sortWithinPartitions("date").select("*", label)
     store.replace_partitions(DELIVERED_ROWS_TABLE, rows, "delivery", [delivery])
-    days = ticker_months(prices).select("ticker", "month", "days", "n_rows", label.alias("delivery"))
+    days = ticker_months(prices).select("ticker", "month", "days", "n_rows", label)
     store.replace_partitions(DELIVERED_DAYS_TABLE, days, "delivery", [delivery])
 
 
@@ -75,14 +75,13 @@ def _month_digests(plan: DataFrame, macro: DataFrame) -> dict[str, int]:
         fallbacks = macro.select(F.col("date").alias(f"{column}_fallback"), column)
         plan = plan.join(broadcast_calendar(fallbacks), f"{column}_fallback", "left")
 
-    def hashed(rows: DataFrame) -> DataFrame:
+    def digests(rows: DataFrame) -> DataFrame:
         # Hashing skips nulls, so which columns are null is hashed as well.
         names = sorted(rows.columns)
-        return rows.select("month", F.xxhash64(*names, *map(F.isnull, names)).alias("hash"))
+        return rows.groupBy("month").agg(F.bit_xor(F.xxhash64(*names, *map(F.isnull, names))))
 
-    ingredients = hashed(plan).unionByName(hashed(macro.withColumn("month", month_of())))
-    digests = ingredients.groupBy("month").agg(F.bit_xor("hash"))
-    return {str(month): digest for month, digest in digests.collect()}
+    both = digests(plan).join(digests(macro.withColumn("month", month_of())), "month", "left")
+    return {str(month): of_rows ^ (of_macro or 0) for month, of_rows, of_macro in both.collect()}
 
 
 def _rewrite_months(store: Store, months: list[date], plan: DataFrame, load: Load) -> None:

@@ -9,6 +9,6 @@ WITH sized AS (
     WINDOW w AS (PARTITION BY month ORDER BY aum DESC, ticker)
 )
 SELECT month, ticker, aum,
-       least(cap, aum * arg_min(rate, n_larger) FILTER (rate * aum <= cap) OVER (PARTITION BY month))
-           AS weight
+       least(cap, aum * arg_min(rate, n_larger) FILTER (rate * aum <= cap) OVER w) AS weight
 FROM sized
+WINDOW w AS (PARTITION BY month)

@@ -70,7 +70,8 @@ def risk_parity_weights(
     """Store each month's weights with which every asset contributes equally to the risk."""
     selection, closes = _selection_and_closes(Inputs(spark, data), period, screen)
     targets = weights.optimise(selection, returns.daily(closes), weights.equal_risk)
-    return store_by_month(store or Store.scratch(spark), RISK_PARITY_TABLE, targets, period.months())
+    store = store or Store.scratch(spark)
+    return store_by_month(store, RISK_PARITY_TABLE, targets, period.months())
 
 
 def forecast_portfolio(

@@ -72,7 +72,8 @@ def _risk_model(history: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
     _, first_rows, owners = np.unique(history["ticker"], return_index=True, return_inverse=True)
     calendar, days = np.unique(np.concatenate(history["day"].to_numpy()), return_inverse=True)
     returns = np.zeros((len(first_rows), len(calendar)))
-    returns[owners.repeat(history["day"].map(len)), days] = np.concatenate(history["ret"].to_numpy())
+    assets = owners.repeat(history["day"].map(len))
+    returns[assets, days] = np.concatenate(history["ret"].to_numpy())
 
     moves = np.ptp(returns, axis=1) > 0
     deviations = returns[moves] - returns[moves].mean(axis=1, keepdims=True)
@@ -83,7 +84,8 @@ def _risk_model(history: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
 
 def without_dust(weights: DataFrame) -> DataFrame:
     """Report weights too small to trade as exactly zero."""
-    return weights.withColumn("weight", F.when(weights.weight < DUST, 0.0).otherwise(weights.weight))
+    weight = F.col("weight")
+    return weights.withColumn("weight", F.when(weight < DUST, 0.0).otherwise(weight))
 
 
 def capped_by_size(selection: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ VOLUME_CHOICES = (100_000, 250_000, 1_000_000)
 
 
 def judge(assets: DataFrame, quotas: Quotas, screen: Screen) -> DataFrame:
-    """Add each asset's `market`, its sector's `quota`, and whether it `passes` and is `selected`."""
+    """Add each asset's `market`, its `quota`, and whether it `passes` and is `selected`."""
     assets = materialize(assets.withColumns({"market": market(), "passes": passes(screen)}))
     chosen = quotas.cut(assets.where("passes"), asset_order())
     return (

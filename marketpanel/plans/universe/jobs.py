@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from marketpanel.config import MONTHLY_SCREEN, STANDARD_SCREEN, STUDY_PERIOD, Period, Screen
 from marketpanel.functions.tickers import market
 from marketpanel.operators.rows import stack
-from marketpanel.plans.panel.load import Load, store_panel
+from marketpanel.plans.panel.load import PANEL_TABLE, Load, store_panel
 from marketpanel.plans.universe import explain, layers, monthly, screening, sectors
 from marketpanel.plans.universe.rebuild import Rebuild
-from marketpanel.plans.universe.selection import Quotas, of_selected, select_assets
+from marketpanel.plans.universe.selection import Quotas, asset_order, of_selected, select_assets
 from marketpanel.sources.inputs import Data, Inputs
 from marketpanel.sources.scratch import materialize
 from marketpanel.sources.store import Store
@@ -73,8 +73,14 @@ def clean_panel(
     period: Period = STUDY_PERIOD,
     replace: bool = False,
 ) -> DataFrame:
-    """Store the panel with corrected sectors; an existing clean table stays unless replaced."""
-    return layers.stored_clean(store or Store.scratch(spark), Inputs(spark, data), period, replace)
+    """Store the panel with corrected sectors; an existing clean table stays unless replaced.
+
+    If the store has no panel, it is loaded first.
+    """
+    inputs, store = Inputs(spark, data), store or Store.scratch(spark)
+    if not store.exists(PANEL_TABLE):
+        store_panel(Load.read(inputs, period), store)
+    return layers.store_clean(store, inputs.sector_overrides(), replace)
 
 
 def quality_report(
@@ -86,7 +92,7 @@ def quality_report(
     screen: Screen = STANDARD_SCREEN,
 ) -> DataFrame:
     """Count the stored clean table's assets per market group, and those that pass the screen."""
-    clean = clean_panel(spark, data, store=store, period=period)
+    clean = layers.stored_clean(store or Store.scratch(spark), Inputs(spark, data), period)
     return screening.pass_counts(screening.panel_assets(clean), screen)
 
 
@@ -129,14 +135,10 @@ def universe_history(
 ) -> DataFrame:
     """Store the selected assets' whole daily history, building the panel for them alone."""
     inputs, store = Inputs(spark, data), store or Store.scratch(spark)
-    load, overrides = Load.read(inputs, period), inputs.sector_overrides()
-    assets = sectors.override_sectors(load.panel_tickers(), overrides)
-    selected = materialize(select_assets(assets, Quotas(inputs.sector_quotas()), screen))
-    narrowed = Load(
-        of_selected(load.prices, selected),
-        sectors.override_sectors(of_selected(load.instruments, selected), overrides),
-        load.macro,
-    )
+    load, quotas = sectors.clean_load(inputs, period), Quotas(inputs.sector_quotas())
+    assets = load.panel_tickers().where(screening.passes(screen))
+    selected = materialize(quotas.cut(assets, asset_order()).select(*load.instruments.columns))
+    narrowed = Load(of_selected(load.prices, selected), selected, load.macro)
     return store.replace(layers.UNIVERSE_HISTORY_TABLE, narrowed.panel())
 
 
@@ -165,7 +167,8 @@ def ticker_metrics(
 def override_audit(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
     """Show what each sector override does, so that dead and needless rules can be removed."""
     inputs = Inputs(spark, data)
-    return sectors.rule_effects(inputs.sector_overrides(), Load.read(inputs, period).panel_tickers())
+    loaded = Load.read(inputs, period).panel_tickers()
+    return sectors.rule_effects(inputs.sector_overrides(), loaded)
 
 
 def selection_reasons(

@@ -70,11 +70,10 @@ def store_by_month(store: Store, table: str, rows: DataFrame, months: Sequence[d
 
 def changes(selection: DataFrame, months: Sequence[date]) -> DataFrame:
     """Entries, exits and changes of sector in each of `months` against the month before."""
-    now = selection.select(
-        "month", "ticker", F.col("sector").alias("new_sector"), F.col("sector_rank").alias("new_rank")
-    )
-    before = now.withColumn("month", F.add_months("month", 1))
-    before = before.toDF("month", "ticker", "old_sector", "old_rank")
+    places = selection.select("month", "ticker", "sector", "sector_rank")
+    now = places.toDF("month", "ticker", "new_sector", "new_rank")
+    before = places.toDF("month", "ticker", "old_sector", "old_rank")
+    before = before.withColumn("month", F.add_months("month", 1))
     change = (
         F.when(F.isnull("old_rank"), "enter")
         .when(F.isnull("new_rank"), "exit")

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from marketpanel.config import FUND_SECTOR, Period, Screen
 from marketpanel.functions.tickers import is_uk, market_group
-from marketpanel.plans.panel.load import Load
-from marketpanel.plans.universe.sectors import override_sectors
+from marketpanel.plans.universe.sectors import clean_load
 from marketpanel.sources.inputs import Inputs
 
 
 def loaded_assets(inputs: Inputs, period: Period) -> DataFrame:
     """The assets of the clean panel, straight from the inputs and without building that panel."""
-    return override_sectors(Load.read(inputs, period).panel_tickers(), inputs.sector_overrides())
+    return clean_load(inputs, period).panel_tickers()
 
 
 def panel_assets(clean: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """Hand-kept rules that correct the feed's sectors."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.config import UNKNOWN_SECTOR
+from marketpanel.config import UNKNOWN_SECTOR, Period
+from marketpanel.plans.panel.load import Load
+from marketpanel.sources.inputs import Inputs
 
 
 def winning_rules(overrides: DataFrame) -> DataFrame:
@@ -17,6 +21,12 @@ def override_sectors(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     return ruled.withColumn("sector", F.coalesce("winner.sector", "sector")).select(*rows.columns)
 
 
+def clean_load(inputs: Inputs, period: Period) -> Load:
+    """A load whose panel is the clean one, with the rules applied per ticker instead of per row."""
+    load = Load.read(inputs, period)
+    return replace(load, instruments=override_sectors(load.instruments, inputs.sector_overrides()))
+
+
 def rule_effects(overrides: DataFrame, panel_tickers: DataFrame) -> DataFrame:
     """What each distinct rule does to the panel, and to how many of its rows."""
     rules = overrides.groupBy("ticker", "sector", "priority").agg(F.count("*").alias("n_copies"))

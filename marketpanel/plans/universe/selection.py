@@ -37,14 +37,17 @@ class Quotas:
         self.table = table
         self.largest = table.agg(F.max("quota")).first()[0] or 0
 
-    def cut(self, eligible: DataFrame, order: Sequence[Column], per: Sequence[str] = ()) -> DataFrame:
+    def cut(
+        self, eligible: DataFrame, order: Sequence[Column], per: Sequence[str] = ()
+    ) -> DataFrame:
         """Keep the rows whose `sector_rank` is within quota, separately for each value of `per`.
 
         London and other listings are ranked apart, so funds of both kinds get the whole fund quota.
         A sector without a quota gets nothing, and unused places lapse. Only the first `largest`
         rows of a sector leave any task, however many rows the sector holds.
         """
-        leaders = top_per_key(eligible, [*per, "sector", is_uk()], order, self.largest, "sector_rank")
+        competitors = [*per, "sector", is_uk()]
+        leaders = top_per_key(eligible, competitors, order, self.largest, "sector_rank")
         placed = leaders.withColumn("market", market()).join(self.table, ["market", "sector"])
         return placed.where(F.col("sector_rank") <= F.col("quota")).drop("quota")
 

@@ -1,7 +1,5 @@
 """The selection of daily rows stopped after each of its steps, with nothing stored."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from marketpanel.operators.ordered import OrderedGroups
 from marketpanel.operators.rows import repeat_rows
 from marketpanel.plans.panel.load import Load
 from marketpanel.plans.universe.screening import eligible_rows, loaded_assets
-from marketpanel.plans.universe.sectors import override_sectors
+from marketpanel.plans.universe.sectors import clean_load
 from marketpanel.plans.universe.selection import Quotas, row_order, select_rows
 from marketpanel.sources.inputs import Data, Inputs
 from marketpanel.sources.schemas import PANEL_COLUMNS
@@ -22,7 +20,7 @@ _LIQUIDITY = ("ticker", "avg_volume", "n_days")
 
 def sector_override(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
     """Build the panel with the override rules applied."""
-    return _clean_load(Inputs(spark, data), period).panel()
+    return clean_load(Inputs(spark, data), period).panel()
 
 
 def market_group(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
@@ -31,7 +29,9 @@ def market_group(spark: SparkSession, data: Data, *, period: Period = STUDY_PERI
     return assets.select("ticker", "sector", tickers.market_group().alias("market_group"))
 
 
-def ticker_liquidity(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
+def ticker_liquidity(
+    spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD
+) -> DataFrame:
     """Give every loaded ticker its mean volume and number of rows."""
     return Load.read(Inputs(spark, data), period).panel_tickers().select(*_LIQUIDITY)
 
@@ -50,8 +50,10 @@ def quality_screen(spark: SparkSession, data: Data, *, period: Period = STUDY_PE
 def sector_rank(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
     """Number all passing rows by size within their sector and listing, before any cut."""
     distinct = quality_screen(spark, data, period=period).groupBy(*PANEL_COLUMNS).count()
-    groups = OrderedGroups.of(distinct.withColumn("is_uk", tickers.is_uk()), ["sector", "is_uk"], row_order())
-    copies = repeat_rows(groups.with_total_before("n_ahead", F.col("count")).rows, "count", "copy_no")
+    listings = distinct.withColumn("is_uk", tickers.is_uk())
+    groups = OrderedGroups.of(listings, ["sector", "is_uk"], row_order())
+    counted = groups.with_total_before("n_ahead", F.col("count")).rows
+    copies = repeat_rows(counted, "count", "copy_no")
     rank = (F.col("n_ahead") + F.col("copy_no") + 1).alias("sector_rank")
     return copies.select(*PANEL_COLUMNS, rank)
 
@@ -76,16 +78,11 @@ def universe_union(spark: SparkSession, data: Data, *, period: Period = STUDY_PE
     return _rows_within_quota(Inputs(spark, data), period, *tickers.MARKET_GROUPS)
 
 
-def _clean_load(inputs: Inputs, period: Period) -> Load:
-    load = Load.read(inputs, period)
-    return replace(load, instruments=override_sectors(load.instruments, inputs.sector_overrides()))
-
-
 def _rows_and_liquidity(inputs: Inputs, period: Period) -> tuple[DataFrame, DataFrame]:
-    load = _clean_load(inputs, period)
+    load = clean_load(inputs, period)
     return load.panel(), materialize(load.panel_tickers().select(*_LIQUIDITY))
 
 
 def _rows_within_quota(inputs: Inputs, period: Period, *markets: str) -> DataFrame:
     quotas = Quotas(inputs.sector_quotas().where(F.col("market").isin(*markets)))
-    return select_rows(_clean_load(inputs, period).panel(), quotas, STANDARD_SCREEN)
+    return select_rows(clean_load(inputs, period).panel(), quotas, STANDARD_SCREEN)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.config import STANDARD_OVERRIDES, STANDARD_QUOTAS
 from marketpanel.errors import InputError
+from marketpanel.operators.rows import spread
 from marketpanel.sources import schemas
 from marketpanel.sources.csv_exchange import read_csv
 
@@ -60,8 +61,8 @@ class Inputs:
         return self._read("bar_files", schemas.BAR_FILES)
 
     def instrument_profiles(self) -> DataFrame:
-        """Snapshots of each symbol's metadata, as JSON text."""
-        return self._read("instrument_profiles", schemas.INSTRUMENT_PROFILES)
+        """Snapshots of each symbol's metadata, as JSON text, spread over the cores for parsing."""
+        return spread(self._read("instrument_profiles", schemas.INSTRUMENT_PROFILES))
 
     def macro_files(self) -> DataFrame:
         """Downloads of economic series, as CSV text."""

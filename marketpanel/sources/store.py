@@ -174,9 +174,8 @@ class Store:
 
         column = manifest.partition_by
         partitioning = f"PARTITIONED BY (`{column}`)" if column else ""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root)}"
-        )
+        home = _quoted(self.folder("_database"))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {home}")
         self.spark.sql(
             f"CREATE TABLE {table} ({manifest.schema}) USING parquet {partitioning} "
             f"LOCATION {_quoted(location)} COMMENT {_quoted(description)}"

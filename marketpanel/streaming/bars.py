@@ -74,7 +74,9 @@ def spells_consumer(store: Store, max_pause: timedelta = MAX_PAUSE) -> Consumer:
         # Bars in one slot as long as the pause always share a spell, so they are reduced first.
         slot = F.floor(F.unix_micros("ts") / pause).alias("slot")
         pieces = bars.groupBy("ticker", slot).agg(
-            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n_rows")
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.count("*").alias("n_rows"),
         )
         store.merge(SPELLS_TABLE, pieces.drop("slot"), combine, change_id=batch_id)
 
