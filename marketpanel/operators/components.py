@@ -8,6 +8,7 @@ in MapReduce and Beyond" (2014). Chains halve on every pass, and neighbourhoods
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketpanel.operators.joins import look_up
 from marketpanel.sources.scratch import materialize
 
 
@@ -42,12 +43,12 @@ def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its least one."""
-    joined = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    joined = look_up(edges, _least_neighbours(edges, "low"), ["low"], "left")
     return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at its least one."""
-    joined = edges.join(_least_neighbours(edges, "high"), "high")
+    joined = look_up(edges, _least_neighbours(edges, "high"), ["high"])
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from marketpanel.operators.joins import join_null_safe
 from marketpanel.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -101,10 +102,3 @@ def with_descending_rank(
     place = (F.col("count") + 1) / 2 if average_ties else 1
     ranks = counted.rows.select(*keys, value, (F.col(name) + place).alias(name))
     return rows.join(ranks, [*keys, value], "left")
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left equi-join on columns of the same names in which null equals null."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

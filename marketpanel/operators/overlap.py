@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.operators.components import connected_components, with_component
+from marketpanel.operators.joins import look_up
 from marketpanel.sources.scratch import materialize
 
 
@@ -24,7 +25,7 @@ def overlap_components(holdings: DataFrame, min_shared: int) -> DataFrame:
     """
     parts = [name for name in holdings.columns if name != "owner"]
     repeated = holdings.groupBy(*parts).count().where(F.col("count") > 1).drop("count")
-    shared = holdings.join(repeated, parts, "left_semi")
+    shared = look_up(holdings, repeated, parts, "left_semi")
     shared = materialize(shared.select("owner", F.struct(*parts).alias("token")))
 
     components = connected_components(_links_to_smallest_holder(shared, min_shared))
@@ -35,7 +36,7 @@ def overlap_components(holdings: DataFrame, min_shared: int) -> DataFrame:
 
 def _links_to_smallest_holder(shared: DataFrame, min_shared: int) -> DataFrame:
     smallest = shared.groupBy("token").agg(F.min("owner").alias("smallest"))
-    counts = shared.join(smallest, "token").groupBy("owner", "smallest").count()
+    counts = look_up(shared, smallest, ["token"]).groupBy("owner", "smallest").count()
     return counts.where(F.col("count") >= min_shared).drop("count")
 
 
@@ -45,7 +46,7 @@ def _contested(grouped: DataFrame) -> DataFrame:
     tokens = per_group.groupBy("token").agg(
         F.count("*").alias("n_groups"), F.sum("count").alias("n_holders")
     )
-    return grouped.join(tokens.where(F.col("n_groups") > 1), "token").drop("n_groups")
+    return look_up(grouped, tokens.where(F.col("n_groups") > 1), ["token"]).drop("n_groups")
 
 
 def _links_across_groups(contested: DataFrame, min_shared: int) -> DataFrame:
@@ -57,7 +58,7 @@ def _links_across_groups(contested: DataFrame, min_shared: int) -> DataFrame:
     partners = rare.toDF("token", "other_group", "other")
     other_groups = partners.select("token", "other_group").distinct()
     candidates = (
-        rare.join(other_groups, "token")
+        look_up(rare, other_groups, ["token"])
         .where(F.col("group") < F.col("other_group"))
         .join(partners, ["token", "other_group"])
         .select("owner", "other")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.numbers import varies
+from marketpanel.operators.joins import look_up
 from marketpanel.operators.tiles import TILE, deal_to_tiles, tile_sides
 from marketpanel.sources.scratch import materialize
 
@@ -114,7 +115,7 @@ def near_twins(
     members = hashed.select("*", F.posexplode("buckets").alias("band", "bucket"))
     sizes = members.groupBy("band", "bucket").count().where(F.col("count") > 1)
     n_blocks = F.ceil(F.col("count") / block_size)
-    tiles = deal_to_tiles(members.join(sizes, ["band", "bucket"]), "ticker", n_blocks)
+    tiles = deal_to_tiles(look_up(members, sizes, ["band", "bucket"]), "ticker", n_blocks)
     # Most tiles are tiny, so many of them share one call into Python.
     n_chunks = math.ceil((n_tickers * n_bands + 1) / MEMBERS_PER_CHUNK)
     chunk = F.pmod(F.xxhash64("band", "bucket"), F.lit(n_chunks))

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +45,12 @@ def recent_liquidity(current: DataFrame, min_volume: int, days: int = LIQUIDITY_
     """For every bar, the mean and median volume of its ticker's last `days` calendar days."""
 
     # A sliding window frame would rebuild its median for every row, at several times the cost.
-    def slide(day_numbers: np.ndarray, volumes: np.ndarray) -> list[pd.Series]:
+    def slide(day_numbers: np.ndarray, volumes: np.ndarray) -> list[ArrayLike]:
+        # Totals are added up afresh, so one absurd volume leaves no rounding error behind it.
+        offsets = day_numbers - day_numbers[0]
+        totals = np.convolve(np.bincount(offsets, np.nan_to_num(volumes)), np.ones(days))
         recent = pd.Series(volumes, day_numbers.astype("datetime64[D]")).rolling(f"{days}D")
-        return [recent.count(), recent.sum(), recent.median()]
+        return [recent.count(), totals[offsets], recent.median()]
 
     windows = map_series(current, "ticker", "volume", slide, ["count", "total", "median_volume"])
     mean = F.try_divide("total", "count")

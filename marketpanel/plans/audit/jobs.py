@@ -7,10 +7,12 @@ from marketpanel.config import STUDY_PERIOD, US_INFLATION, Period
 from marketpanel.operators.rows import spread
 from marketpanel.plans.audit import deliveries, feeds, load, prices
 from marketpanel.plans.ingest import bars, macro
-from marketpanel.plans.panel.load import Load, price_rows, store_panel, trading_stats
+from marketpanel.plans.panel.load import PANEL_TABLE, Load, price_rows, trading_stats
 from marketpanel.sources.inputs import Data, Inputs
 from marketpanel.sources.store import Store
 
+FEED_PANEL_TABLE = "feed_panel"
+
 
 def ingest_summary(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
     """Report a load's control totals: symbols listed, rows kept, and tickers by market."""
@@ -23,12 +25,13 @@ def audit_report(
 ) -> DataFrame:
     """Compare the stored panel with the ticker list both ways, and list unknown sectors.
 
-    If the store has no panel, all tickers of the feed are loaded into it first, listed or not.
+    If the store has no panel, one of the whole feed, listed or not, is stored apart and audited.
     """
     inputs, store = Inputs(spark, data), store or Store.scratch(spark)
-    if not store.exists(load.PANEL_TABLE):
-        store_panel(Load.read(inputs, period, listed_only=False), store)
-    return load.audit_stored_panel(inputs.ticker_list(), store)
+    if store.exists(PANEL_TABLE):
+        return load.audit_stored_panel(inputs.ticker_list(), store)
+    store.replace(FEED_PANEL_TABLE, Load.read(inputs, period, listed_only=False).panel())
+    return load.audit_stored_panel(inputs.ticker_list(), store, FEED_PANEL_TABLE)
 
 
 def ticker_list_check(spark: SparkSession, data: Data) -> DataFrame:

@@ -9,6 +9,7 @@ from marketpanel.functions.tickers import is_uk
 from marketpanel.operators.asof import broadcast_calendar
 from marketpanel.operators.components import with_component
 from marketpanel.operators.fills import day_mask
+from marketpanel.operators.joins import look_up
 from marketpanel.operators.overlap import overlap_components
 from marketpanel.operators.rows import with_column_once
 from marketpanel.plans.ingest.bars import ticker_history
@@ -74,4 +75,4 @@ def alias_groups(daily: DataFrame, min_days: int = 20) -> DataFrame:
     shared_months = months.groupBy("group_ticker", "month").agg(F.bit_or("days").alias("days"))
     days = shared_months.groupBy("group_ticker").agg(F.sum(F.bit_count("days")).alias("group_days"))
     groups = sizes.join(days, "group_ticker")
-    return members.join(groups, "group_ticker").select("ticker", *groups.columns)
+    return look_up(members, groups, ["group_ticker"]).select("ticker", *groups.columns)

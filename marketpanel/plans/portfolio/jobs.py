@@ -111,5 +111,4 @@ def _selection_and_closes(
 ) -> tuple[DataFrame, DataFrame]:
     """The tickers of each month, and the closes of only those that are ever selected."""
     selection = materialize(select_monthly(inputs, period, screen).select("month", "ticker"))
-    ever = selection.select("ticker").distinct()
-    return selection, current_closes(of_selected(inputs.price_bars(), ever))
+    return selection, current_closes(of_selected(inputs.price_bars(), selection))

@@ -25,7 +25,7 @@ def judge(assets: DataFrame, quotas: Quotas, screen: Screen) -> DataFrame:
     chosen = quotas.cut(assets.where("passes"), asset_order())
     return (
         assets.join(quotas.table, ["market", "sector"], "left")
-        .join(F.broadcast(chosen.select("ticker", F.lit(True).alias("selected"))), "ticker", "left")
+        .join(chosen.select("ticker", F.lit(True).alias("selected")), "ticker", "left")
         .fillna(False, "selected")
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.config import UNKNOWN_SECTOR, Period
+from marketpanel.operators.joins import look_up
 from marketpanel.plans.panel.load import Load
 from marketpanel.sources.inputs import Inputs
 
@@ -17,7 +18,7 @@ def winning_rules(overrides: DataFrame) -> DataFrame:
 
 def override_sectors(rows: DataFrame, overrides: DataFrame) -> DataFrame:
     """Give tickers with a rule its sector, whatever they had. No row is added or removed."""
-    ruled = rows.join(winning_rules(overrides), "ticker", "left")
+    ruled = look_up(rows, winning_rules(overrides), ["ticker"], "left")
     return ruled.withColumn("sector", F.coalesce("winner.sector", "sector")).select(*rows.columns)
 
 
@@ -40,8 +41,7 @@ def rule_effects(overrides: DataFrame, panel_tickers: DataFrame) -> DataFrame:
     )
     changed = F.when(F.col("status").isin("fills", "replaces"), F.col("n_days")).otherwise(0)
     return (
-        rules.join(winning_rules(overrides), "ticker")
-        .join(feed, "ticker", "left")
+        look_up(rules, winning_rules(overrides).join(feed, "ticker", "left"), ["ticker"])
         .withColumn("status", status)
         .withColumn("n_rows_changed", changed)
         .drop("winner", "n_days")

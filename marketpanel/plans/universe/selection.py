@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.config import Period, Screen
 from marketpanel.functions.tickers import is_uk, market, market_group
+from marketpanel.operators.joins import broadcast_if_small
 from marketpanel.operators.rows import top_per_key
 from marketpanel.plans.universe.screening import (
     eligible_rows,
@@ -73,11 +74,11 @@ def select_rows(clean: DataFrame, quotas: Quotas, screen: Screen) -> DataFrame:
     liquidity = panel_liquidity(clean)
     sizes = clean.select("ticker", "sector", "aum").distinct().join(liquidity, "ticker")
     contenders = quotas.cut(sizes.where(passes(screen)), asset_order())
-    contenders = F.broadcast(materialize(contenders.select(*liquidity.columns).distinct()))
+    contenders = broadcast_if_small(materialize(contenders.select(*liquidity.columns).distinct()))
     selected = quotas.cut(eligible_rows(clean, contenders, screen), row_order())
     return selected.select(*clean.columns, "sector_rank")
 
 
 def of_selected(rows: DataFrame, selection: DataFrame) -> DataFrame:
-    """The rows of the tickers in a selection, which the quotas keep small enough to broadcast."""
-    return rows.join(F.broadcast(selection.select("ticker")), "ticker", "left_semi")
+    """The rows of the tickers in a stored selection, which the quotas normally keep small."""
+    return rows.join(broadcast_if_small(selection.select("ticker")), "ticker", "left_semi")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketpanel.errors import InputError
+from marketpanel.errors import InputError, StoreError
+from marketpanel.sources.files import Files
 from marketpanel.sources.store import Store
 
 # Quotes are doubled as in RFC 4180. Fixing the line end keeps carriage returns inside values.
@@ -30,8 +31,10 @@ def sort_rows(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
 def export_csv(rows: DataFrame, folder: str, order_by: Sequence[str]) -> None:
     """Overwrite a folder with headed files whose rows, taken in file-name order, are sorted.
 
-    Null is written as nothing and empty text as two quotes.
+    Null is written as nothing and empty text as two quotes. Only an earlier export is overwritten.
     """
+    if not Files(rows.sparkSession, folder).holds_only(folder, "{part-*.csv,_SUCCESS,_temporary}"):
+        raise StoreError(f"{folder} holds something other than an earlier export")
     sort_rows(rows, order_by).write.options(**_DIALECT).csv(folder, mode="overwrite")
 
 

@@ -29,6 +29,13 @@ class Files:
         matches = self._system.globStatus(self._path(pattern))
         return matches[0].getPath().toString() if matches else None
 
+    def holds_only(self, folder: str, pattern: str) -> bool:
+        """Whether there is nothing at a path, or a folder whose entries all match a pattern."""
+        if not self.exists(folder):
+            return True
+        entries = self._system.listStatus(self._path(folder))
+        return len(entries) == len(self._system.globStatus(self._path(f"{folder}/{pattern}")) or [])
+
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that is removed when the application ends."""
         if self.exists(path):

@@ -11,6 +11,8 @@ from marketpanel.config import MONTHLY_SCREEN, STANDARD_SCREEN
 from marketpanel.plans.analytics import jobs as analytics
 from marketpanel.plans.panel import steps
 from marketpanel.plans.universe import monthly, screening, selection
+from marketpanel.plans.universe.sectors import override_sectors
+from marketpanel.sources.scratch import materialize
 
 
 @pytest.fixture(autouse=True)
@@ -45,6 +47,19 @@ def test_panel_rows_pass_one_join_and_no_window(spark, odd_data):
     assert plan.count("SortMergeJoin") == 1
 
 
+def test_a_hot_ticker_is_split_between_tasks_in_every_join_of_raw_rows(spark, odd_data, settings):
+    settings("spark.sql.shuffle.partitions", "16")
+    settings("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1")
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    panel = steps.panel(spark, odd_data)
+    clean = override_sectors(materialize(panel), Inputs(spark, odd_data).sector_overrides())
+    for joined in (panel, clean):
+        joined.toArrow()
+        assert "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
 def test_deliveries_are_reduced_per_day_before_a_ticker_is_brought_together(spark, odd_data):
     plan = plan_of(analytics.daily_returns(spark, odd_data))
     assert shuffle_keys(plan) == ["ticker", "ticker, date"]

@@ -6,7 +6,7 @@ from dataclasses import replace
 
 import pytest
 
-from marketpanel import InputError, Inputs, Locations
+from marketpanel import InputError, Inputs, Locations, StoreError
 from marketpanel.plans.ingest import jobs as ingest
 from marketpanel.sources import schemas
 from marketpanel.sources.csv_exchange import export_csv, import_csv, read_csv
@@ -97,6 +97,14 @@ def test_exported_rows_are_sorted_across_files(table, tmp_path, many_slices):
     assert [(line["ticker"],) for line in lines] == sorted(rows)
 
 
+def test_an_export_never_overwrites_other_files(table, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(StoreError, match="other than an earlier export"):
+            export_csv(table("ticker string", []), str(target), ["ticker"])
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_an_empty_table_survives_the_csv_exchange(spark, table, tmp_path):
     export_csv(table(schemas.PANEL, []), str(tmp_path / "export"), ["ticker"])
     assert read_csv(spark, str(tmp_path / "export"), schemas.PANEL).isEmpty()
