@@ -41,12 +41,14 @@ def _links_to_smallest_holder(shared: DataFrame, min_shared: int) -> DataFrame:
 
 
 def _contested(grouped: DataFrame) -> DataFrame:
-    """The holdings of tokens that several groups hold, each with its number of holders."""
+    """The holdings of tokens that several groups hold, renumbered, with how many hold each."""
     per_group = grouped.groupBy("token", "group").count()
     tokens = per_group.groupBy("token").agg(
         F.count("*").alias("n_groups"), F.sum("count").alias("n_holders")
     )
-    return look_up(grouped, tokens.where(F.col("n_groups") > 1), ["token"]).drop("n_groups")
+    numbered = tokens.where(F.col("n_groups") > 1).withColumn("id", F.monotonically_increasing_id())
+    holdings = grouped.join(materialize(numbered), "token")
+    return holdings.select("owner", "group", F.col("id").alias("token"), "n_holders")
 
 
 def _links_across_groups(contested: DataFrame, min_shared: int) -> DataFrame:

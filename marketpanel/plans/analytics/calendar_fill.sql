@@ -7,5 +7,7 @@ WITH prices AS (
     FROM (SELECT ticker, min(date) AS first_date, max(date) AS last_date FROM prices GROUP BY ALL)
     JOIN (SELECT DISTINCT date FROM prices) ON date BETWEEN first_date AND last_date
 )
-SELECT g.ticker, g.date, close, p.date AS price_date, if(p.date = g.date, volume, 0) AS volume
-FROM grid g ASOF JOIN prices p ON p.ticker = g.ticker AND g.date >= p.date
+SELECT g.ticker, g.date, last_value(p.close IGNORE NULLS) OVER w AS close,
+       max(p.date) OVER w AS price_date, if(p.date IS NULL, 0, volume) AS volume
+FROM grid g LEFT JOIN prices p ON p.ticker = g.ticker AND p.date = g.date
+WINDOW w AS (PARTITION BY g.ticker ORDER BY g.date)

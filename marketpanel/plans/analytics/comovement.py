@@ -6,14 +6,15 @@ never formed.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from datetime import date
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketpanel.config import Period
+from marketpanel.functions.dates import within
 from marketpanel.functions.numbers import varies
 from marketpanel.operators.joins import look_up
 from marketpanel.operators.tiles import TILE, deal_to_tiles, tile_sides
@@ -29,14 +30,15 @@ MEMBERS_PER_CHUNK = 20_000
 SEED = 7
 
 
-def unit_vectors(monthly_returns: DataFrame, months: Sequence[date]) -> DataFrame:
-    """The `vector` of every ticker that has a return in all the months, and not always the same."""
-    returns = monthly_returns.where(F.isnotnull("ret") & F.col("month").isin(list(months)))
+def unit_vectors(monthly_returns: DataFrame, period: Period) -> DataFrame:
+    """The `vector` of each ticker with a return in all the period's months, not always the same."""
+    n_months = len(period.months())
+    returns = monthly_returns.where(F.isnotnull("ret") & within(F.last_day("month"), period))
     tickers = returns.groupBy("ticker").agg(
         F.sort_array(F.collect_list(F.struct("month", "ret")))["ret"].alias("returns"),
         F.avg("ret").alias("mean"),
-        F.sqrt(F.var_pop("ret") * len(months)).alias("norm"),
-        (varies("ret") & (F.count("*") == len(months))).alias("complete"),
+        F.sqrt(F.var_pop("ret") * n_months).alias("norm"),
+        (varies("ret") & (F.count("*") == n_months)).alias("complete"),
     )
     vector = F.transform("returns", lambda ret: (ret - F.col("mean")) / F.col("norm"))
     return materialize(tickers.where("complete").select("ticker", vector.alias("vector")))

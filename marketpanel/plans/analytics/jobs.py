@@ -126,13 +126,13 @@ def correlation_clusters(
 
 def return_factors(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
     """Extract the three main common factors of the long-lived tickers' monthly returns."""
-    vectors = comovement.unit_vectors(monthly_returns(spark, data), period.months())
+    vectors = comovement.unit_vectors(monthly_returns(spark, data), period)
     return comovement.principal_factors(vectors)
 
 
 def near_twin_pairs(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
     """Search the long-lived tickers for pairs with almost the same returns."""
-    vectors = comovement.unit_vectors(monthly_returns(spark, data), period.months())
+    vectors = comovement.unit_vectors(monthly_returns(spark, data), period)
     return comovement.near_twins(vectors)
 
 

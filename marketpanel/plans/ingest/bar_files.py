@@ -17,6 +17,8 @@ from marketpanel.sources.store import Store
 BARS_TABLE = "bars"
 QUARANTINE_TABLE = "bar_file_quarantine"
 
+STACK_COLUMNS = ("file_id", "line_no", "ticker", "local_date", "date", "adj_close", "volume")
+
 _REQUIRED = {"date_at": "DATE", "close_at": "CLOSE", "volume_at": "VOLUME"}
 
 
@@ -55,6 +57,8 @@ def parse_lines(files: DataFrame) -> DataFrame:
         utc_day(instant).alias("date"),
         parse_number(csv_text.field_at(fields, "close_at")).alias("adj_close"),
         parse_whole_number(csv_text.field_at(fields, "volume_at")).alias("volume"),
+        instant.alias("ts"),
+        F.right(written, F.lit(6)).alias("utc_offset"),
         "fetched_at",
         "line",
         F.coalesce("fault", line_reason).alias("reason"),
@@ -66,6 +70,18 @@ def good_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnull("reason")).drop("line", "reason")
 
 
+def as_price_bars(parsed: DataFrame) -> DataFrame:
+    """The good lines in the shape of the price feed, each with its own offset for a zone."""
+    return good_lines(parsed).select(
+        "ticker",
+        "ts",
+        F.col("utc_offset").alias("exchange_tz"),
+        F.col("adj_close").alias("close"),
+        "volume",
+        "fetched_at",
+    )
+
+
 def quarantine_bad_lines(parsed: DataFrame, store: Store) -> None:
     """Add bad lines and unusable files to the quarantine, each once however often it is seen."""
     bad = parsed.select("file_id", "line_no", "ticker", "reason", "line").dropna(subset="reason")

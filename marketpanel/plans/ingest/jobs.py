@@ -23,7 +23,12 @@ def bar_files_stack(spark: SparkSession, data: Data, *, store: Store | None = No
     """Stack per-symbol CSV downloads into one table of bars, and quarantine the bad lines."""
     parsed = bar_files.parse_lines(Inputs(spark, data).bar_files())
     bar_files.quarantine_bad_lines(parsed, store or Store.scratch(spark))
-    return bar_files.good_lines(parsed).drop("fetched_at")
+    return bar_files.good_lines(parsed).select(*bar_files.STACK_COLUMNS)
+
+
+def downloaded_price_bars(spark: SparkSession, data: Data) -> DataFrame:
+    """Convert per-symbol CSV downloads to price bars, from which every other job can then run."""
+    return bar_files.as_price_bars(bar_files.parse_lines(Inputs(spark, data).bar_files()))
 
 
 def bars_upsert(spark: SparkSession, data: Data, *, store: Store | None = None) -> DataFrame:

@@ -1,8 +1,5 @@
 -- The bars of the feed and of the downloads together.
--- uses: bar_files_stack
-SELECT ticker, timezone('UTC', ts)::DATE AS date,
-       CASE WHEN isfinite(close) THEN close END AS adj_close, volume, fetched_at
-FROM price_bars
+-- uses: downloaded_price_bars
+SELECT * REPLACE (CASE WHEN isfinite(close) THEN close END AS close) FROM price_bars
 UNION ALL
-SELECT s.ticker, date, adj_close, volume, fetched_at
-FROM bar_files_stack s JOIN bar_files USING (file_id)
+SELECT * FROM downloaded_price_bars

@@ -79,15 +79,8 @@ def uk_suffix_match(spark: SparkSession, data: Data) -> DataFrame:
 def stack_batches(spark: SparkSession, data: Data) -> DataFrame:
     """Stack the feed's bars and those of the CSV downloads in one table, repeats kept."""
     inputs = Inputs(spark, data)
-    fed = inputs.price_bars().select(
-        "ticker",
-        utc_day("ts").alias("date"),
-        finite(F.col("close")).alias("adj_close"),
-        "volume",
-        "fetched_at",
-    )
-    downloaded = bar_files.good_lines(bar_files.parse_lines(inputs.bar_files()))
-    return stack([fed, downloaded.select(*fed.columns)])
+    downloaded = bar_files.as_price_bars(bar_files.parse_lines(inputs.bar_files()))
+    return stack([inputs.price_bars(), downloaded]).withColumn("close", finite(F.col("close")))
 
 
 def profile_defaults(spark: SparkSession, data: Data) -> DataFrame:

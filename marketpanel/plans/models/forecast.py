@@ -30,7 +30,10 @@ MIN_BINS = 32
 MAX_TARGET = 0.5
 # Stands in for a missing input. It is below any real value, so trees can split it off.
 MISSING = -1e30
-CONCURRENT_FITS = 4
+CONCURRENT_FITS = 8
+# Further digits depend on the order of addition, and would make reruns differ.
+FORECAST_DECIMALS = 9
+SCORE_DECIMALS = 12
 
 
 def with_target(signals: DataFrame) -> DataFrame:
@@ -113,8 +116,9 @@ class ReturnModel:
 
 
 def _final_forecast(least: float, greatest: float) -> SQLTransformer:
-    """Bound the trees' output, and round off the digits that depend on the order of addition."""
-    bounded = f"least(greatest(round(prediction, 9), double('{least!r}')), double('{greatest!r}'))"
+    """A stage that rounds the trees' output and keeps it within the given range."""
+    rounded = f"round(prediction, {FORECAST_DECIMALS})"
+    bounded = f"least(greatest({rounded}, double('{least!r}')), double('{greatest!r}'))"
     return SQLTransformer(statement=f"SELECT *, {bounded} AS predicted FROM __THIS__")
 
 
@@ -170,9 +174,10 @@ def yearly_scores(forecasts: DataFrame) -> DataFrame:
         F.sum(F.abs(F.col("actual") - F.col("predicted"))).alias("model_error"),
         F.when(varies("actual") & varies("predicted"), spearman).otherwise(0.0).alias("spearman"),
     )
+    n_test = F.sum("n_test")
     return months.groupBy("year", "n_train").agg(
-        F.sum("n_test").alias("n_test"),
-        (F.sum("baseline_error") / F.sum("n_test")).alias("baseline_mae"),
-        (F.sum("model_error") / F.sum("n_test")).alias("model_mae"),
-        F.avg("spearman").alias("rank_correlation"),
+        n_test.alias("n_test"),
+        F.round(F.sum("baseline_error") / n_test, SCORE_DECIMALS).alias("baseline_mae"),
+        F.round(F.sum("model_error") / n_test, SCORE_DECIMALS).alias("model_mae"),
+        F.round(F.avg("spearman"), SCORE_DECIMALS).alias("rank_correlation"),
     )

@@ -9,7 +9,7 @@ panels without these quirks.
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.config import MACRO_COLUMNS, US_INFLATION, Period
@@ -33,10 +33,15 @@ PANEL_ORDER = ("ticker", "date")
 
 def bars_in_period(bars: DataFrame, period: Period) -> DataFrame:
     """The bars whose exchange day lies in the period."""
-    # No zone is a whole day from UTC. Unlike the exact test, these bounds reach the file scan.
-    margin = timedelta(days=1)
-    earliest, latest = utc_midnight(period.start - margin), utc_midnight(period.end + margin)
-    return bars.where(F.col("ts").between(earliest, latest) & within(exchange_day(), period))
+
+    def span(margin_days: int) -> Column:
+        margin = timedelta(margin_days)
+        first, last = utc_midnight(period.start - margin), utc_midnight(period.end + margin)
+        return F.col("ts").between(first, last)
+
+    # No zone is a whole day from UTC. So the wide bounds, which reach the file scan, lose nothing,
+    # and only bars outside the narrow ones need their exchange day worked out.
+    return bars.where(span(1) & (span(-1) | within(exchange_day(), period)))
 
 
 def price_rows(bars: DataFrame, period: Period) -> DataFrame:
@@ -122,7 +127,8 @@ class Load:
 
     def filled(self, plan: DataFrame) -> DataFrame:
         """The price rows with profile and macro values, before the macro filter."""
-        return fills.apply_fills(spread(self.prices), plan, self.macro, ["ticker"], MACRO_COLUMNS)
+        prices = spread(self.prices, "ticker", month_of())
+        return fills.apply_fills(prices, plan, self.macro, ["ticker"], MACRO_COLUMNS)
 
     def panel(self) -> DataFrame:
         """The finished panel."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.config import Period, Screen
-from marketpanel.functions.dates import month_of, utc_day
+from marketpanel.functions.dates import month_of, utc_day, within
 from marketpanel.operators.rows import latest_per_key, spread_by
 from marketpanel.plans.ingest.bars import current_versions, dated_versions
 from marketpanel.plans.ingest.profiles import snapshots
@@ -56,7 +56,8 @@ def select_monthly(
     """The selection at the end of each of `months`, by default of every month of the period."""
     versions = dated_versions(bars_in_period(inputs.price_bars(), period)).drop("close")
     assets = month_end_assets(current_versions(versions), snapshots(inputs.instrument_profiles()))
-    wanted = assets.where(F.col("month").isin(list(months or period.months())))
+    month = F.col("month")
+    wanted = assets.where(month.isin(list(months)) if months else within(F.last_day(month), period))
     eligible = override_sectors(wanted, inputs.sector_overrides()).where(passes(screen))
     selected = Quotas(inputs.sector_quotas()).cut(eligible, asset_order(), per=["month"])
     return selected.select(*MONTHLY_COLUMNS)

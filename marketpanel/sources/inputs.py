@@ -12,6 +12,9 @@ from marketpanel.operators.rows import spread
 from marketpanel.sources import schemas
 from marketpanel.sources.csv_exchange import read_csv
 
+_CSV = (".csv", ".txt")
+_JSON = (".json", ".jsonl")
+
 
 @dataclass(frozen=True)
 class Locations:
@@ -90,12 +93,26 @@ class Inputs:
         ]
         return self.spark.createDataFrame(quotas, schemas.SECTOR_QUOTAS)
 
+    def check(self, *names: str) -> None:
+        """Fail unless the inputs exist and their Parquet files have the declared columns.
+
+        Under a declared schema, Spark would read a missing column as nulls and carry on.
+        """
+        for name in names:
+            path = getattr(self.locations, name)
+            declared = getattr(self, name)().columns
+            if path is None or path.endswith((*_CSV, *_JSON)):
+                continue
+            found = {column.lower() for column in self.spark.read.parquet(path).columns}
+            if lacking := [column for column in declared if column not in found]:
+                raise InputError(f"{name} at {path} lacks the columns {lacking}")
+
     def _read(self, name: str, schema: str) -> DataFrame:
         path = getattr(self.locations, name)
         try:
-            if path.endswith((".csv", ".txt")):
+            if path.endswith(_CSV):
                 return self._read_csv(name, path, schema)
-            if path.endswith((".json", ".jsonl")):
+            if path.endswith(_JSON):
                 return self.spark.read.schema(schema).json(path, mode="FAILFAST")
             return self.spark.read.schema(schema).parquet(path)
         except AnalysisException as error:

@@ -22,7 +22,7 @@ def vectors(table):
         rows = [
             (ticker, *pair) for ticker, series in returns.items() for pair in zip(MONTHS, series)
         ]
-        return comovement.unit_vectors(table(MONTHLY, rows), MONTHS)
+        return comovement.unit_vectors(table(MONTHLY, rows), STUDY_PERIOD)
 
     return build
 

@@ -38,6 +38,22 @@ def test_a_missing_list_or_column_is_named(spark, located):
         Inputs(spark, replace(locations, ticker_list="/nowhere/list.csv")).ticker_list()
 
 
+def test_a_parquet_input_without_a_declared_column_fails_the_check(spark, land):
+    locations = Locations.under(land())
+    Inputs(spark, locations).check("ticker_list", "sector_overrides")
+    mixed_up = replace(locations, sector_overrides=locations.ticker_list)
+    with pytest.raises(InputError, match=r"lacks the columns \['sector', 'priority'\]"):
+        Inputs(spark, mixed_up).check("ticker_list", "sector_overrides")
+
+
+def test_raw_bar_downloads_can_stand_in_for_the_price_feed(spark, located, tmp_path):
+    text = "Date,Open,Close,Volume\n2024-07-01 00:00:00+01:00,1,2.5,30\n"
+    locations = located("bar_files", "AB-C.L.csv", text)
+    ingest.downloaded_price_bars(spark, locations).write.parquet(str(tmp_path / "bars"))
+    bars = ingest.daily_bars(spark, replace(locations, price_bars=str(tmp_path / "bars")))
+    assert rows_of(bars.drop("fetched_at")) == [("AB-C.L", day("2024-07-01"), 2.5, 30)]
+
+
 def test_profiles_can_be_json_lines_with_nested_objects(spark, located):
     line = '{"ticker": "A", "fetched_at": "2024-01-01T00:00:00Z", "info": {"marketCap": 5}}\n'
     fields = ingest.profile_fields(spark, located("instrument_profiles", "p.jsonl", line))

@@ -97,10 +97,12 @@ def test_a_stop_neither_loses_nor_doubles_shuffled_bars(spark, land, store, arri
     assert_same_rows(resumed, run_sql(statement(result), data))
 
 
-def test_a_repeated_backfill_changes_nothing(spark, land, store):
+def test_a_backfill_counts_once_and_arrivals_continue_it(spark, land, store, arrivals):
     data = land(price_bars=[bar("A", "2024-01-02", fetched=f"2024-0{n}-01") for n in (2, 3, 4)])
     for _ in range(2):
         assert rows_of(jobs.stream_trading_spells(spark, data, store=store), "n_rows") == [(3,)]
+    continued = deliver(arrivals, bars.spells_consumer(store), bar("A", "2024-01-03"))
+    assert rows_of(continued, "n_rows") == [(4,)]
 
 
 def test_a_revision_withdraws_a_high_and_can_empty_a_month(store, arrivals):
