@@ -16,20 +16,20 @@ from marketpanel.operators.asof import broadcast_calendar
 
 
 def day_mask(condition: Column | None = None) -> Column:
-    """Aggregate over one month's rows: bit `d - 1` is set if day `d` is among their dates."""
-    bit = _day_bit()
+    """Aggregate over one month's rows: bit `31 - d` is set if day `d` is among their dates."""
+    bit = F.expr("shiftleft(1L, 31 - day(date))")
     return F.bit_or(bit if condition is None else F.when(condition, bit))
 
 
 def first_day(mask: Column) -> Column:
     """The earliest day in a mask of the row's `month`; null for an empty mask."""
-    return last_day(mask.bitwiseAND(-mask))
+    return F.when(mask > 0, F.date_add("month", 31 - F.length(F.bin(mask))))
 
 
 def last_day(mask: Column) -> Column:
     """The latest day in a mask of the row's `month`; null for an empty mask."""
-    # Adding a half keeps the logarithm away from whole numbers, where rounding could tip it.
-    return F.when(mask > 0, F.date_add("month", F.log2(mask + 0.5).cast("int")))
+    trailing_zeros = F.bit_count(mask.bitwiseAND(-mask) - 1)
+    return F.when(mask > 0, F.date_add("month", 30 - trailing_zeros))
 
 
 def match_days(months: DataFrame, series: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -77,7 +77,7 @@ def apply_fills(
     Rows also get any other columns of their month in `plan`, and are dropped if it has none.
     """
     filled = rows.withColumn("month", month_of()).join(plan, [*keys, "month"])
-    up_to_today = _day_bit() * 2 - 1
+    up_to_today = F.expr("shiftleft(-1L, 30 - datediff(date, month))")
     for name in columns:
         source = f"{name}_date"
         this_month = last_day(F.col(f"{name}_days").bitwiseAND(up_to_today))
@@ -85,7 +85,3 @@ def apply_fills(
         filled = filled.withColumn(source, F.coalesce(this_month, f"{name}_fallback"))
         filled = filled.join(broadcast_calendar(values), source, "left")
     return filled
-
-
-def _day_bit() -> Column:
-    return F.expr("shiftleft(1L, day(date) - 1)")

@@ -1,8 +1,10 @@
 """Small control files and folder listings, on any file system that Spark can reach."""
 
 import json
+from contextlib import closing
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -10,11 +12,9 @@ class Files:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._gateway = spark.sparkContext._gateway
-        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
-        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
-        self._system = self._path(location).getFileSystem(self._settings)
+        context = spark.sparkContext
+        self._path = context._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
     def qualify(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
@@ -44,25 +44,23 @@ class Files:
         self._system.deleteOnExit(self._path(path))
 
     def read_json(self, path: str) -> Any | None:
-        """The content of a small JSON file, or None if there is no such file."""
+        """What `write_json` last wrote in full, or None if it never did."""
         if not self.exists(path):
             return None
-        stream = self._system.open(self._path(path))
         try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+            return json.loads(self._read_bytes(path))
+        except (ValueError, Py4JJavaError):
+            return json.loads(self._read_bytes(f"{path}.spare"))
 
     def write_json(self, path: str, content: Any) -> None:
-        """Write a small JSON file so that readers see the old content or the new, never a part."""
-        draft = self._path(f"{path}.draft")
-        stream = self._system.create(draft, True)
-        try:
-            stream.write(json.dumps(content, indent=1).encode())
-        finally:
-            stream.close()
-        rename = self._hadoop.Options.Rename
-        options = self._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
-        context.rename(draft, self._path(path), options)
+        """Write a small JSON file, after a spare copy that stands in if it is left cut off.
+
+        Renaming a finished file into place would not do: on object stores that is not atomic.
+        """
+        for target in (f"{path}.spare", path):
+            with closing(self._system.create(self._path(target), True)) as stream:
+                stream.write(json.dumps(content, indent=1).encode())
+
+    def _read_bytes(self, path: str) -> bytes:
+        with closing(self._system.open(self._path(path))) as stream:
+            return stream.readAllBytes()

@@ -71,6 +71,14 @@ def test_a_failed_write_leaves_the_old_table_or_none(spark, store):
         store.read("new")
 
 
+@pytest.mark.parametrize("n_bytes", [0, 20])
+def test_a_manifest_that_was_cut_off_loses_no_table(spark, store, tmp_path, n_bytes):
+    store.replace("numbers", spark.range(3))
+    manifest = tmp_path / "store" / "numbers" / "manifest.json"
+    manifest.write_bytes(manifest.read_bytes()[:n_bytes])
+    assert store.read("numbers").count() == 3
+
+
 def test_a_replayed_change_is_merged_once(spark, store):
     for change_id in (0, 0, 1, 1):
         store.merge("numbers", spark.range(2), union, change_id)
