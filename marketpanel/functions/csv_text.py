@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketpanel.functions.tickers import canonical
+from marketpanel.functions.text import canonical
 
 
 def lines_of(body: Column) -> Column:

@@ -1,6 +1,7 @@
 """Calendar days of instants and of text. Nothing here depends on the session time zone."""
 
-from datetime import date, datetime, time, timezone
+from collections.abc import Iterable
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,6 +49,16 @@ def within(day: Column, period: Period) -> Column:
     return (day >= period.start) & (day < period.end)
 
 
+def in_months(day: str, months: Iterable[date]) -> Column:
+    """Whether a day lies in any of the months, put as a few ranges that reach the file scan."""
+    firsts = set(months)
+    following = {(month + timedelta(days=31)).replace(day=1) for month in firsts}
+    inside = F.lit(False)
+    for start, end in zip(sorted(firsts - following), sorted(following - firsts)):
+        inside |= within(F.col(day), Period(start, end))
+    return inside
+
+
 def parse_day(text: Column) -> Column:
     """The `yyyy-MM-dd` day that text begins with, as written; null if there is no such day.
 

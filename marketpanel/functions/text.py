@@ -1,9 +1,16 @@
-"""Turning conditions into names."""
+"""Comparing text, and turning conditions into names."""
+
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def canonical(text: Column) -> Column:
+    """Text without outer spaces and with ASCII letters, and only those, in upper case."""
+    return F.translate(F.trim(text), string.ascii_lowercase, string.ascii_uppercase)
+
+
 def labels_that_apply(**conditions: Column) -> Column:
     """The names of the conditions that are true, in the order given; null counts as false."""
     return F.array_compact(F.array(*(F.when(test, name) for name, test in conditions.items())))

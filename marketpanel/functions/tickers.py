@@ -1,7 +1,5 @@
 """What a symbol and its sector say about an asset's market."""
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,11 +24,6 @@ def is_well_formed(ticker: str = "ticker") -> Column:
     return F.col(ticker).rlike(r"\A[A-Z0-9]+(?:-[A-Z0-9]+)?(?:\.L)?\z")
 
 
-def canonical(text: Column) -> Column:
-    """Text without outer spaces and with ASCII letters, and only those, in upper case."""
-    return F.translate(F.trim(text), string.ascii_lowercase, string.ascii_uppercase)
-
-
 def market(ticker: str = "ticker", sector: str = "sector") -> Column:
     """`ETF` for a fund wherever it is listed, else `UK` or `US` by the symbol."""
     return F.when(F.col(sector) == FUND_SECTOR, "ETF").when(is_uk(ticker), "UK").otherwise("US")

@@ -59,13 +59,10 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Give every core a share of an input that is too small for Spark to split that far.
-
-    Large inputs are left as they are. Dealing by `keys` is cheaper than dealing row by row.
-    """
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out an input so small that half the cores would idle; leave larger ones as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:

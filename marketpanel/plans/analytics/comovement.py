@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.config import Period
-from marketpanel.functions.dates import within
+from marketpanel.functions.dates import in_months
 from marketpanel.functions.numbers import varies
 from marketpanel.operators.joins import look_up
 from marketpanel.operators.tiles import TILE, deal_to_tiles, tile_sides
@@ -33,7 +33,7 @@ SEED = 7
 def unit_vectors(monthly_returns: DataFrame, period: Period) -> DataFrame:
     """The `vector` of each ticker with a return in all the period's months, not always the same."""
     n_months = len(period.months())
-    returns = monthly_returns.where(F.isnotnull("ret") & within(F.last_day("month"), period))
+    returns = monthly_returns.where(F.isnotnull("ret") & in_months("month", period.months()))
     tickers = returns.groupBy("ticker").agg(
         F.sort_array(F.collect_list(F.struct("month", "ret")))["ret"].alias("returns"),
         F.avg("ret").alias("mean"),

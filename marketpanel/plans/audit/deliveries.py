@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.functions.dates import exchange_day, is_exchange_midnight, month_of, utc_day
-from marketpanel.functions.labels import labels_that_apply
 from marketpanel.functions.numbers import finite, valid_price, varies
+from marketpanel.functions.text import labels_that_apply
 from marketpanel.operators.ordered import OrderedGroups
 from marketpanel.operators.rows import repeat_rows
 from marketpanel.sources.scratch import materialize

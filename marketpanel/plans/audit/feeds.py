@@ -40,11 +40,11 @@ def revised_observations(parsed: DataFrame, files_per_run: int = FILES_PER_RUN)
     """
     accepted = parsed.where(F.col("status") == macro.ACCEPTED)
     numbered = with_row_number(accepted, "file_no", ["series_id"], ["fetched_at", "file_id"])
-    lines = macro.observations(numbered.withColumn("file_id", F.col("file_no")))
-    lines = lines.withColumn("run", F.floor(F.col("file_id") / files_per_run))
+    lines = macro.observations(numbered, keep=["series_id", "file_no"])
+    lines = lines.withColumn("run", F.floor(F.col("file_no") / files_per_run))
 
-    in_run = Window.partitionBy("series_id", "date", "run").orderBy("file_id", "line_no")
-    is_last_line = ~F.lead("file_id").over(in_run).eqNullSafe(F.col("file_id"))
+    in_run = Window.partitionBy("series_id", "date", "run").orderBy("file_no", "line_no")
+    is_last_line = ~F.lead("file_no").over(in_run).eqNullSafe(F.col("file_no"))
     values = lines.withColumn("is_last_line", is_last_line).where("is_last_line")
     versions = values.withColumns(
         {
@@ -54,7 +54,7 @@ def revised_observations(parsed: DataFrame, files_per_run: int = FILES_PER_RUN)
             "last_value": F.col("value"),
         }
     )
-    runs = _chain(versions, ["series_id", "date", "run"], "file_id")
+    runs = _chain(versions, ["series_id", "date", "run"], "file_no")
     return _chain(runs, ["series_id", "date"], "run").where(F.col("n_changes") > 0)
 
 

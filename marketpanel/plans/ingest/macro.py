@@ -69,11 +69,11 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
     return rejected.select(*FILE_COLUMNS, F.col("status").alias("reason"))
 
 
-def observations(parsed: DataFrame) -> DataFrame:
-    """One typed row per data line of the accepted files."""
-    lines = parsed.select(*FILE_COLUMNS, F.posexplode("observations").alias("index", "line"))
+def observations(parsed: DataFrame, keep: Sequence[str] = FILE_COLUMNS) -> DataFrame:
+    """One typed row per data line of the accepted files, with the file's columns in `keep`."""
+    lines = parsed.select(*keep, F.posexplode("observations").alias("index", "line"))
     return lines.select(
-        *FILE_COLUMNS,
+        *keep,
         (F.col("index") + 1).alias("line_no"),
         F.col("line.date").alias("date"),
         parse_number(F.col("line.text")).alias("value"),

@@ -9,13 +9,14 @@ Every step overwrites what it wrote before and the delivery is recorded last, so
 is resumed by running it again.
 """
 
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.config import MACRO_COLUMNS
-from marketpanel.functions.dates import month_of
+from marketpanel.functions.dates import in_months, month_of
 from marketpanel.operators.asof import broadcast_calendar
 from marketpanel.plans.panel.load import Load, fill_plan, finish_panel, ticker_months
 from marketpanel.sources.scratch import materialize
@@ -25,12 +26,27 @@ LIVE_PANEL_TABLE = "live_panel"
 DELIVERED_ROWS_TABLE = "delivered_rows"
 DELIVERED_DAYS_TABLE = "delivered_days"
 
-_LEDGER = f"{LIVE_PANEL_TABLE}/deliveries.json"
+
+@dataclass
+class _Ledger:
+    """The deliveries applied, and each stored month's digest; None while it is being rewritten."""
+
+    applied: list[str] = field(default_factory=list)
+    digests: dict[str, int | None] = field(default_factory=dict)
+
+    FILE = f"{LIVE_PANEL_TABLE}/deliveries.json"
+
+    @classmethod
+    def read(cls, store: Store) -> "_Ledger":
+        return cls(**(store.files.read_json(store.folder(cls.FILE)) or {}))
+
+    def write(self, store: Store) -> None:
+        store.files.write_json(store.folder(self.FILE), asdict(self))
 
 
 def applied_deliveries(store: Store) -> list[str]:
     """The deliveries merged so far, in the order of merging."""
-    return _read_ledger(store)["applied"]
+    return _Ledger.read(store).applied
 
 
 def read_live_panel(store: Store) -> DataFrame:
@@ -40,24 +56,22 @@ def read_live_panel(store: Store) -> DataFrame:
 
 def merge_delivery(store: Store, delivery: str, load: Load) -> list[date]:
     """Merge the price rows of `load`, unless `delivery` is applied; return the months rewritten."""
-    ledger = _read_ledger(store)
-    if delivery in ledger["applied"]:
+    ledger = _Ledger.read(store)
+    if delivery in ledger.applied:
         return []
 
     _keep_delivery(store, delivery, load.prices)
-    months = store.read(DELIVERED_DAYS_TABLE).groupBy("ticker", "month")
-    months = months.agg(F.bit_or("days").alias("days"), F.sum("n_rows").alias("n_rows"))
-    plan = materialize(fill_plan(months, load.instruments, load.macro))
+    masks = store.read(DELIVERED_DAYS_TABLE).groupBy("ticker", "month")
+    masks = masks.agg(F.bit_or("days").alias("days"), F.sum("n_rows").alias("n_rows"))
+    plan = materialize(fill_plan(masks, load.instruments, load.macro))
     digests = _month_digests(plan, load.macro)
-    unchanged = dict(digests.items() & ledger["digests"].items())
-    changed = [date.fromisoformat(month) for month in {**ledger["digests"], **digests}]
-    changed = sorted(month for month in changed if str(month) not in unchanged)
+    changed = sorted({month for month, _ in digests.items() ^ ledger.digests.items()})
 
-    # Until they are rewritten, the changed months match no digest.
-    _write_ledger(store, ledger["applied"], {**unchanged, **dict.fromkeys(map(str, changed))})
-    _rewrite_months(store, changed, plan, load)
-    _write_ledger(store, [*ledger["applied"], delivery], digests)
-    return changed
+    months = [date.fromisoformat(month) for month in changed]
+    _Ledger(ledger.applied, ledger.digests | dict.fromkeys(changed)).write(store)
+    _rewrite_months(store, months, plan, load)
+    _Ledger([*ledger.applied, delivery], digests).write(store)
+    return months
 
 
 def _keep_delivery(store: Store, delivery: str, prices: DataFrame) -> None:
@@ -85,16 +99,7 @@ def _month_digests(plan: DataFrame, macro: DataFrame) -> dict[str, int]:
 
 
 def _rewrite_months(store: Store, months: list[date], plan: DataFrame, load: Load) -> None:
-    prices = store.read(DELIVERED_ROWS_TABLE).drop("delivery")
-    prices = prices.where(F.col("date") >= months[0]) if months else prices.limit(0)
-    filled = Load(prices, load.instruments, load.macro).filled(plan.where(plan.month.isin(months)))
+    delivered = store.read(DELIVERED_ROWS_TABLE).drop("delivery").where(in_months("date", months))
+    filled = replace(load, prices=delivered).filled(plan.where(in_months("month", months)))
     rows = finish_panel(filled).withColumn("month", month_of()).hint("rebalance", "month")
     store.replace_partitions(LIVE_PANEL_TABLE, rows, "month", months)
-
-
-def _read_ledger(store: Store) -> dict:
-    return store.files.read_json(store.folder(_LEDGER)) or {"applied": [], "digests": {}}
-
-
-def _write_ledger(store: Store, applied: list[str], digests: dict[str, int | None]) -> None:
-    store.files.write_json(store.folder(_LEDGER), {"applied": applied, "digests": digests})

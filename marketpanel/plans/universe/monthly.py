@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.config import Period, Screen
-from marketpanel.functions.dates import month_of, utc_day, within
+from marketpanel.functions.dates import in_months, month_of, utc_day
 from marketpanel.operators.rows import latest_per_key, spread_by
 from marketpanel.plans.ingest.bars import current_versions, dated_versions
 from marketpanel.plans.ingest.profiles import snapshots
@@ -56,8 +56,7 @@ def select_monthly(
     """The selection at the end of each of `months`, by default of every month of the period."""
     versions = dated_versions(bars_in_period(inputs.price_bars(), period)).drop("close")
     assets = month_end_assets(current_versions(versions), snapshots(inputs.instrument_profiles()))
-    month = F.col("month")
-    wanted = assets.where(month.isin(list(months)) if months else within(F.last_day(month), period))
+    wanted = assets.where(in_months("month", months or period.months()))
     eligible = override_sectors(wanted, inputs.sector_overrides()).where(passes(screen))
     selected = Quotas(inputs.sector_quotas()).cut(eligible, asset_order(), per=["month"])
     return selected.select(*MONTHLY_COLUMNS)
@@ -66,7 +65,7 @@ def select_monthly(
 def store_by_month(store: Store, table: str, rows: DataFrame, months: Sequence[date]) -> DataFrame:
     """Replace some months of a table whose months the quotas keep small, and read them back."""
     store.replace_partitions(table, spread_by(rows, "month"), "month", months)
-    return store.read(table).where(F.col("month").isin(list(months)))
+    return store.read(table).where(in_months("month", months))
 
 
 def changes(selection: DataFrame, months: Sequence[date]) -> DataFrame:
@@ -81,6 +80,6 @@ def changes(selection: DataFrame, months: Sequence[date]) -> DataFrame:
         .when(F.col("old_sector") != F.col("new_sector"), "move")
     )
     compared = before.join(now, ["month", "ticker"], "full").withColumn("change", change)
-    return compared.where(F.isnotnull("change") & F.col("month").isin(list(months))).select(
+    return compared.where(F.isnotnull("change") & in_months("month", months)).select(
         "month", "ticker", "change", "old_sector", "old_rank", "new_sector", "new_rank"
     )

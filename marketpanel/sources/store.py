@@ -36,19 +36,26 @@ class _Manifest:
 
 
 class Store:
-    """The tables under `root`, known to the catalog as `<database>.<name>`."""
+    """The tables under `root`, known to the catalog as `<database>.<name>`.
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    With `as_views`, they are known only to this session, as the views `<database>_<name>`.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, database: str | None = None, as_views: bool = False
+    ):
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.qualify(root)
         digest = hashlib.sha256(self.root.encode()).hexdigest()
         self.database = _identifier(database or f"marketpanel_{digest[:12]}")
+        self.as_views = as_views
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
-        """An empty store that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark))
+        """An empty store that lasts as long as the application and leaves no catalog entries."""
+        catalog_lasts = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+        return cls(spark, scratch_folder(spark), as_views=catalog_lasts)
 
     def folder(self, name: str) -> str:
         """A place in the store for something that is no table, such as an export or a model."""
@@ -159,9 +166,14 @@ class Store:
 
     def _publish(self, name: str, manifest: _Manifest) -> str:
         """Point the catalog at the table's current files and return its full name."""
+        location = self._location(name, manifest)
+        if self.as_views:
+            view = f"{self.database}_{name}"
+            self.spark.read.schema(manifest.schema).parquet(location).createOrReplaceTempView(view)
+            return view
+
         catalog = self.spark.catalog
         table = f"`{self.database}`.`{name}`"
-        location = self._location(name, manifest)
         description = f"version {manifest.version} of {location}"
         if catalog.tableExists(table):
             known = catalog.getTable(table)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.config import Screen
-from marketpanel.functions.dates import exchange_day, month_of
+from marketpanel.functions.dates import exchange_day, in_months, month_of
 from marketpanel.plans.ingest.bars import current_versions, dated_versions
 from marketpanel.sources import schemas
 from marketpanel.sources.store import Store
@@ -36,7 +36,7 @@ def monthly_consumer(store: Store) -> Consumer:
 
     def on_batch(bars: DataFrame, batch_id: int) -> None:
         months = _upsert_days(store, MONTHLY_DAYS_TABLE, bars)
-        days = store.read(MONTHLY_DAYS_TABLE).where(F.col("month").isin(months))
+        days = store.read(MONTHLY_DAYS_TABLE).where(in_months("month", months))
         rows = monthly_bars(days).hint("rebalance", "month")
         store.replace_partitions(MONTHLY_TABLE, rows, "month", months)
 

@@ -2,6 +2,7 @@
 
 import json
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,6 +112,14 @@ def test_json_objects_are_recognised_as_a_strict_parser_would(check):
     check(lambda text: object_entries(text).isNotNull(), {text: is_object(text) for text in texts})
 
 
+@pytest.mark.parametrize("numbers", [[], [2], [1, 2, 3, 7, 11, 12]])
+def test_days_are_matched_to_any_set_of_months(table, numbers):
+    days = [day("2023-12-01") + timedelta(n) for n in range(430)]
+    months = [day(f"2024-{number:02}-01") for number in numbers]
+    matched = table("date date", zip(days)).where(dates.in_months("date", months))
+    assert rows_of(matched) == [(each,) for each in days if each.replace(day=1) in months]
+
+
 def test_a_period_has_the_months_that_end_in_it():
     period = Period(day("2020-11-15"), day("2021-02-10"))
     assert period.months() == [day("2020-11-01"), day("2020-12-01"), day("2021-01-01")]

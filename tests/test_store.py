@@ -51,6 +51,16 @@ def test_tables_are_known_to_sql_and_found_again_by_an_empty_catalog(spark, tmp_
     assert Store(spark, str(tmp_path / "it's here"), "named").read("numbers").count() == 3
 
 
+def test_a_store_of_views_leaves_nothing_in_the_catalog(spark, table, tmp_path):
+    store = Store(spark, str(tmp_path), "fleeting", as_views=True)
+    store.replace_partitions("parts", table(SCHEMA, []), "part", [])
+    assert store.read("parts").isEmpty()
+    store.replace_partitions("parts", table(SCHEMA, [(1, "a")]), "part", [1])
+    assert rows_of(store.read("parts")) == [(1, "a")]
+    assert spark.table("fleeting_parts").count() == 1
+    assert not spark.catalog.databaseExists("fleeting")
+
+
 def test_a_table_that_the_catalog_owns_is_never_dropped(spark, store):
     store.replace("numbers", spark.range(3))
     spark.range(5).write.saveAsTable(f"{store.database}.precious")
