@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketpanel.config import Period
 from marketpanel.functions.dates import month_of, within
 from marketpanel.functions.tickers import market
-from marketpanel.operators.asof import along_calendar, broadcast_calendar
+from marketpanel.operators.asof import broadcast_calendar
 from marketpanel.plans.ingest.bars import ticker_history
 
 
@@ -51,14 +51,15 @@ def monthly(bars: DataFrame, *extra: Column) -> DataFrame:
 
 def on_shared_calendar(priced: DataFrame) -> DataFrame:
     """Carry each price over the days, up to the ticker's next price, on which any ticker traded."""
-    day_no = F.row_number().over(along_calendar())
-    calendar = broadcast_calendar(priced.select("date").distinct().withColumn("day_no", day_no))
-    numbered = priced.join(calendar, "date", "left")
-    until = F.coalesce(F.lead("day_no").over(ticker_history()) - 1, "day_no")
-    spans = numbered.withColumn("until", until).withColumnRenamed("date", "price_date")
-    days = spans.withColumn("day_no", F.explode(F.sequence("day_no", "until")))
-    volume = F.when(F.col("date") == F.col("price_date"), F.col("volume")).otherwise(0)
-    return days.join(calendar, "day_no", "left").select(
+    # The join below would add this filter to one side only, and the two could not share a scan.
+    priced = priced.where(F.isnotnull("date"))
+    calendar = broadcast_calendar(priced.select("date").distinct())
+    n_days = F.coalesce(F.datediff(F.lead("date").over(ticker_history()), "date"), F.lit(1))
+    spans = priced.withColumn("n_days", n_days).withColumnRenamed("date", "price_date")
+    ages = spans.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("n_days") - 1)))
+    days = ages.withColumn("date", F.date_add("price_date", F.col("age")))
+    volume = F.when(F.col("age") == 0, F.col("volume")).otherwise(0)
+    return days.join(calendar, "date", "left_semi").select(
         "ticker", "date", "close", "price_date", volume.alias("volume")
     )
 

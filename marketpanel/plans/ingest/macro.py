@@ -157,7 +157,8 @@ def monthly_grid(values: DataFrame) -> DataFrame:
     months = values.groupBy("series_id", month_of().alias("from_month")).agg(
         F.max(observed).alias("latest"), F.count("value").alias("n_values")
     )
-    beyond = values.agg(F.add_months(month_of(F.max("date")), 1)).scalar()
+    months = materialize(months)
+    beyond = months.agg(F.add_months(F.max("from_month"), 1)).scalar()
     in_order = Window.partitionBy("series_id").orderBy("from_month")
     steps = months.withColumns(
         {

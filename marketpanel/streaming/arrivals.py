@@ -38,12 +38,16 @@ class Consumer:
         writer.foreachBatch(self.on_batch).trigger(availableNow=True).start().awaitTermination()
 
     def backfill(self, history: DataFrame, n_deliveries: int = BACKFILL_DELIVERIES) -> None:
-        """Feed rows that have already landed through the stream, in the order they were fetched."""
+        """Feed rows that have already landed through the stream, in the order they were fetched.
+
+        This is done once per store. Running it again resumes it and counts nothing twice.
+        """
         arrivals = self.store.folder(f"backfills/{self.name}")
         for number, rows in enumerate(_deliveries(history, n_deliveries)):
             folder = f"{arrivals}/delivery-{number}"
-            if not self.store.files.exists(f"{folder}/_SUCCESS"):
+            if not self.store.files.exists(f"{folder}/_delivered"):
                 rows.write.parquet(folder, mode="overwrite")
+                self.store.files.write_json(f"{folder}/_delivered", True)
             self.catch_up(arrivals)
 
     def run(self, arrivals: str | None, history: Callable[[], DataFrame]) -> None:

@@ -19,7 +19,7 @@ def spark():
         # Far from UTC and from both exchanges, so that any dependence on it shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

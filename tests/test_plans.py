@@ -9,6 +9,7 @@ import pytest
 from marketpanel import STUDY_PERIOD, Inputs
 from marketpanel.config import MONTHLY_SCREEN, STANDARD_SCREEN
 from marketpanel.plans.analytics import jobs as analytics
+from marketpanel.plans.audit import jobs as audit
 from marketpanel.plans.panel import steps
 from marketpanel.plans.universe import monthly, screening, selection
 from marketpanel.plans.universe.sectors import override_sectors
@@ -72,6 +73,14 @@ def test_risk_figures_share_one_shuffle_by_ticker(spark, odd_data):
     ]
 
 
+@pytest.mark.parametrize("job", [analytics.calendar_fill, audit.history_gaps])
+def test_the_calendar_comes_from_the_same_scan_as_the_prices(spark, odd_data, job):
+    result = job(spark, odd_data)
+    result.toArrow()
+    final_plan, _ = plan_of(result).split("== Initial Plan ==")
+    assert final_plan.count("FileScan") == 1
+
+
 def test_selections_scan_the_bars_once_and_cut_sectors_before_their_shuffle(spark, odd_data):
     inputs = Inputs(spark, odd_data)
     assets = screening.loaded_assets(inputs, STUDY_PERIOD)
