@@ -40,5 +40,6 @@ def join_as_of(
     steps = carry_forward(series, columns).withColumn("_until", until)
     calendar = steps.select(F.explode(F.sequence(day, "_until")).alias("_day"), *columns)
     last_day = series.agg(F.max(day)).scalar()
-    keyed = rows.select("*", F.least(F.unix_date(on), last_day).alias("_day"))
+    wanted = F.unix_date(on)
+    keyed = rows.select("*", F.when(wanted.isNotNull(), F.least(wanted, last_day)).alias("_day"))
     return keyed.join(broadcast_calendar(calendar), "_day", "left").drop("_day")

@@ -9,7 +9,7 @@ many owners share. Two steps avoid both:
    outside their `k - 1` commonest, so only rarer tokens propose candidates, which are then checked.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.operators.components import connected_components, with_component
@@ -29,8 +29,11 @@ def overlap_components(holdings: DataFrame, min_shared: int) -> DataFrame:
     shared = materialize(shared.select("owner", F.struct(*parts).alias("token")))
 
     components = connected_components(_links_to_smallest_holder(shared, min_shared))
-    contested = materialize(_contested(with_component(shared, components, "owner", "group")))
-    missed = materialize(_links_across_groups(contested, min_shared))
+    contested = _contested(with_component(shared, components, "owner", "group"))
+    token_sets = materialize(_distinct_token_sets(contested, min_shared))
+    if token_sets.isEmpty():
+        return components
+    missed = materialize(_links_across_groups(token_sets, min_shared))
     return components if missed.isEmpty() else connected_components(components.union(missed))
 
 
@@ -51,10 +54,17 @@ def _contested(grouped: DataFrame) -> DataFrame:
     return holdings.select("owner", "group", F.col("id").alias("token"), "n_holders")
 
 
-def _links_across_groups(contested: DataFrame, min_shared: int) -> DataFrame:
-    commonest_first = Window.partitionBy("owner").orderBy(F.desc("n_holders"), "token")
-    ranked = contested.withColumn("place", F.row_number().over(commonest_first))
-    rare = ranked.where(F.col("place") >= min_shared).select("token", "group", "owner")
+def _distinct_token_sets(contested: DataFrame, min_shared: int) -> DataFrame:
+    """Each owner's `tokens`, commonest first. Equal sets in one group are kept once."""
+    commonest_first = F.sort_array(F.collect_list(F.struct("n_holders", "token")), asc=False)
+    sets = contested.groupBy("owner", "group").agg(commonest_first["token"].alias("tokens"))
+    large_enough = sets.where(F.array_size("tokens") >= min_shared)
+    return large_enough.groupBy("group", "tokens").agg(F.min("owner").alias("owner"))
+
+
+def _links_across_groups(token_sets: DataFrame, min_shared: int) -> DataFrame:
+    rarer = F.slice("tokens", min_shared, F.array_size("tokens"))
+    rare = token_sets.select(F.explode(rarer).alias("token"), "group", "owner")
 
     # Going through the other groups keeps the members of one group from meeting each other.
     partners = rare.toDF("token", "other_group", "other")
@@ -67,8 +77,7 @@ def _links_across_groups(contested: DataFrame, min_shared: int) -> DataFrame:
         .distinct()
     )
 
-    token_sets = contested.groupBy("owner").agg(F.collect_list("token").alias("tokens"))
-    other_sets = token_sets.toDF("other", "others")
+    other_sets = token_sets.select("owner", "tokens").toDF("other", "others")
     compared = candidates.join(token_sets, "owner").join(other_sets, "other")
     overlap = F.array_size(F.array_intersect("tokens", "others"))
     return compared.where(overlap >= min_shared).select("owner", "other")

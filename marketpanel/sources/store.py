@@ -124,6 +124,8 @@ class Store:
         if manifest is None:
             manifest = _Manifest(dict(rows.dtypes), column)
             _overwrite(rows.limit(0), self._location(name, manifest), column)
+        if manifest.partition_by != column:
+            raise StoreError(f"the table {name} is not partitioned by {column}")
         location = self._location(name, manifest)
         partitions = _partition_names(values)
         folders = [f"{location}/{column}={partition}" for partition in partitions]

@@ -73,9 +73,9 @@ def test_as_of_join_takes_the_latest_value_however_old(table, n_observations):
     def expected(when):
         return next((x for d, x in reversed(series) if d <= when and x is not None), None)
 
-    days = table("date date", [(when,) for when in DAYS])
+    days = table("date date", zip([*DAYS, None]))
     joined = join_as_of(days, table("date date, x double", series), ["x"])
-    assert rows_of(joined) == [(when, expected(when)) for when in DAYS]
+    assert rows_of(joined) == [(when, expected(when)) for when in DAYS] + [(None, None)]
 
 
 def test_windows_reach_across_the_slices_of_a_large_group(table, many_slices):
@@ -128,12 +128,15 @@ def test_overlaps_are_found_even_if_a_smaller_owner_holds_each_token(table):
     tokens = {owner: {0, *rng.sample(range(1, 60), 6)} for owner in range(60)}
     tokens |= {100 + copy: {0, 100, 101, 102, 103} for copy in range(40)}
     tokens |= {200: {200, 201}, 201: {202, 203}} | dict.fromkeys([202, 203], set(range(200, 204)))
+    tokens |= {300: {300, 301}, 301: {302, 303}}
+    tokens |= {310 + copy: {*range(300, 304), *range(310, 314)} for copy in range(9)}
+    tokens |= {320 + copy: {*range(300, 304), *range(320, 324)} for copy in range(9)}
     links = [
         (a, b) for a, b in itertools.combinations(tokens, 2) if len(tokens[a] & tokens[b]) >= 4
     ]
     holdings = [(owner, token) for owner, held in tokens.items() for token in held]
     components = overlap_components(table("owner int, token int", holdings), 4)
-    assert (202, 203) in links
+    assert (202, 203) in links and (310, 320) in links
     assert rows_of(components) == sorted(smallest_reachable(links).items())
 
 
