@@ -3,8 +3,10 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COPIES_PER_CHUNK = 100_000
 
@@ -39,6 +41,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few fixed rows. Passed through Arrow, they have a size that the planner can see."""
+    struct = StructType.fromDDL(schema)
+    columns = list(zip(*rows)) or [()] * len(struct)
+    return spark.createDataFrame(pa.table(columns, names=struct.names), struct)
+
+
 def repeat_rows(rows: DataFrame, times: str, copy_no: str) -> DataFrame:
     """Each row as often as its column `times` says, with the copies numbered from 0.
 
@@ -59,10 +68,17 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out an input so small that half the cores would idle; leave larger ones as they are."""
+def spread(rows: DataFrame, *together: Column | str) -> DataFrame:
+    """Deal out an input so small that half the cores would idle; leave larger ones as they are.
+
+    Rows of one partition that are equal in `together` stay together, which is cheaper than dealing
+    them one by one. A hot value is still never gathered from several partitions.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    if 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    keys = [*together, F.spark_partition_id()] if together else []
+    return rows.repartition(cores, *keys)
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:

@@ -14,7 +14,7 @@ from marketpanel.plans.analytics import comovement, covariance, returns, risk, s
 from marketpanel.plans.ingest.bars import current_bars, current_closes, priced_bars
 from marketpanel.plans.ingest.macro import build_macro_table
 from marketpanel.plans.universe.screening import loaded_assets
-from marketpanel.plans.universe.selection import current_universe, of_selected
+from marketpanel.plans.universe.selection import of_selected, selected_load
 from marketpanel.sources.inputs import Data, Inputs
 
 
@@ -108,7 +108,7 @@ def return_covariance(
 ) -> DataFrame:
     """Estimate the covariance and correlation of daily returns between the selected assets."""
     inputs = Inputs(spark, data)
-    return _covariance_of(current_universe(inputs, period, screen), inputs)
+    return _covariance_of(selected_load(inputs, period, screen).instruments, inputs)
 
 
 def correlation_clusters(
@@ -120,7 +120,7 @@ def correlation_clusters(
 ) -> DataFrame:
     """Group the selected assets that move together, whatever their sectors."""
     inputs = Inputs(spark, data)
-    universe = current_universe(inputs, period, screen)
+    universe = selected_load(inputs, period, screen).instruments
     return covariance.correlated_groups(universe.select("ticker"), _covariance_of(universe, inputs))
 
 

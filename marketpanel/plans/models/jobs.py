@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketpanel.config import STANDARD_SCREEN, STUDY_PERIOD, Period, Screen
+from marketpanel.operators.rows import literal_rows
 from marketpanel.plans.analytics.signals import SIGNALS, month_end_signals
 from marketpanel.plans.ingest import profiles
 from marketpanel.plans.ingest.bars import current_bars, priced_bars
-from marketpanel.plans.ingest.macro import build_macro_table
 from marketpanel.plans.models import forecast, imputation, peers
 from marketpanel.plans.models.forecast import ReturnModel
 from marketpanel.plans.panel.corrected import with_known_profiles
 from marketpanel.plans.universe.sectors import override_sectors
-from marketpanel.plans.universe.selection import current_universe, of_selected
+from marketpanel.plans.universe.selection import of_selected, selected_load
 from marketpanel.sources.inputs import Data, Inputs
 from marketpanel.sources.scratch import materialize
 from marketpanel.sources.store import Store
@@ -68,17 +68,17 @@ def universe_forecast(
 ) -> DataFrame:
     """Train on the selected assets' history, and rank them for the month after the period."""
     inputs, store = Inputs(spark, data), store or Store.scratch(spark)
-    universe = current_universe(inputs, period, screen)
-    priced = priced_bars(of_selected(inputs.price_bars(), universe))
-    signals = month_end_signals(priced, build_macro_table(inputs.macro_files()))
-    snapshots = profiles.snapshots(of_selected(inputs.instrument_profiles(), universe))
+    load = selected_load(inputs, period, screen)
+    priced = priced_bars(of_selected(inputs.price_bars(), load.instruments))
+    signals = month_end_signals(priced, load.macro)
+    snapshots = profiles.snapshots(of_selected(inputs.instrument_profiles(), load.instruments))
     dated = forecast.with_target(signals).withColumnRenamed("last_date", "date")
     examples = materialize(with_known_profiles(dated, snapshots))
 
     last_month = period.months()[-1]
     model = ReturnModel.fit(examples, last_month, (*SIGNALS, "div_yield", "aum"), ["sector"])
     model = model.stored(store.folder(UNIVERSE_MODEL))
-    importances = spark.createDataFrame(model.importances(), "input string, importance double")
+    importances = literal_rows(spark, model.importances(), "input string, importance double")
     store.replace(IMPORTANCE_TABLE, importances)
 
     # One row per selected asset, so the quotas bound this window.

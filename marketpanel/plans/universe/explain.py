@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketpanel.config import Screen
 from marketpanel.functions.tickers import MARKET_GROUPS, is_uk, market
 from marketpanel.operators.ordered import with_row_number
-from marketpanel.operators.rows import top_per_key
+from marketpanel.operators.rows import literal_rows, top_per_key
 from marketpanel.plans.universe.screening import passes, passes_thresholds
 from marketpanel.plans.universe.selection import Quotas, asset_order
 from marketpanel.sources.scratch import materialize
@@ -119,8 +119,9 @@ def sensitivity(
         .groupBy(*keys)
         .agg(F.count("*").alias("n_selected"), F.count_if("selected").alias("n_kept"))
     )
-    grid = judged.sparkSession.createDataFrame(
-        list(product(histories, size_percentages, volumes, MARKET_GROUPS)),
+    grid = literal_rows(
+        judged.sparkSession,
+        product(histories, size_percentages, volumes, MARKET_GROUPS),
         "min_days int, size_pct int, min_volume bigint, market string",
     )
     return grid.join(n_passing, keys, "left").join(n_selected, keys, "left").fillna(0)

@@ -12,7 +12,7 @@ from marketpanel.operators.rows import stack
 from marketpanel.plans.panel.load import PANEL_TABLE, Load, store_panel
 from marketpanel.plans.universe import explain, layers, monthly, screening, sectors
 from marketpanel.plans.universe.rebuild import Rebuild
-from marketpanel.plans.universe.selection import Quotas, asset_order, of_selected, select_assets
+from marketpanel.plans.universe.selection import Quotas, select_assets, selected_load
 from marketpanel.sources.inputs import Data, Inputs
 from marketpanel.sources.scratch import materialize
 from marketpanel.sources.store import Store
@@ -134,12 +134,8 @@ def universe_history(
     screen: Screen = STANDARD_SCREEN,
 ) -> DataFrame:
     """Store the selected assets' whole daily history, building the panel for them alone."""
-    inputs, store = Inputs(spark, data), store or Store.scratch(spark)
-    load, quotas = sectors.clean_load(inputs, period), Quotas(inputs.sector_quotas())
-    assets = load.panel_tickers().where(screening.passes(screen))
-    selected = materialize(quotas.cut(assets, asset_order()).select(*load.instruments.columns))
-    narrowed = Load(of_selected(load.prices, selected), selected, load.macro)
-    return store.replace(layers.UNIVERSE_HISTORY_TABLE, narrowed.panel())
+    history = selected_load(Inputs(spark, data), period, screen).panel()
+    return (store or Store.scratch(spark)).replace(layers.UNIVERSE_HISTORY_TABLE, history)
 
 
 def ticker_metrics(

@@ -9,12 +9,9 @@ from marketpanel.config import Period, Screen
 from marketpanel.functions.tickers import is_uk, market, market_group
 from marketpanel.operators.joins import broadcast_if_small
 from marketpanel.operators.rows import top_per_key
-from marketpanel.plans.universe.screening import (
-    eligible_rows,
-    loaded_assets,
-    panel_liquidity,
-    passes,
-)
+from marketpanel.plans.panel.load import Load
+from marketpanel.plans.universe.screening import eligible_rows, panel_liquidity, passes
+from marketpanel.plans.universe.sectors import clean_load
 from marketpanel.sources.inputs import Inputs
 from marketpanel.sources.scratch import materialize
 
@@ -59,10 +56,13 @@ def select_assets(assets: DataFrame, quotas: Quotas, screen: Screen) -> DataFram
     return selected.withColumn("market_group", market_group()).select(*ASSET_COLUMNS)
 
 
-def current_universe(inputs: Inputs, period: Period, screen: Screen) -> DataFrame:
-    """The selected assets straight from the inputs, computed once for jobs that build on them."""
-    assets = loaded_assets(inputs, period)
-    return materialize(select_assets(assets, Quotas(inputs.sector_quotas()), screen))
+def selected_load(inputs: Inputs, period: Period, screen: Screen) -> Load:
+    """The clean load narrowed to the selected assets, which are its `instruments`."""
+    load = clean_load(inputs, period)
+    passing = load.panel_tickers().where(passes(screen))
+    selected = Quotas(inputs.sector_quotas()).cut(passing, asset_order())
+    instruments = materialize(selected.select(*load.instruments.columns))
+    return Load(of_selected(load.prices, instruments), instruments, load.macro)
 
 
 def select_rows(clean: DataFrame, quotas: Quotas, screen: Screen) -> DataFrame:

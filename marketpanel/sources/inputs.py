@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.config import STANDARD_OVERRIDES, STANDARD_QUOTAS
 from marketpanel.errors import InputError
-from marketpanel.operators.rows import spread
+from marketpanel.operators.rows import literal_rows, spread
 from marketpanel.sources import schemas
 from marketpanel.sources.csv_exchange import read_csv
 
@@ -80,7 +80,7 @@ class Inputs:
             for priority, (sector, tickers) in enumerate(STANDARD_OVERRIDES.items(), start=1)
             for ticker in tickers.split()
         ]
-        return self.spark.createDataFrame(rules, schemas.SECTOR_OVERRIDES)
+        return literal_rows(self.spark, rules, schemas.SECTOR_OVERRIDES)
 
     def sector_quotas(self) -> DataFrame:
         """Places in the universe per market and sector."""
@@ -91,7 +91,7 @@ class Inputs:
             for market, sectors in STANDARD_QUOTAS.items()
             for sector, quota in sectors.items()
         ]
-        return self.spark.createDataFrame(quotas, schemas.SECTOR_QUOTAS)
+        return literal_rows(self.spark, quotas, schemas.SECTOR_QUOTAS)
 
     def check(self, *names: str) -> None:
         """Fail unless the inputs exist and their Parquet files have the declared columns.
