@@ -44,6 +44,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "first_month": {**_DAY, "help": "first month to forecast from; training uses those before"},
     "months": {**_DAY, "nargs": "+", "help": "months to reselect; default: all"},
     "replace": {"action": "store_true", "help": "replace an existing clean table"},
+    "restart": {"action": "store_true", "help": "start over instead of resuming a stopped run"},
+    "risk_aversion": {"type": float, "help": "how much variance counts against forecast return"},
     "since": {**_DAY, "help": "first exchange day that counts"},
     "table": {"help": "name of the table to import into"},
     "years": {"type": int, "nargs": "+", "help": "years to test on"},

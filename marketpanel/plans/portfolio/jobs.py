@@ -1,5 +1,7 @@
 """Jobs that weigh each month's universe and follow the resulting portfolio."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,6 +83,7 @@ def forecast_portfolio(
     store: Store | None = None,
     period: Period = STUDY_PERIOD,
     screen: Screen = MONTHLY_SCREEN,
+    risk_aversion: float = weights.RISK_AVERSION,
 ) -> DataFrame:
     """Rebalance monthly to the best trade of forecast return against risk; store what is held.
 
@@ -98,7 +101,8 @@ def forecast_portfolio(
     )
     outlook = materialize(outlook.dropna())
 
-    targets = weights.optimise(outlook, returns.daily(closes), weights.return_against_risk)
+    rule = partial(weights.return_against_risk, risk_aversion=risk_aversion)
+    targets = weights.optimise(outlook, returns.daily(closes), rule)
     bought = targets.where(F.col("weight") > 0).join(outlook, ["month", "ticker"])
     positions = backtest.hold(bought, returns.monthly(closes))
     store_by_month(store, TRADES_TABLE, backtest.trades(positions), months)

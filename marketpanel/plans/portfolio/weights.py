@@ -36,11 +36,13 @@ def equal_risk(covariance: np.ndarray, assets: pd.DataFrame) -> np.ndarray:
     return solvers.equal_risk(covariance)
 
 
-def return_against_risk(covariance: np.ndarray, assets: pd.DataFrame) -> np.ndarray:
+def return_against_risk(
+    covariance: np.ndarray, assets: pd.DataFrame, risk_aversion: float = RISK_AVERSION
+) -> np.ndarray:
     """The capped long-only weights with the best `predicted` return less a charge for variance."""
     monthly = covariance * TRADING_DAYS_PER_YEAR / 12
     cap = max(MAX_WEIGHT, CAP_HEADROOM / len(assets))
-    return solvers.best_long_only(RISK_AVERSION * monthly, assets["predicted"].to_numpy(), cap)
+    return solvers.best_long_only(risk_aversion * monthly, assets["predicted"].to_numpy(), cap)
 
 
 def optimise(selection: DataFrame, daily_returns: DataFrame, rule: Rule) -> DataFrame:

@@ -29,14 +29,15 @@ def full_rebuild(
     store: Store | None = None,
     period: Period = STUDY_PERIOD,
     screen: Screen = STANDARD_SCREEN,
+    restart: bool = False,
 ) -> DataFrame:
     """Rebuild every layer and report, and describe the four stored layers.
 
     The costly load is one leg and all that follows is another, which knows only what the store
-    has recorded. A run that was stopped is resumed in the same way.
+    has recorded. A run that was stopped is resumed in the same way, unless `restart` is set.
     """
     inputs, store = Inputs(spark, data), store or Store.scratch(spark)
-    Rebuild(inputs, store, period, screen).run(stop_after="panel")
+    Rebuild(inputs, store, period, screen).run(stop_after="panel", restart=restart)
     resumed = Rebuild(inputs, store, period, screen)
     resumed.run()
     return resumed.describe_layers()

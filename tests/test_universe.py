@@ -110,6 +110,8 @@ def test_a_rebuild_resumes_where_it_stopped_and_a_new_one_replaces_everything(sp
         return Rebuild(Inputs(spark, source), store, STUDY_PERIOD, SHORT_SCREEN).run(**options)
 
     assert run(stop_after="panel") == ["panel"]
+    assert run(stop_after="panel") == []
+    assert run(stop_after="panel", restart=True) == ["panel"]
     with mock.patch.object(layers, "store_clean", side_effect=OSError), pytest.raises(OSError):
         run()
     assert run() == ["clean", "quality", "universe_rows", "universe_history"]
