@@ -64,19 +64,21 @@ def _distinct_token_sets(contested: DataFrame, min_shared: int) -> DataFrame:
 
 def _links_across_groups(token_sets: DataFrame, min_shared: int) -> DataFrame:
     rarer = F.slice("tokens", min_shared, F.array_size("tokens"))
-    rare = token_sets.select(F.explode(rarer).alias("token"), "group", "owner")
+    sized = token_sets.withColumn("holder", F.struct(F.array_size("tokens"), "owner"))
+    rare = sized.select(F.explode(rarer).alias("token"), "group", "holder")
 
     # Going through the other groups keeps the members of one group from meeting each other.
-    partners = rare.toDF("token", "other_group", "other")
+    partners = rare.toDF("token", "other_group", "partner")
     other_groups = partners.select("token", "other_group").distinct()
-    candidates = (
+    meetings = (
         look_up(rare, other_groups, ["token"])
         .where(F.col("group") < F.col("other_group"))
         .join(partners, ["token", "other_group"])
-        .select("owner", "other")
-        .distinct()
     )
 
+    # The set that is joined first travels with each candidate, so it should be the smaller one.
+    smaller, larger = (pick("holder", "partner")["owner"] for pick in (F.least, F.greatest))
+    candidates = meetings.select(smaller, larger).toDF("owner", "other").distinct()
     other_sets = token_sets.select("owner", "tokens").toDF("other", "others")
     compared = candidates.join(token_sets, "owner").join(other_sets, "other")
     overlap = F.array_size(F.array_intersect("tokens", "others"))
