@@ -182,7 +182,7 @@ class Store:
             if known.description == description:
                 catalog.refreshTable(table)
                 return table
-            if known.tableType != "EXTERNAL":
+            if known.tableType != "EXTERNAL" or self.folder(name) not in (known.description or ""):
                 raise StoreError(f"the catalog already has a table {table} of its own")
             self.spark.sql(f"DROP TABLE {table}")
 

@@ -69,6 +69,13 @@ def test_a_table_that_the_catalog_owns_is_never_dropped(spark, store):
     assert spark.table(f"{store.database}.precious").count() == 5
 
 
+def test_a_store_does_not_take_over_the_table_of_another(spark, tmp_path):
+    Store(spark, str(tmp_path / "first"), "contested").replace("numbers", spark.range(3))
+    with pytest.raises(StoreError, match="of its own"):
+        Store(spark, str(tmp_path / "second"), "contested").replace("numbers", spark.range(9))
+    assert spark.table("contested.numbers").count() == 3
+
+
 def test_a_failed_write_leaves_the_old_table_or_none(spark, store):
     failing = spark.range(8).select(F.when(F.col("id") < 7, 1).otherwise(F.raise_error("stop")))
     store.replace("old", spark.range(3))
