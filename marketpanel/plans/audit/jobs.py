@@ -36,7 +36,9 @@ def audit_report(
 
 def ticker_list_check(spark: SparkSession, data: Data) -> DataFrame:
     """Check the ticker list for repeats, rival spellings and malformed symbols."""
-    return load.list_entries(Inputs(spark, data).ticker_list())
+    inputs = Inputs(spark, data)
+    inputs.check("ticker_list")
+    return load.list_entries(inputs.ticker_list())
 
 
 def skipped_tickers(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
