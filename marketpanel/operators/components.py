@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.operators.joins import look_up
-from marketpanel.sources.scratch import materialize
+from marketpanel.sources.scratch import materialize, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        superseded, edges = edges, materialize(_small_star(_large_star(edges)))
+        release(superseded)
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return members.unionByName(centres)

@@ -43,6 +43,12 @@ class Files:
         self._system.mkdirs(self._path(path))
         self._system.deleteOnExit(self._path(path))
 
+    def remove_temporary_folder(self, path: str) -> None:
+        """Remove a folder early. Any that `make_temporary_folder` did not create is refused."""
+        if not self._system.cancelDeleteOnExit(self._path(path)):
+            raise PermissionError(f"{path} is no temporary folder of this application")
+        self._system.delete(self._path(path), True)
+
     def read_json(self, path: str) -> Any | None:
         """What `write_json` last wrote in full, or None if it never did."""
         if not self.exists(path):

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from marketpanel.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder under the shared one. It lasts as long as the application."""
@@ -25,9 +28,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     while they are small and shuffle them when they are not.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def release(*superseded: DataFrame) -> None:
+    """Free the scratch space of results of `materialize` that nothing will read again."""
+    for stored in superseded:
+        folder = _folders.pop(stored)
+        Files(stored.sparkSession, folder).remove_temporary_folder(folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -37,5 +49,4 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise StoreError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="marketpanel-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
