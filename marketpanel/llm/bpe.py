@@ -34,6 +34,8 @@ from marketpanel.operators.rows import literal_rows
 
 BLOCK_BYTES = 48 << 20
 _MOST_BLOCKS_PER_TASK = 1 << 24
+# Tokens pass through the join with their pieces several to a row; a row costs more than a look-up.
+_TOKENS_PER_ROW = 8
 _SPACING_PROBE = " It's 12  words,\tsplit\r\nat\x0bwhite\x0cspace. "
 
 
@@ -82,10 +84,18 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     vocabulary = Tokenizer.from_str(definition).get_vocab(with_added_tokens=True)
     pieces = literal_rows(encoded.sparkSession, vocabulary.items(), "piece string, id int")
 
+    places = range(_TOKENS_PER_ROW)
+    starts = F.sequence(F.lit(0), F.zeroifnull(F.array_size("ids")), F.lit(_TOKENS_PER_ROW))
+    runs = F.transform(starts, lambda start: F.array(*(F.get("ids", start + n) for n in places)))
     rows = _beside_other_columns(encoded.drop("text"), "ids")
-    tokens = rows.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    row_at_start = F.when(F.zeroifnull("position") == 0, F.col("row")).alias("row")
-    joined = tokens.join(F.broadcast(pieces), "id", "left").select(row_at_start, "piece")
+    tokens = rows.select("row", F.posexplode(runs).alias("number", "run"))
+    for n in places:
+        table = F.broadcast(pieces.toDF(f"piece{n}", f"id{n}"))
+        tokens = tokens.join(table, F.col("run")[n] == F.col(f"id{n}"), "left")
+    joined = tokens.select(
+        F.when(F.col("number") == 0, F.col("row")).alias("row"),
+        F.nullif(F.concat_ws(" ", *(f"piece{n}" for n in places)), F.lit("")).alias("pieces"),
+    )
     return joined.mapInArrow(_join_pieces, _row_and(joined, "text string")).select("row.*", "text")
 
 
@@ -196,8 +206,8 @@ def _texts(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     tokens = pa.concat_batches(batches)
     starts = pc.indices_nonzero(tokens["row"].is_valid()).to_numpy().astype(np.int64)
     bounds = np.r_[starts, tokens.num_rows]
-    unknown = pc.indices_nonzero(tokens["piece"].is_null()).to_numpy()
+    unknown = pc.indices_nonzero(tokens["pieces"].is_null()).to_numpy()
     pieces = pa.ListArray.from_arrays(
-        bounds - unknown.searchsorted(bounds), tokens["piece"].drop_null()
+        bounds - unknown.searchsorted(bounds), tokens["pieces"].drop_null()
     )
     return pa.record_batch({"row": tokens["row"].take(starts), "text": pc.binary_join(pieces, " ")})
