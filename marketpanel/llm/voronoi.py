@@ -12,8 +12,9 @@ The cells are the regions of the next round. Each is divided into a core, the re
 its pivot, and a rim. When only the groups are wanted, a probe that is connected to the pivot skips
 the core, so a family of near copies is done in one round, in time linear in its size.
 
-Sets that are all about equally far apart cannot be separated by pivots. The last round therefore
-makes pivots of all residents that are left, in as many tiles as it takes. Nothing is ever dropped.
+Sets that are all about equally far apart fall into every window, and splitting only multiplies
+them. Such a region, and any that is left in the last round, makes pivots of all its residents, in
+as many tiles as it takes. Nothing is ever dropped.
 """
 
 from dataclasses import dataclass
@@ -45,6 +46,7 @@ _OUTCOME = pa.schema(
         "resident": pa.bool_(),
         "probe": pa.bool_(),
         "size": pa.int64(),
+        "parent_members": pa.int64(),
     }
 )
 
@@ -54,10 +56,10 @@ class Splitting:
     """How regions are split. These values decide the work's layout, never the result."""
 
     pivots: int = 8
-    leaf_residents: int = 16
+    leaf_residents: int = 32
     max_rounds: int = 4
     tile_pivots: int = 128
-    tile_shingles: int = 500_000
+    tile_shingles: int = 100_000
 
 
 def join_regions(
@@ -73,7 +75,9 @@ def join_regions(
     result has `node` and `other`. With `every_pair` it has each link at least once. Without, it
     has just enough rows to connect the same groups.
     """
-    members = members.withColumns({"resident": F.lit(True), "probe": F.lit(True)})
+    members = members.withColumns(
+        {"resident": F.lit(True), "probe": F.lit(True), "parent_members": F.lit(None).cast("long")}
+    )
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_with_pivots(similarity, every_pair, tile)
@@ -86,15 +90,17 @@ def join_regions(
         links.append(outcome.where(F.col("other").isNotNull()).select("node", "other"))
         cell = F.xxhash64("region", "pivot", "core").alias("region")
         members = outcome.where(F.col("other").isNull())
-        members = members.select(cell, "node", "size", "resident", "probe")
+        members = members.select(cell, "node", "size", "resident", "probe", "parent_members")
         if _open_regions(members).isEmpty():
             break
     return stack(links)
 
 
 def _open_regions(members: DataFrame) -> DataFrame:
-    """The sizes of the regions that have both residents and probes."""
+    """The regions with both residents and probes: their sizes, and whether they failed to halve."""
     sizes = members.groupBy("region").agg(
+        F.count("*").alias("n_members"),
+        F.coalesce(2 * F.count("*") > F.max("parent_members"), F.lit(False)).alias("stalled"),
         F.count_if("resident").alias("n_residents"),
         F.count_if("probe").alias("n_probes"),
         F.sum("size").alias("n_shingles"),
@@ -114,7 +120,9 @@ def _tiles(members: DataFrame, splitting: Splitting, rounds_left: int) -> DataFr
     probe = F.when(swap, F.col("resident")).otherwise(F.col("probe"))
     n_residents = F.least("n_residents", "n_probes")
 
-    leaf = (n_residents <= splitting.leaf_residents) | F.lit(rounds_left == 0)
+    tiles_copy_less = n_residents <= splitting.pivots * splitting.tile_pivots
+    small = (n_residents <= splitting.leaf_residents) | (F.col("stalled") & tiles_copy_less)
+    leaf = small | F.lit(rounds_left == 0)
     drawn = resident & (F.pmod(F.xxhash64("region", "node"), n_residents) < splitting.pivots)
     n_blocks = F.greatest(
         pieces_for(n_residents, splitting.tile_pivots),
@@ -124,6 +132,7 @@ def _tiles(members: DataFrame, splitting: Splitting, rounds_left: int) -> DataFr
         "region",
         "node",
         "size",
+        "n_members",
         resident.alias("resident"),
         probe.alias("probe"),
         leaf.alias("leaf"),
@@ -202,5 +211,6 @@ def _move_to_cells(
     visits = np.stack([in_window, near_core])
     core, member, pivot = places = np.nonzero(resides | visits)
     moved = {name: members[name].take(member) for name in ("node", "region", "size")}
+    moved["parent_members"] = members["n_members"].take(member)
     roles = {"resident": resides[places], "probe": visits[places]}
     return pa.table(moved | roles | {"pivot": pivots[pivot], "core": core.astype(bool)})
