@@ -2,14 +2,20 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketpanel.functions.dates import utc_day
+from marketpanel.operators.asof import broadcast_calendar
+from marketpanel.sources.scratch import materialize
 from marketpanel.sources.store import Store
 
 FILES_PER_BATCH = 1000
 BACKFILL_DELIVERIES = 3
+# Spark would otherwise skip a file last modified a week before the newest, such as a restored one.
+_NEVER_TOO_OLD = "3650000d"
 
 
 @dataclass(frozen=True)
@@ -27,27 +33,38 @@ class Consumer:
     aggregate: Callable[[DataFrame], DataFrame] | None = None
 
     def catch_up(self, arrivals: str, files_per_batch: int = FILES_PER_BATCH) -> None:
-        """Process the files that have arrived since the last run, then stop."""
+        """Process the files that have arrived since the last run, however old, then stop.
+
+        If none has ever arrived, the job's table is left empty.
+        """
         reader = self.store.spark.readStream.schema(self.schema)
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_NEVER_TOO_OLD)
         rows = reader.parquet(arrivals, recursiveFileLookup=True)
         writer = rows.writeStream
         if self.aggregate:
             writer = self.aggregate(rows).writeStream.outputMode("complete")
         writer = writer.option("checkpointLocation", self.store.folder(f"streams/{self.name}"))
         writer.foreachBatch(self.on_batch).trigger(availableNow=True).start().awaitTermination()
+        if not self.store.exists(self.name):
+            nothing = self.store.spark.createDataFrame([], self.schema).limit(0)
+            self.on_batch(self.aggregate(nothing) if self.aggregate else nothing, -1)
 
     def backfill(self, history: DataFrame, n_deliveries: int = BACKFILL_DELIVERIES) -> None:
         """Feed rows that have already landed through the stream, in the order they were fetched.
 
-        This is done once per store. Running it again resumes it and counts nothing twice.
+        Deliveries are kept. Running it again, after a stop or on a table that has grown, feeds
+        just the rows that none of them holds, whenever those were fetched.
         """
-        arrivals = self.store.folder(f"backfills/{self.name}")
-        for number, rows in enumerate(_deliveries(history, n_deliveries)):
+        arrivals, files = self.store.folder(f"backfills/{self.name}"), self.store.files
+        folders = (f"{arrivals}/delivery-{number}" for number in count())
+        complete = list(takewhile(lambda folder: files.exists(f"{folder}/_delivered"), folders))
+        if complete:
+            delivered = self.store.spark.read.schema(history.schema).parquet(*complete)
+            history = _not_yet_delivered(history, delivered)
+        for number, rows in enumerate(_deliveries(history, n_deliveries), start=len(complete)):
             folder = f"{arrivals}/delivery-{number}"
-            if not self.store.files.exists(f"{folder}/_delivered"):
-                rows.write.parquet(folder, mode="overwrite")
-                self.store.files.write_json(f"{folder}/_delivered", True)
+            rows.write.parquet(folder, mode="overwrite")
+            files.write_json(f"{folder}/_delivered", True)
             self.catch_up(arrivals)
 
     def run(self, arrivals: str | None, history: Callable[[], DataFrame]) -> None:
@@ -58,14 +75,29 @@ class Consumer:
             self.backfill(history())
 
 
-def _deliveries(rows: DataFrame, count: int) -> Iterator[DataFrame]:
+def _not_yet_delivered(history: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The rows of `history`, repeats counted, that are not among those `delivered`.
+
+    Rows are compared only for the days of fetching whose count or checksum differs.
+    """
+    day = utc_day("fetched_at")
+    totals = F.count("*"), F.sum(F.hash(*history.columns))
+    landed, taken = (rows.groupBy(day.alias("day")).agg(*totals) for rows in (history, delivered))
+    days = broadcast_calendar(materialize(landed.subtract(taken).select("day")))
+    history, delivered = (
+        rows.join(days, day == F.col("day"), "left_semi") for rows in (history, delivered)
+    )
+    return materialize(history.exceptAll(delivered))
+
+
+def _deliveries(rows: DataFrame, n_deliveries: int) -> Iterator[DataFrame]:
     """Split rows into equal spans of `fetched_at`."""
     fetched = F.col("fetched_at")
     first, last = rows.agg(F.unix_micros(F.min(fetched)), F.unix_micros(F.max(fetched))).first()
     if first is None:
         yield rows
         return
-    span = (last - first) // count + 1
+    span = (last - first) // n_deliveries + 1
     for start in range(first, last + 1, span):
         since, until = (F.timestamp_micros(F.lit(at)) for at in (start, start + span))
         yield rows.where((fetched >= since) & (fetched < until))

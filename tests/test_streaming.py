@@ -1,6 +1,8 @@
 """Streams give the batch result however their input is ordered, split and interrupted."""
 
+import os
 import random
+import time
 from dataclasses import replace
 from datetime import timedelta
 
@@ -105,6 +107,32 @@ def test_a_backfill_counts_once_and_arrivals_continue_it(spark, land, store, arr
     assert rows_of(continued, "n_rows") == [(4,)]
 
 
+def test_a_file_last_modified_a_year_ago_is_consumed(store, arrivals):
+    consumer = bars.spells_consumer(store)
+    deliver(arrivals, consumer, bar("A", "2024-01-02"))
+    arrive(arrivals, consumer, [bar("A", "2024-01-03")])
+    a_year_ago = time.time() - timedelta(365).total_seconds()
+    os.utime(arrivals / "1.parquet", (a_year_ago, a_year_ago))
+    assert rows_of(deliver(arrivals, consumer), "n_rows") == [(2,)]
+
+
+def test_a_backfill_takes_in_what_lands_after_a_stop_and_after_its_end(spark, land, store):
+    rows = [bar("A", "2024-01-02", fetched=f"2024-0{month}-15") for month in range(1, 10)]
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        history = Inputs(spark, land(price_bars=rows)).price_bars()
+        dying_after(bars.spells_consumer(store), 0).backfill(history)
+    for landed in (bar("A", "2024-01-03", fetched="2026-01-01"), rows[0]):
+        rows.append(landed)
+        spells = jobs.stream_trading_spells(spark, land(price_bars=rows), store=store)
+        assert rows_of(spells, "n_rows") == [(len(rows),)]
+
+
+@pytest.mark.parametrize("name", [name for name in vars(jobs) if name.startswith("stream_")])
+def test_an_empty_arrivals_folder_gives_an_empty_table(spark, land, arrivals, name):
+    result = getattr(jobs, name)(spark, land(), arrivals=str(arrivals))
+    assert result.columns and result.isEmpty()
+
+
 def test_a_revision_withdraws_a_high_and_can_empty_a_month(store, arrivals):
     consumer = bars.monthly_consumer(store)
     first = [bar("A", "2024-01-02", 1.0), bar("A", "2024-01-03", 9.0), bar("A", "2024-02-01", 5.0)]
