@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.functions.numbers import finite, varies
-from marketpanel.operators.asof import broadcast_calendar
 from marketpanel.operators.ordered import with_descending_rank
 from marketpanel.operators.rows import stack
 from marketpanel.plans.analytics.returns import months_away
-from marketpanel.plans.analytics.signals import SIGNALS, month_end_signals
+from marketpanel.plans.analytics.signals import month_end_signals
 from marketpanel.plans.ingest.bars import priced_bars
 from marketpanel.plans.ingest.macro import build_macro_table
 from marketpanel.plans.models.training import SEED, in_fixed_layout
@@ -26,8 +25,9 @@ from marketpanel.sources.scratch import materialize
 
 TREES = {"maxIter": 10, "maxDepth": 3, "stepSize": 0.2, "minInstancesPerNode": 10, "seed": SEED}
 MIN_BINS = 32
-# Targets are cut to this size, so that one price in the wrong unit cannot steer the fit.
-MAX_TARGET = 0.5
+# Macro figures are left out: being the same for all tickers, they only let trees memorise months.
+PRICE_SIGNALS = ("ret", "momentum", "volatility", "traded_value")
+ORDINARY_RETURN = 0.1
 # Stands in for a missing input. It is below any real value, so trees can split it off.
 MISSING = -1e30
 CONCURRENT_FITS = 8
@@ -63,10 +63,16 @@ class ReturnModel:
         cls,
         examples: DataFrame,
         before: date,
-        numbers: Sequence[str] = SIGNALS,
+        numbers: Sequence[str] = PRICE_SIGNALS,
         categories: Sequence[str] = (),
+        ordinary_return: float = ORDINARY_RETURN,
     ) -> "ReturnModel":
-        """Train on the examples that have a target and a month before `before`."""
+        """Train on all examples that have a target and a month before `before`.
+
+        Targets are taken as they are. The squared errors have Huber's weights: beyond
+        `ordinary_return` a target pulls no harder, so one price in the wrong unit cannot steer the
+        fit. Infinity gives plain least squares.
+        """
         known = examples.where(F.isnotnull("actual") & (F.col("month") < before))
         n_train, mean, least, greatest = known.agg(
             F.count("*"), F.avg("actual"), F.min("actual"), F.max("actual")
@@ -74,7 +80,8 @@ class ReturnModel:
         if n_train == 0:
             return cls(None, 0, None, numbers, categories)
 
-        rows = _with_inputs(_with_label(known), numbers, categories)
+        weight = F.least(F.try_divide(F.lit(ordinary_return), F.abs("actual")), F.lit(1.0))
+        rows = _with_inputs(known.withColumn("weight", weight), numbers, categories)
         rows = in_fixed_layout(rows, n_train, "ticker", "month")
         indexers = [
             StringIndexer(inputCol=f"{name}_text", outputCol=f"{name}_input", handleInvalid="keep")
@@ -84,7 +91,8 @@ class ReturnModel:
         inputs = [f"{name}_input" for name in (*numbers, *categories)]
         stages = [*encoders, VectorAssembler(inputCols=inputs, outputCol="features")]
         n_bins = max([MIN_BINS, *(len(encoder.labelsArray[0]) + 1 for encoder in encoders)])
-        trees = GBTRegressor(maxBins=n_bins, **TREES).fit(PipelineModel(stages).transform(rows))
+        learner = GBTRegressor(labelCol="actual", weightCol="weight", maxBins=n_bins, **TREES)
+        trees = learner.fit(PipelineModel(stages).transform(rows))
         pipeline = PipelineModel([*stages, trees, _final_forecast(least, greatest)])
         return cls(pipeline, n_train, mean, numbers, categories)
 
@@ -129,20 +137,6 @@ def _with_inputs(rows: DataFrame, numbers: Sequence[str], categories: Sequence[s
     return rows.withColumns(inputs)
 
 
-def _with_label(known: DataFrame) -> DataFrame:
-    """Add the target with its month's mean swapped for the mean of all months.
-
-    Left in, the market's move would dominate, and the trees would learn to tell months apart by
-    their inflation figures. Decimals make the means independent of the order of addition.
-    """
-    clipped = F.least(F.greatest("actual", F.lit(-MAX_TARGET)), F.lit(MAX_TARGET))
-    targets = known.withColumn("target", clipped.cast("decimal(9,8)"))
-    months = targets.groupBy("month").agg(F.avg("target").alias("month_mean"))
-    label = F.col("target") - F.col("month_mean") + targets.agg(F.avg("target")).scalar()
-    compared = targets.join(broadcast_calendar(months), "month")
-    return compared.withColumn("label", label.cast("double"))
-
-
 def walk_forward(examples: DataFrame, years: Sequence[int]) -> DataFrame:
     """Forecast the months of each `year` with a model trained on targets before that year."""
 

@@ -12,6 +12,8 @@ from marketpanel.sources.scratch import materialize
 HOLD_OUT_EVERY = 5
 # Lower numbers win, so a proposal that is adopted never beats a hand-written rule.
 PROPOSAL_PRIORITY = 1000
+# Words are hashed to this many terms, which bounds the model without leaving any word out.
+N_TERMS = 1 << 20
 
 
 def assign_roles(described: DataFrame, known_sectors: DataFrame) -> DataFrame:
@@ -49,12 +51,14 @@ def predict_sectors(tickers: DataFrame) -> DataFrame:
 
 
 def _classifier() -> Pipeline:
+    """Only terms that occur become features; smoothing unused ones would favour large sectors."""
+    terms = f"transform(words, word -> string(pmod(hash(word), {N_TERMS})))"
     stages = [
         RegexTokenizer(inputCol="summary", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
         # A term that every text has keeps the vocabulary from being empty.
-        SQLTransformer(statement="SELECT *, array_append(words, '') AS terms FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, array_append({terms}, '') AS terms FROM __THIS__"),
         # Counting a word once per text keeps one long description from outweighing the rest.
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True),
+        CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=N_TERMS + 1),
         NaiveBayes(),
     ]
     return Pipeline(stages=stages)

@@ -57,6 +57,22 @@ def test_walk_forward_finds_the_pattern_and_its_scores_can_be_recomputed(example
     assert spearman > 0.3 and errors[1] < errors[0]
 
 
+def test_stored_walk_forward_forecasts_beat_chance_on_the_sample_data(spark, store):
+    data = sample_data("sf0.1")
+    scores = jobs.forecast_walk_forward(spark, data, store=store, years=[2020, 2025])
+    scores, stored = scores.toPandas(), store.read(jobs.TEST_FORECASTS_TABLE).toPandas()
+    errors = (stored.actual - stored.predicted).abs().groupby(stored.year).agg(["size", "mean"])
+    np.testing.assert_allclose(scores.sort_values("year")[["n_test", "model_mae"]], errors)
+    assert (scores.n_test >= 3000).all() and (scores.rank_correlation > 0).all()
+    assert (scores.model_mae <= 1.25 * scores.baseline_mae).all()
+
+
+def test_guessed_sectors_beat_the_commonest_label_on_the_sample_data(spark):
+    tested = jobs.sector_imputation(spark, sample_data("sf0.1")).where("role = 'test'").toPandas()
+    commonest = tested.known_sector.value_counts(normalize=True).max()
+    assert (tested.predicted_sector == tested.known_sector).mean() >= commonest + 0.5
+
+
 def test_a_month_of_equal_forecasts_scores_zero(table):
     schema = (
         "year int, month date, n_train bigint, baseline double, actual double, predicted double"

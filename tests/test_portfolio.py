@@ -131,6 +131,8 @@ def test_the_forecast_portfolio_is_fully_invested_and_its_trades_balance(spark,
     assert sorted(set(holdings.month)) == Period(day("2017-12-01"), period.end).months()
     assert (holdings.weight > 0).all() and holdings.predicted.notna().all()
     np.testing.assert_allclose(holdings.groupby("month").weight.sum(), 1)
+    sizes = holdings.groupby("month").weight.transform("size")
+    assert (holdings.weight <= np.maximum(0.05, 1.5 / sizes) + 1e-9).all()
     first, *later = trades.groupby("month").trade.sum()
     assert first == pytest.approx(1) and later == pytest.approx([0] * len(later), abs=1e-9)
 
@@ -139,3 +141,13 @@ def test_a_better_forecast_earns_more_weight_up_to_the_cap():
     assets = pd.DataFrame({"predicted": [0.5, 0.012, 0.01, -0.5]})
     solution = weights.return_against_risk(np.eye(4) * 1e-4, assets)
     assert solution[0] == 1.5 / 4 > solution[1] > solution[2] > solution[3] == 0
+
+
+def test_no_shift_of_weight_improves_on_the_forecast_weights():
+    random = np.random.default_rng(0)
+    covariance = np.cov(random.normal(0, 0.02, (60, 250)))
+    assets = pd.DataFrame({"predicted": random.normal(0.01, 0.005, 60)})
+    solution = weights.return_against_risk(covariance, assets)
+    gain = assets.predicted - weights.RISK_AVERSION * 21 * covariance @ solution
+    assert solution.sum() == pytest.approx(1) and solution.max() == pytest.approx(0.05)
+    assert gain[solution < 0.05 - 1e-9].max() <= gain[solution > 1e-9].min() + 1e-9
