@@ -9,6 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# A year has a slot for its start, and one for each of its days.
+_SLOTS_PER_YEAR = 367
+_LAST_YEAR = 9999
+
 
 def broadcast_calendar(calendar: DataFrame) -> DataFrame:
     """Mark a table for broadcast that has a fixed number of rows per calendar day or month."""
@@ -32,14 +36,27 @@ def join_as_of(
 ) -> DataFrame:
     """Add each column's latest non-null value dated on or before `on`, else null.
 
-    `series` has one row per `date`. It is stretched to one row per day, which makes this an
-    equi-join; days after its end look up its last day.
+    `series` has one row per `date`. To make this an equi-join, each row is stretched over the days
+    up to the next one or the end of its year, and over the starts of the years that it outlasts.
+    However far apart its dates are, the series thus grows by at most a year of days per year that
+    it has rows in, and a row for each other year.
     """
-    day = F.unix_date("date")
-    until = F.coalesce(F.lead(day).over(along_calendar()) - 1, day)
-    steps = carry_forward(series, columns).withColumn("_until", until)
-    calendar = steps.select(F.explode(F.sequence(day, "_until")).alias("_day"), *columns)
-    last_day = series.agg(F.max(day)).scalar()
-    wanted = F.unix_date(on)
-    keyed = rows.select("*", F.when(wanted.isNotNull(), F.least(wanted, last_day)).alias("_day"))
-    return keyed.join(broadcast_calendar(calendar), "_day", "left").drop("_day")
+    steps = carry_forward(series, columns).select("date", F.struct(*columns).alias("values"))
+    steps = steps.withColumn("next", F.lead("date").over(along_calendar()))
+    year, next_year = F.year("date"), F.coalesce(F.year("next"), F.lit(_LAST_YEAR))
+    year_end = year * _SLOTS_PER_YEAR + _SLOTS_PER_YEAR - 1
+    days = F.sequence(_slot("date"), F.least(_slot("next") - 1, year_end))
+    years = F.when(next_year > year, F.sequence(year + 1, next_year)).otherwise(F.array())
+    slots = F.concat(days, F.transform(years, lambda later: later * _SLOTS_PER_YEAR))
+    calendar = steps.select(F.explode(slots), "values")
+
+    wanted = {"_day": _slot(on), "_year": F.year(on) * _SLOTS_PER_YEAR}
+    joined = rows.withColumns(wanted)
+    for key in wanted:
+        joined = joined.join(broadcast_calendar(calendar.toDF(key, f"{key}_values")), key, "left")
+    values = F.coalesce("_day_values", "_year_values")
+    return joined.select(*rows.columns, *(values[name].alias(name) for name in columns))
+
+
+def _slot(day: Column | str) -> Column:
+    return F.year(day) * _SLOTS_PER_YEAR + F.dayofyear(day)

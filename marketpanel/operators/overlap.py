@@ -6,16 +6,20 @@ many owners share. Two steps avoid both:
 1. Every owner is compared only with the smallest holder of each of its tokens. That is linear, and
    it already unites every family of copies.
 2. Only tokens still held by several groups can add a link. Owners that share `k` of them share one
-   outside their `k - 1` commonest, so only rarer tokens propose candidates, which are then checked.
+   outside their `k - 1` commonest, so only rarer tokens propose candidates. Their number and the
+   two owners' commonest tokens bound the overlap, and whole sets are compared only if it can do.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.operators.components import connected_components, with_component
 from marketpanel.operators.joins import look_up
+from marketpanel.operators.ordered import with_row_number
 from marketpanel.sources.scratch import materialize
 
+_HOLDERS_PER_TILE = 1000
+
 
 def overlap_components(holdings: DataFrame, min_shared: int) -> DataFrame:
     """The components of the graph that links owners sharing at least `min_shared` tokens.
@@ -44,20 +48,21 @@ def _links_to_smallest_holder(shared: DataFrame, min_shared: int) -> DataFrame:
 
 
 def _contested(grouped: DataFrame) -> DataFrame:
-    """The holdings of tokens that several groups hold, renumbered, with how many hold each."""
+    """The holdings of tokens that several groups hold, which are numbered from the commonest."""
     per_group = grouped.groupBy("token", "group").count()
     tokens = per_group.groupBy("token").agg(
         F.count("*").alias("n_groups"), F.sum("count").alias("n_holders")
     )
-    numbered = tokens.where(F.col("n_groups") > 1).withColumn("id", F.monotonically_increasing_id())
+    contested = materialize(tokens.where(F.col("n_groups") > 1))
+    numbered = with_row_number(contested, "id", [], [F.desc("n_holders"), "token"])
     holdings = grouped.join(materialize(numbered), "token")
-    return holdings.select("owner", "group", F.col("id").alias("token"), "n_holders")
+    return holdings.select("owner", "group", F.col("id").alias("token"))
 
 
 def _distinct_token_sets(contested: DataFrame, min_shared: int) -> DataFrame:
     """Each owner's `tokens`, commonest first. Equal sets in one group are kept once."""
-    commonest_first = F.sort_array(F.collect_list(F.struct("n_holders", "token")), asc=False)
-    sets = contested.groupBy("owner", "group").agg(commonest_first["token"].alias("tokens"))
+    commonest_first = F.sort_array(F.collect_list("token"))
+    sets = contested.groupBy("owner", "group").agg(commonest_first.alias("tokens"))
     large_enough = sets.where(F.array_size("tokens") >= min_shared)
     return large_enough.groupBy("group", "tokens").agg(F.min("owner").alias("owner"))
 
@@ -67,19 +72,37 @@ def _links_across_groups(token_sets: DataFrame, min_shared: int) -> DataFrame:
     sized = token_sets.withColumn("holder", F.struct(F.array_size("tokens"), "owner"))
     rare = sized.select(F.explode(rarer).alias("token"), "group", "holder")
 
-    # Going through the other groups keeps the members of one group from meeting each other.
+    # Going through the other groups keeps the members of one group from meeting each other, and a
+    # token's holders do so in tiles, so that no task works through all of them.
     partners = rare.toDF("token", "other_group", "partner")
-    other_groups = partners.select("token", "other_group").distinct()
+    n_tiles = rare.groupBy("token").agg(F.ceil(F.count("*") / _HOLDERS_PER_TILE).alias("n_tiles"))
+    tiled = look_up(rare, n_tiles, ["token"])
+    other_groups = tiled.select("token", F.col("group").alias("other_group"), "n_tiles").distinct()
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1))
     meetings = (
-        look_up(rare, other_groups, ["token"])
+        tiled.withColumn("tile", F.pmod(F.hash("holder"), F.col("n_tiles")))
+        .join(other_groups.withColumn("tile", every_tile).drop("n_tiles"), ["token", "tile"])
         .where(F.col("group") < F.col("other_group"))
         .join(partners, ["token", "other_group"])
     )
 
     # The set that is joined first travels with each candidate, so it should be the smaller one.
     smaller, larger = (pick("holder", "partner")["owner"] for pick in (F.least, F.greatest))
-    candidates = meetings.select(smaller, larger).toDF("owner", "other").distinct()
-    other_sets = token_sets.select("owner", "tokens").toDF("other", "others")
-    compared = candidates.join(token_sets, "owner").join(other_sets, "other")
+    counted = meetings.groupBy(smaller.alias("owner"), larger.alias("other")).count()
+    sets = token_sets.select("owner", "tokens")
+    heads = sets.withColumn("tokens", F.slice("tokens", 1, min_shared - 1))
+    most_shared = F.col("count") + _most_shared_in_heads(F.col("tokens"), F.col("others"))
+    survivors = _with_both(counted, heads).where(most_shared >= min_shared).select("owner", "other")
     overlap = F.array_size(F.array_intersect("tokens", "others"))
-    return compared.where(overlap >= min_shared).select("owner", "other")
+    return _with_both(survivors, sets).where(overlap >= min_shared).select("owner", "other")
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    return pairs.join(sets, "owner").join(sets.toDF("other", "others"), "other")
+
+
+def _most_shared_in_heads(head: Column, other_head: Column) -> Column:
+    """A token in one head alone can only be shared if it is rarer than all of the other head."""
+    both_reach = F.least(*(F.try_element_at(each, F.lit(-1)) for each in (head, other_head)))
+    beyond = F.filter(F.concat(head, other_head), lambda token: token > both_reach)
+    return F.array_size(F.array_intersect(head, other_head)) + F.array_size(beyond)

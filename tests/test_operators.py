@@ -3,7 +3,7 @@
 import itertools
 import random
 from collections import defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -140,6 +140,34 @@ def test_overlaps_are_found_even_if_a_smaller_owner_holds_each_token(table):
     assert rows_of(components) == sorted(smallest_reachable(links).items())
 
 
+def test_overlaps_among_many_unlinked_owners_of_popular_tokens(table, monkeypatch):
+    monkeypatch.setattr("marketpanel.operators.overlap._HOLDERS_PER_TILE", 10)
+    rng = random.Random(4)
+    popularity = [1 / (rank + 5) for rank in range(80)]
+    tokens = {owner: set(rng.choices(range(80), popularity, k=14)) for owner in range(200)}
+    links = [
+        (a, b) for a, b in itertools.combinations(tokens, 2) if len(tokens[a] & tokens[b]) >= 7
+    ]
+    holdings = [(owner, token) for owner, held in tokens.items() for token in held]
+    components = overlap_components(table("owner int, token int", holdings), 7)
+    assert 10 < len(links) < 400
+    assert rows_of(components) == sorted(smallest_reachable(links).items())
+
+
+def test_an_as_of_join_bridges_years_without_a_row_for_each_day(table):
+    observed = [(date(2020, 6, 1), 1.0), (date(2023, 3, 1), 2.0), (date(9024, 1, 1), 3.0)]
+    expected = [
+        (date(2020, 5, 31), None),
+        (date(2020, 12, 31), 1.0),
+        (date(2022, 7, 1), 1.0),
+        (date(2023, 2, 28), 1.0),
+        (date(9023, 12, 31), 2.0),
+        (date(9999, 1, 1), 3.0),
+    ]
+    days = table("date date", [row[:1] for row in expected])
+    assert rows_of(join_as_of(days, table("date date, x double", observed), ["x"])) == expected
+
+
 def test_rows_are_repeated_in_chunks(table, monkeypatch):
     monkeypatch.setattr(rows, "COPIES_PER_CHUNK", 3)
     copies = rows.repeat_rows(table("n int", [(0,), (1,), (3,), (7,)]), "n", "copy_no")
