@@ -36,6 +36,7 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 # The job arguments that an option of the same name sets directly.
 _OPTIONS: dict[str, dict[str, Any]] = {
     "arrivals": {"help": "folder in which new Parquet files arrive; default: backfill from --data"},
+    "baseline": {**_DAY, "help": "day of the load to compare with, if the store has no panel"},
     "benchmark": {"help": "ticker of the benchmark fund"},
     "csv_folder": {"help": "folder of the panel's CSV copy"},
     "cutoffs": {**_DAY, "nargs": "+", "help": "UTC days on which a new delivery begins"},

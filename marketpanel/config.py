@@ -1,7 +1,7 @@
 """The dates, thresholds and standing rules that jobs take as arguments."""
 
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, datetime, timezone
 
 TRADING_DAYS_PER_YEAR = 252
 BENCHMARK_TICKER = "BENCHX"
@@ -11,12 +11,17 @@ FUND_SECTOR = "ETF"
 UNKNOWN_SECTOR = "Unknown"
 
 
+def today() -> date:
+    """The current day in UTC."""
+    return datetime.now(timezone.utc).date()
+
+
 @dataclass(frozen=True)
 class Period:
-    """The days from `start` up to, but excluding, `end`, which defaults to today."""
+    """The days from `start` up to, but excluding, `end`, which defaults to today in UTC."""
 
     start: date = date(2016, 1, 1)
-    end: date = field(default_factory=date.today)
+    end: date = field(default_factory=today)
 
     def __post_init__(self) -> None:
         if self.end <= self.start:

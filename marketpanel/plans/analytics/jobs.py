@@ -10,9 +10,10 @@ from marketpanel.config import (
     Period,
     Screen,
 )
-from marketpanel.plans.analytics import comovement, covariance, returns, risk, signals
+from marketpanel.plans.analytics import comovement, covariance, horizons, returns, risk, signals
 from marketpanel.plans.ingest.bars import current_bars, current_closes, priced_bars
 from marketpanel.plans.ingest.macro import build_macro_table
+from marketpanel.plans.ingest.rates import pound_quotes
 from marketpanel.plans.universe.screening import loaded_assets
 from marketpanel.plans.universe.selection import of_selected, selected_load
 from marketpanel.sources.inputs import Data, Inputs
@@ -76,6 +77,16 @@ def rolling_liquidity(
     return signals.recent_liquidity(current, screen.min_volume)
 
 
+def horizon_returns(spark: SparkSession, data: Data) -> DataFrame:
+    """Show what each asset earned in dollars over all holdings of one, three and five years."""
+    inputs = Inputs(spark, data)
+    return horizons.holding_returns(
+        current_closes(inputs.price_bars()),
+        pound_quotes(inputs.exchange_rates()),
+        build_macro_table(inputs.macro_files()),
+    )
+
+
 def asset_risk(spark: SparkSession, data: Data) -> DataFrame:
     """Summarise each ticker's return, volatility, worst drawdown and tail loss."""
     return risk.risk_summary(current_closes(Inputs(spark, data).price_bars()))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketpanel.functions.dates import exchange_day, is_exchange_midnight, month_of, utc_day
 from marketpanel.functions.numbers import finite, valid_price, varies
 from marketpanel.functions.text import labels_that_apply
+from marketpanel.operators.joins import broadcast_if_small
 from marketpanel.operators.ordered import OrderedGroups
 from marketpanel.operators.rows import repeat_rows
 from marketpanel.sources.scratch import materialize
@@ -74,7 +75,8 @@ def revisions(bars: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each version of a bar that differs from the version before it.
 
     An aggregate first finds the few bars that ever changed, and only their versions are sorted: in
-    one task per bar, or across tasks for a bar delivered more than `rows_per_task` times.
+    one task per bar, or across tasks for a bar delivered more than `rows_per_task` times. Such
+    bars, changed or not, are taken out before the others are shuffled by key.
     """
     keys, values = ["ticker", "ts"], ["fetched_at", "close", "volume"]
     versions = bars.withColumn("close", finite(F.col("close"))).select(*keys, *values)
@@ -82,13 +84,16 @@ def revisions(bars: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
         (_changes("close") | _changes("volume")).alias("changed"),
         (F.count("*") > rows_per_task).alias("large"),
     )
-    changed = materialize(tallies.where("changed"))
-    small, large = changed.where(~F.col("large")), changed.where("large")
+    notable = materialize(tallies.where("changed OR large"))
+    small, large = notable.where("NOT large"), notable.where("large")
+    any_large = not large.isEmpty()
+    ordinary = versions.join(broadcast_if_small(large), keys, "anti") if any_large else versions
 
     before = F.lag(F.struct(*values)).over(Window.partitionBy(*keys).orderBy("fetched_at"))
-    paired = versions.join(small, keys, "left_semi").withColumn("old", before)
-    if not large.isEmpty():
-        distinct = versions.join(large, keys, "left_semi").distinct()
+    paired = ordinary.join(small, keys, "semi").withColumn("old", before)
+    if any_large:
+        revised = broadcast_if_small(large.where("changed"))
+        distinct = versions.join(revised, keys, "semi").distinct()
         sliced = OrderedGroups.of(distinct, keys, ["fetched_at"]).with_previous("old", values)
         paired = paired.unionByName(sliced.rows)
     same = paired.close.eqNullSafe(paired.old.close) & paired.volume.eqNullSafe(paired.old.volume)

@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from marketpanel.config import STUDY_PERIOD, US_INFLATION, Period
 from marketpanel.operators.rows import spread
-from marketpanel.plans.audit import deliveries, feeds, load, prices
+from marketpanel.plans.audit import deliveries, feeds, load, prices, repair
 from marketpanel.plans.ingest import bars, macro
-from marketpanel.plans.panel.load import PANEL_TABLE, Load, price_rows, trading_stats
+from marketpanel.plans.panel.load import PANEL_TABLE, Load, price_rows, ticker_months, trading_stats
 from marketpanel.sources.inputs import Data, Inputs
+from marketpanel.sources.scratch import materialize
 from marketpanel.sources.store import Store
 
 FEED_PANEL_TABLE = "feed_panel"
+INSTRUMENTS_TABLE = "ticker_instruments"
+REPAIRS_TABLE = "price_repairs"
+INSTRUMENT_HISTORY_TABLE = "instrument_history"
 
 
 def ingest_summary(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
@@ -45,7 +49,7 @@ def skipped_tickers(spark: SparkSession, data: Data, *, period: Period = STUDY_P
     """Say why each listed symbol failed to reach the panel."""
     inputs = Inputs(spark, data)
     macro_table = macro.build_macro_table(inputs.macro_files())
-    trading = trading_stats(price_rows(inputs.price_bars(), period), macro_table)
+    trading = trading_stats(ticker_months(price_rows(inputs.price_bars(), period)), macro_table)
     return load.skip_reasons(inputs.ticker_list(), trading, inputs.instrument_profiles())
 
 
@@ -115,4 +119,21 @@ def price_spikes(spark: SparkSession, data: Data) -> DataFrame:
 
 def symbol_alias_groups(spark: SparkSession, data: Data) -> DataFrame:
     """Find symbols that are one instrument under successive names."""
-    return prices.alias_groups(bars.current_bars(Inputs(spark, data).price_bars()))
+    return prices.alias_groups(_stored_daily_bars(Inputs(spark, data)))
+
+
+def instrument_history(spark: SparkSession, data: Data, *, store: Store | None = None) -> DataFrame:
+    """Store one repaired history per instrument, each ticker's instrument, and a log of repairs.
+
+    Renamed symbols are joined, closes in the wrong unit are corrected and other spikes dropped.
+    """
+    daily, store = _stored_daily_bars(Inputs(spark, data)), store or Store.scratch(spark)
+    members = repair.instruments(daily, prices.alias_groups(daily))
+    members = store.replace(INSTRUMENTS_TABLE, members)
+    spikes = prices.spikes(daily.where(F.isnotnull("close")))
+    log = store.replace(REPAIRS_TABLE, repair.repairs(spikes))
+    return store.replace(INSTRUMENT_HISTORY_TABLE, repair.history(daily, members, log))
+
+
+def _stored_daily_bars(inputs: Inputs) -> DataFrame:
+    return materialize(bars.current_bars(inputs.price_bars()).drop("fetched_at"))

@@ -13,7 +13,6 @@ from marketpanel.operators.joins import look_up
 from marketpanel.operators.overlap import overlap_components
 from marketpanel.operators.rows import with_column_once
 from marketpanel.plans.ingest.bars import ticker_history
-from marketpanel.sources.scratch import materialize
 
 
 def gaps(closes: DataFrame) -> DataFrame:
@@ -47,8 +46,18 @@ def frozen_runs(priced: DataFrame, min_days: int = 5) -> DataFrame:
     return summaries.where(F.col("n_days") >= min_days)
 
 
-def spikes(closes: DataFrame, reach: int = 5, factor: float = 2.0) -> DataFrame:
-    """The closes more than `factor` away from the median of those within `reach` rows."""
+def spikes(closes: DataFrame) -> DataFrame:
+    """The closes far from the median of their neighbours."""
+    return _against_neighbours(closes).where(F.isnotnull("direction"))
+
+
+def without_spikes(closes: DataFrame) -> DataFrame:
+    """The closes that `spikes` does not flag."""
+    return _against_neighbours(closes).where(F.isnull("direction")).select(*closes.columns)
+
+
+def _against_neighbours(closes: DataFrame, reach: int = 5, factor: float = 2.0) -> DataFrame:
+    """Give a `direction` to closes more than `factor` from the median of those within `reach`."""
     nearby = F.collect_list("close").over(ticker_history().rowsBetween(-reach, reach))
     surrounded = closes.withColumn("nearby", nearby)
     ordered = with_column_once(surrounded, "sorted", F.sort_array("nearby"))
@@ -57,14 +66,15 @@ def spikes(closes: DataFrame, reach: int = 5, factor: float = 2.0) -> DataFrame:
     return (
         ordered.withColumn("local_median", median_of_sorted(F.col("sorted")))
         .withColumns({"ratio": close / median, "direction": direction})
-        .where(F.isnotnull("direction"))
         .drop("nearby", "sorted")
     )
 
 
 def alias_groups(daily: DataFrame, min_days: int = 20) -> DataFrame:
-    """Group symbols chained together by `min_days` identical bars with volume."""
-    daily = materialize(daily.drop("fetched_at"))
+    """Group symbols chained together by `min_days` identical bars with volume.
+
+    `daily` has `ticker`, `date`, `close` and `volume`, and is read several times.
+    """
     traded = daily.where(F.isnotnull("close") & (F.col("volume") > 0))
     components = overlap_components(traded.withColumnRenamed("ticker", "owner"), min_days)
 

@@ -6,12 +6,14 @@ Jobs that store something take a `store`; without one they use scratch space.
 from pyspark.sql import DataFrame, SparkSession
 
 from marketpanel.operators.rows import spread
-from marketpanel.plans.ingest import bar_files, bars, macro, profiles
+from marketpanel.plans.ingest import bar_files, bars, macro, profiles, rates
 from marketpanel.sources.inputs import Data, Inputs
 from marketpanel.sources.store import Store
 
 REJECTED_PROFILES_TABLE = "rejected_profiles"
 PROFILE_HISTORY_TABLE = "profile_history"
+DAILY_RATES_TABLE = "daily_exchange_rates"
+REJECTED_RATES_TABLE = "rejected_exchange_rates"
 
 
 def daily_bars(spark: SparkSession, data: Data) -> DataFrame:
@@ -68,3 +70,12 @@ def macro_monthly(spark: SparkSession, data: Data) -> DataFrame:
     """Align all macro series, whatever their frequency, on one monthly grid."""
     current = macro.current_files(Inputs(spark, data).macro_files())
     return macro.monthly_grid(macro.series_values(current))
+
+
+def daily_exchange_rates(
+    spark: SparkSession, data: Data, *, store: Store | None = None
+) -> DataFrame:
+    """Store one dollar rate per currency and calendar day, and set faulty deliveries aside."""
+    deliveries, store = Inputs(spark, data).exchange_rates(), store or Store.scratch(spark)
+    store.replace(REJECTED_RATES_TABLE, rates.rejected_rates(deliveries))
+    return store.replace(DAILY_RATES_TABLE, rates.daily_rates(deliveries))

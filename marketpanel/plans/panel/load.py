@@ -62,23 +62,24 @@ def read_instruments(inputs: Inputs, listed_only: bool = True) -> DataFrame:
     return listed(instruments, inputs.ticker_list()) if listed_only else instruments
 
 
-def ticker_months(prices: DataFrame) -> DataFrame:
-    """Price rows reduced to a mask of days and running sums per ticker and month."""
+def ticker_months(prices: DataFrame, *extra: Column) -> DataFrame:
+    """Price rows reduced to a mask of days, sums and `extra` aggregates per ticker and month."""
     return prices.groupBy("ticker", month_of().alias("month")).agg(
         fills.day_mask().alias("days"),
         F.count("*").alias("n_rows"),
         F.count("volume").alias("n_volumes"),
         F.sum(F.col("volume").cast("double")).alias("total_volume"),
+        *extra,
     )
 
 
-def trading_stats(prices: DataFrame, macro: DataFrame) -> DataFrame:
+def trading_stats(months: DataFrame, macro: DataFrame) -> DataFrame:
     """Each ticker's history and liquidity, and whether its rows survive the macro filter.
 
     The fills spread a single match over all of a ticker's rows, so the filter keeps or drops
-    tickers whole. Figures per ticker therefore need one scan of the bars, and no panel.
+    tickers whole. Figures per ticker therefore need only `ticker_months`, and no panel.
     """
-    months = fills.match_days(ticker_months(prices), macro, [US_INFLATION.column])
+    months = fills.match_days(months, macro, [US_INFLATION.column])
     return months.groupBy("ticker").agg(
         F.sum("n_rows").alias("n_days"),
         F.sum(F.bit_count("days")).alias("n_dates"),
@@ -105,11 +106,12 @@ def finish_panel(filled: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Load:
-    """The three ingredients of a panel."""
+    """The three ingredients of a panel, and the prices' `ticker_months` if they are at hand."""
 
     prices: DataFrame
     instruments: DataFrame
     macro: DataFrame
+    known_months: DataFrame | None = None
 
     @classmethod
     def read(cls, inputs: Inputs, period: Period | None = None, listed_only: bool = True) -> "Load":
@@ -120,9 +122,13 @@ class Load:
             build_macro_table(inputs.macro_files()),
         )
 
+    def months(self) -> DataFrame:
+        """The prices' `ticker_months`."""
+        return ticker_months(self.prices) if self.known_months is None else self.known_months
+
     def plan(self, backward: bool = True) -> DataFrame:
         """The fill plan, which covers the tickers that have both bars and a usable profile."""
-        months = ticker_months(self.prices).select("ticker", "month", "days")
+        months = self.months().select("ticker", "month", "days")
         return materialize(fill_plan(months, self.instruments, self.macro, backward).drop("days"))
 
     def filled(self, plan: DataFrame) -> DataFrame:
@@ -136,7 +142,7 @@ class Load:
 
     def usable_tickers(self) -> DataFrame:
         """Profile and `trading_stats` of the tickers that have both, before the macro filter."""
-        return trading_stats(self.prices, self.macro).join(self.instruments, "ticker")
+        return trading_stats(self.months(), self.macro).join(self.instruments, "ticker")
 
     def panel_tickers(self) -> DataFrame:
         """Profile and `trading_stats` of the tickers in the finished panel."""

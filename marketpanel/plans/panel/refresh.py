@@ -9,17 +9,29 @@ Every step overwrites what it wrote before and the delivery is recorded last, so
 is resumed by running it again.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.config import MACRO_COLUMNS
+from marketpanel.config import MACRO_COLUMNS, Period
 from marketpanel.functions.dates import in_months, month_of
 from marketpanel.operators.asof import broadcast_calendar
-from marketpanel.plans.panel.load import Load, fill_plan, finish_panel, ticker_months
-from marketpanel.sources.scratch import materialize
+from marketpanel.plans.ingest.macro import build_macro_table
+from marketpanel.plans.panel.load import (
+    Load,
+    bars_in_period,
+    fill_plan,
+    finish_panel,
+    price_rows,
+    read_instruments,
+    ticker_months,
+)
+from marketpanel.sources.inputs import Inputs
+from marketpanel.sources.scratch import materialize, release
 from marketpanel.sources.store import Store
 
 LIVE_PANEL_TABLE = "live_panel"
@@ -29,10 +41,16 @@ DELIVERED_DAYS_TABLE = "delivered_days"
 
 @dataclass
 class _Ledger:
-    """The deliveries applied, and each stored month's digest; None while it is being rewritten."""
+    """The deliveries applied, and each stored month's digest; None while it is being rewritten.
+
+    Deliveries cut from one landed table also have the microsecond of `fetched_at` before which
+    they end, and a checksum of the rows that they had when they were merged.
+    """
 
     applied: list[str] = field(default_factory=list)
     digests: dict[str, int | None] = field(default_factory=dict)
+    range_ends: list[int] = field(default_factory=list)
+    checksums: dict[str, str | None] = field(default_factory=dict)
 
     FILE = f"{LIVE_PANEL_TABLE}/deliveries.json"
 
@@ -54,23 +72,88 @@ def read_live_panel(store: Store) -> DataFrame:
     return store.read(LIVE_PANEL_TABLE).drop("month")
 
 
-def merge_delivery(store: Store, delivery: str, load: Load) -> list[date]:
-    """Merge the price rows of `load`, unless `delivery` is applied; return the months rewritten."""
+def merge_landed(store: Store, inputs: Inputs, period: Period, cutoffs: Sequence[date]) -> None:
+    """Bring the live panel level with a table that holds all bars landed so far.
+
+    Deliveries are adjoining ranges of `fetched_at`, which never move once recorded, so a cut-off
+    only divides bars that are not yet merged. A delivery is merged anew if its rows have changed,
+    as when a bar lands long after it was fetched or the period has grown.
+    """
+    bars, fetched = inputs.price_bars(), F.col("fetched_at")
+    instruments = materialize(read_instruments(inputs))
+    whole = Load(price_rows(bars, period), instruments, build_macro_table(inputs.macro_files()))
+    ends = _extend_ranges(store, bars, cutoffs)
+    checksums = _range_checksums(bars_in_period(bars, period), ends)
+
+    before = _Ledger.read(store)
+    instants = [F.timestamp_micros(F.lit(end)) for end in ends]
+    for number, (since, until) in enumerate(pairwise([None, *instants])):
+        in_range = (fetched < until) & (True if since is None else fetched >= since)
+        delivery = replace(whole, prices=price_rows(bars.where(in_range), period))
+        merge_delivery(store, f"fetched_{number}", delivery, checksums.get(number))
+    if _Ledger.read(store) == before:
+        _update_months(store, whole)
+
+
+def merge_delivery(
+    store: Store, delivery: str, load: Load, checksum: str | None = None
+) -> list[date]:
+    """Merge the price rows of `load` under a name, and return the months rewritten.
+
+    Nothing happens if that delivery is applied with the same `checksum`. With another, it is
+    replaced.
+    """
     ledger = _Ledger.read(store)
     if delivery in ledger.applied:
-        return []
+        if ledger.checksums.get(delivery) == checksum:
+            return []
+        ledger.applied.remove(delivery)
+        ledger.write(store)
 
     _keep_delivery(store, delivery, load.prices)
+    months = _update_months(store, load)
+    ledger = _Ledger.read(store)
+    ledger.applied.append(delivery)
+    ledger.checksums[delivery] = checksum
+    ledger.write(store)
+    return months
+
+
+def _extend_ranges(store: Store, bars: DataFrame, cutoffs: Sequence[date]) -> list[int]:
+    """Record new ranges up to the latest bar, before any of them is written, and give all ends."""
+    ledger = _Ledger.read(store)
+    beyond = (bars.agg(F.unix_micros(F.max("fetched_at"))).first()[0] or 0) + 1
+    cuts = {(cutoff - date(1970, 1, 1)) // timedelta(microseconds=1) for cutoff in cutoffs}
+    covered = max(ledger.range_ends, default=-float("inf"))
+    ledger.range_ends += sorted(end for end in {*cuts, beyond} if covered < end <= beyond)
+    ledger.write(store)
+    return ledger.range_ends
+
+
+def _range_checksums(bars: DataFrame, ends: list[int]) -> dict[int, str]:
+    """The count and summed hashes of the bars in each range that has any, by its number."""
+    downloads = bars.groupBy("fetched_at").agg(
+        F.count("*").alias("n_rows"), F.sum(F.hash(*bars.columns)).alias("hashes")
+    )
+    number = F.size(F.filter(F.lit(ends), lambda end: end <= F.unix_micros("fetched_at")))
+    checksum = F.concat_ws(":", F.sum("n_rows"), F.sum("hashes"))
+    return dict(downloads.groupBy(number.alias("number")).agg(checksum).collect())
+
+
+def _update_months(store: Store, load: Load) -> list[date]:
+    """Rewrite the months whose kept deliveries, profiles or macro values have changed."""
     masks = store.read(DELIVERED_DAYS_TABLE).groupBy("ticker", "month")
-    masks = masks.agg(F.bit_or("days").alias("days"), F.sum("n_rows").alias("n_rows"))
+    totals = (F.sum(name).alias(name) for name in ("n_rows", "hashes"))
+    masks = masks.agg(F.bit_or("days").alias("days"), *totals)
     plan = materialize(fill_plan(masks, load.instruments, load.macro))
-    digests = _month_digests(plan, load.macro)
+    ledger, digests = _Ledger.read(store), _month_digests(plan, load.macro)
     changed = sorted({month for month, _ in digests.items() ^ ledger.digests.items()})
 
     months = [date.fromisoformat(month) for month in changed]
-    _Ledger(ledger.applied, ledger.digests | dict.fromkeys(changed)).write(store)
+    replace(ledger, digests=ledger.digests | dict.fromkeys(changed)).write(store)
     _rewrite_months(store, months, plan, load)
-    _Ledger([*ledger.applied, delivery], digests).write(store)
+    replace(ledger, digests=digests).write(store)
+    release(plan)
     return months
 
 
@@ -79,7 +162,9 @@ def _keep_delivery(store: Store, delivery: str, prices: DataFrame) -> None:
     # In date order, a later read of a few months skips most of the file.
     rows = prices.sortWithinPartitions("date").select("*", label)
     store.replace_partitions(DELIVERED_ROWS_TABLE, rows, "delivery", [delivery])
-    days = ticker_months(prices).select("ticker", "month", "days", "n_rows", label)
+    kept = store.read(DELIVERED_ROWS_TABLE).where(F.col("delivery") == delivery)
+    hashes = F.sum(F.hash("date", "adj_close", "volume")).alias("hashes")
+    days = ticker_months(kept, hashes).select("ticker", "month", "days", "n_rows", "hashes", label)
     store.replace_partitions(DELIVERED_DAYS_TABLE, days, "delivery", [delivery])
 
 

@@ -5,19 +5,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketpanel.config import MONTHLY_SCREEN, STUDY_PERIOD, Period, Screen
+from marketpanel.config import BENCHMARK_TICKER, MONTHLY_SCREEN, STUDY_PERIOD, Period, Screen
 from marketpanel.plans.analytics import returns
+from marketpanel.plans.audit.prices import without_spikes
 from marketpanel.plans.ingest.bars import current_closes
+from marketpanel.plans.ingest.rates import dollar_close, pound_quotes
 from marketpanel.plans.models.forecast import read_examples, walk_forward
-from marketpanel.plans.portfolio import backtest, weights
-from marketpanel.plans.universe.monthly import select_monthly, store_by_month
-from marketpanel.plans.universe.selection import of_selected
+from marketpanel.plans.portfolio import backtest, dollars, valuation, weights
+from marketpanel.plans.universe.monthly import monthly_candidates, select_monthly, store_by_month
+from marketpanel.plans.universe.screening import passes
+from marketpanel.plans.universe.selection import Quotas, asset_order, of_selected
 from marketpanel.sources.inputs import Data, Inputs
 from marketpanel.sources.scratch import materialize
 from marketpanel.sources.store import Store
 
 MIN_VARIANCE_TABLE = "min_variance_weights"
 RISK_PARITY_TABLE = "risk_parity_weights"
+DOLLAR_UNIVERSE_TABLE = "universe_in_dollars"
 HOLDINGS_TABLE = "holdings"
 TRADES_TABLE = "trades"
 
@@ -110,6 +114,76 @@ def forecast_portfolio(
     return store_by_month(store, HOLDINGS_TABLE, holdings, months)
 
 
+def universe_in_dollars(
+    spark: SparkSession,
+    data: Data,
+    *,
+    store: Store | None = None,
+    period: Period = STUDY_PERIOD,
+    screen: Screen = MONTHLY_SCREEN,
+) -> DataFrame:
+    """Store each month's universe and weights, with sizes, thresholds and prices in dollars."""
+    inputs, store = Inputs(spark, data), store or Store.scratch(spark)
+    pound = pound_quotes(inputs.exchange_rates())
+    candidates = dollars.in_dollars(monthly_candidates(inputs, period), pound)
+    selection = dollars.select_and_weigh(candidates, Quotas(inputs.sector_quotas()), screen)
+    closes = returns.month_ends(current_closes(of_selected(inputs.price_bars(), selection)))
+    rows = selection.join(closes, ["month", "ticker"], "left").select(
+        *("month", "ticker", "market", "sector"),
+        F.col("aum").alias("aum_usd"),
+        dollar_close("rate").alias("close_usd"),
+        *("sector_rank", "weight"),
+    )
+    return store_by_month(store, DOLLAR_UNIVERSE_TABLE, rows, period.months())
+
+
+def return_attribution(
+    spark: SparkSession,
+    data: Data,
+    *,
+    period: Period = STUDY_PERIOD,
+    screen: Screen = MONTHLY_SCREEN,
+) -> DataFrame:
+    """Split the dollar universe's return over the market's into sector weights and asset choice."""
+    inputs = Inputs(spark, data)
+    pound = pound_quotes(inputs.exchange_rates())
+    candidates = materialize(dollars.in_dollars(monthly_candidates(inputs, period), pound))
+    selection = dollars.select_and_weigh(candidates, Quotas(inputs.sector_quotas()), screen)
+    monthly = returns.monthly(current_closes(inputs.price_bars()))
+    return dollars.attribution(candidates, selection, monthly, pound)
+
+
+def strategy_backtest(
+    spark: SparkSession,
+    data: Data,
+    *,
+    period: Period = STUDY_PERIOD,
+    screen: Screen = MONTHLY_SCREEN,
+    benchmark: str = BENCHMARK_TICKER,
+) -> DataFrame:
+    """Follow three weightings and the benchmark fund day by day, in dollars and after costs."""
+    inputs = Inputs(spark, data)
+    pound, quotas = pound_quotes(inputs.exchange_rates()), Quotas(inputs.sector_quotas())
+    candidates = materialize(monthly_candidates(inputs, period))
+    selection = quotas.cut(candidates.where(passes(screen)), asset_order(), ["month"])
+    selection = materialize(selection.select("month", "ticker"))
+    by_size = dollars.select_and_weigh(dollars.in_dollars(candidates, pound), quotas, screen)
+    fund = selection.withColumn("ticker", F.lit(benchmark)).distinct()
+
+    wanted = selection.union(fund).union(by_size.select("month", "ticker"))
+    closes = materialize(current_closes(of_selected(inputs.price_bars(), wanted)))
+    daily = returns.daily(closes)
+    least_variance = weights.optimise(selection, daily, weights.least_variance)
+    targets = {
+        "size": by_size,
+        "min_variance": weights.without_dust(least_variance),
+        "risk_parity": weights.optimise(selection, daily, weights.equal_risk),
+        "benchmark": fund.withColumn("weight", F.lit(1.0)),
+    }
+    prices = materialize(valuation.daily_prices(without_spikes(closes), pound, period))
+    return valuation.values(targets, prices, period)
+
+
 def _selection_and_closes(
     inputs: Inputs, period: Period, screen: Screen
 ) -> tuple[DataFrame, DataFrame]:

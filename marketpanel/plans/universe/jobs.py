@@ -27,11 +27,11 @@ def full_rebuild(
     data: Data,
     *,
     store: Store | None = None,
-    period: Period = STUDY_PERIOD,
+    period: Period | None = None,
     screen: Screen = STANDARD_SCREEN,
     restart: bool = False,
 ) -> DataFrame:
-    """Rebuild every layer and report, and describe the four stored layers.
+    """Rebuild every layer and report, by default up to today, and describe the four stored layers.
 
     The costly load is one leg and all that follows is another, which knows only what the store
     has recorded. A run that was stopped is resumed in the same way, unless `restart` is set.

@@ -50,14 +50,21 @@ def month_end_assets(daily: DataFrame, profiles: DataFrame) -> DataFrame:
     return candidates.select("month", "ticker", "profile.*", "n_days", "avg_volume")
 
 
-def select_monthly(
-    inputs: Inputs, period: Period, screen: Screen, months: Sequence[date] | None = None
+def monthly_candidates(
+    inputs: Inputs, period: Period, months: Sequence[date] | None = None
 ) -> DataFrame:
-    """The selection at the end of each of `months`, by default of every month of the period."""
+    """The `month_end_assets` of `months`, by default of the period, with sectors corrected."""
     versions = dated_versions(bars_in_period(inputs.price_bars(), period)).drop("close")
     assets = month_end_assets(current_versions(versions), snapshots(inputs.instrument_profiles()))
     wanted = assets.where(in_months("month", months or period.months()))
-    eligible = override_sectors(wanted, inputs.sector_overrides()).where(passes(screen))
+    return override_sectors(wanted, inputs.sector_overrides())
+
+
+def select_monthly(
+    inputs: Inputs, period: Period, screen: Screen, months: Sequence[date] | None = None
+) -> DataFrame:
+    """The selection at the end of each of `months`, by default of every month of the period."""
+    eligible = monthly_candidates(inputs, period, months).where(passes(screen))
     selected = Quotas(inputs.sector_quotas()).cut(eligible, asset_order(), per=["month"])
     return selected.select(*MONTHLY_COLUMNS)
 

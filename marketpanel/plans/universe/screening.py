@@ -5,7 +5,7 @@ An asset here is a row with `ticker`, `sector`, `aum`, `avg_volume` and `n_days`
 
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.config import FUND_SECTOR, Period, Screen
@@ -21,16 +21,26 @@ def loaded_assets(inputs: Inputs, period: Period) -> DataFrame:
 
 def panel_assets(clean: DataFrame) -> DataFrame:
     """The assets of a clean panel: one per ticker and sector, sized by its greatest `aum`."""
-    return clean.groupBy("ticker", "sector").agg(F.max("aum").alias("aum"), *_liquidity())
-
+    return clean.groupBy("ticker", "sector").agg(
+        F.max("aum").alias("aum"), F.avg("volume").alias("avg_volume"), F.count("*").alias("n_days")
+    )
 
-def panel_liquidity(clean: DataFrame) -> DataFrame:
-    """Each ticker's mean volume and rows. A null volume counts as a day, but not in the mean."""
-    return clean.groupBy("ticker").agg(*_liquidity())
 
+def panel_sizes(clean: DataFrame) -> DataFrame:
+    """Each sector and size that a ticker has, with the mean volume and number of all its rows.
 
-def _liquidity() -> list[Column]:
-    return [F.avg("volume").alias("avg_volume"), F.count("*").alias("n_days")]
+    A null volume counts as a day, but not in the mean.
+    """
+    sizes = clean.groupBy("ticker", "sector", "aum").agg(
+        F.count("*").alias("n_days"),
+        F.count("volume").alias("n_volumes"),
+        F.sum(F.col("volume").cast("double")).alias("total_volume"),
+    )
+    n_days, n_volumes, total = (
+        F.sum(name).over(Window.partitionBy("ticker")) for name in sizes.columns[3:]
+    )
+    avg_volume = F.try_divide(total, n_volumes).alias("avg_volume")
+    return sizes.select("ticker", "sector", "aum", avg_volume, n_days.alias("n_days"))
 
 
 def passes(screen: Screen) -> Column:

@@ -1,6 +1,7 @@
 """Ranking by size within sector, and the cut by quota."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from marketpanel.functions.tickers import is_uk, market, market_group
 from marketpanel.operators.joins import broadcast_if_small
 from marketpanel.operators.rows import top_per_key
 from marketpanel.plans.panel.load import Load
-from marketpanel.plans.universe.screening import eligible_rows, panel_liquidity, passes
+from marketpanel.plans.universe.screening import eligible_rows, panel_sizes, passes
 from marketpanel.plans.universe.sectors import clean_load
 from marketpanel.sources.inputs import Inputs
 from marketpanel.sources.scratch import materialize
@@ -56,13 +57,18 @@ def select_assets(assets: DataFrame, quotas: Quotas, screen: Screen) -> DataFram
     return selected.withColumn("market_group", market_group()).select(*ASSET_COLUMNS)
 
 
-def selected_load(inputs: Inputs, period: Period, screen: Screen) -> Load:
+def selected_load(
+    inputs: Inputs, period: Period, screen: Screen, quotas: Quotas | None = None
+) -> Load:
     """The clean load narrowed to the selected assets, which are its `instruments`."""
     load = clean_load(inputs, period)
+    load = replace(load, known_months=materialize(load.months()))
     passing = load.panel_tickers().where(passes(screen))
-    selected = Quotas(inputs.sector_quotas()).cut(passing, asset_order())
+    selected = (quotas or Quotas(inputs.sector_quotas())).cut(passing, asset_order())
     instruments = materialize(selected.select(*load.instruments.columns))
-    return Load(of_selected(load.prices, instruments), instruments, load.macro)
+    tickers = broadcast_if_small(instruments.select("ticker"))
+    prices, months = (rows.join(tickers, "ticker", "semi") for rows in (load.prices, load.months()))
+    return Load(prices, instruments, load.macro, months)
 
 
 def select_rows(clean: DataFrame, quotas: Quotas, screen: Screen) -> DataFrame:
@@ -71,10 +77,9 @@ def select_rows(clean: DataFrame, quotas: Quotas, screen: Screen) -> DataFrame:
     A row can only win a place if its ticker and size would, so those are cut first and only the
     few surviving tickers' rows are sorted.
     """
-    liquidity = panel_liquidity(clean)
-    sizes = clean.select("ticker", "sector", "aum").distinct().join(liquidity, "ticker")
-    contenders = quotas.cut(sizes.where(passes(screen)), asset_order())
-    contenders = broadcast_if_small(materialize(contenders.select(*liquidity.columns).distinct()))
+    contenders = quotas.cut(panel_sizes(clean).where(passes(screen)), asset_order())
+    contenders = contenders.select("ticker", "avg_volume", "n_days").distinct()
+    contenders = broadcast_if_small(materialize(contenders))
     selected = quotas.cut(eligible_rows(clean, contenders, screen), row_order())
     return selected.select(*clean.columns, "sector_rank")
 

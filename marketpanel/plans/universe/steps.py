@@ -1,5 +1,7 @@
 """The selection of daily rows stopped after each of its steps, with nothing stored."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,9 @@ from marketpanel.functions import tickers
 from marketpanel.operators.ordered import OrderedGroups
 from marketpanel.operators.rows import repeat_rows
 from marketpanel.plans.panel.load import Load
-from marketpanel.plans.universe.screening import eligible_rows, loaded_assets
+from marketpanel.plans.universe.screening import loaded_assets, passes
 from marketpanel.plans.universe.sectors import clean_load
-from marketpanel.plans.universe.selection import Quotas, row_order, select_rows
+from marketpanel.plans.universe.selection import Quotas, row_order, selected_load
 from marketpanel.sources.inputs import Data, Inputs
 from marketpanel.sources.schemas import PANEL_COLUMNS
 from marketpanel.sources.scratch import materialize
@@ -38,13 +40,20 @@ def ticker_liquidity(
 
 def liquidity_join(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
     """Put each ticker's mean volume and number of rows on all of its clean rows."""
-    clean, liquidity = _rows_and_liquidity(Inputs(spark, data), period)
-    return clean.join(liquidity, "ticker").select(*PANEL_COLUMNS, "avg_volume", "n_days")
+    load = clean_load(Inputs(spark, data), period)
+    liquidity = materialize(load.panel_tickers().select(*_LIQUIDITY))
+    return load.panel().join(liquidity, "ticker").select(*PANEL_COLUMNS, "avg_volume", "n_days")
 
 
 def quality_screen(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
-    """Keep the clean rows that pass the standard screen."""
-    return eligible_rows(*_rows_and_liquidity(Inputs(spark, data), period), STANDARD_SCREEN)
+    """Keep the clean rows that pass the standard screen.
+
+    A ticker's rows pass or fail together, so it is screened before they are built.
+    """
+    load = clean_load(Inputs(spark, data), period)
+    load = replace(load, known_months=materialize(load.months()))
+    passing = load.panel_tickers().where(passes(STANDARD_SCREEN))
+    return replace(load, instruments=passing.select(*load.instruments.columns)).panel()
 
 
 def sector_rank(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
@@ -78,11 +87,8 @@ def universe_union(spark: SparkSession, data: Data, *, period: Period = STUDY_PE
     return _rows_within_quota(Inputs(spark, data), period, *tickers.MARKET_GROUPS)
 
 
-def _rows_and_liquidity(inputs: Inputs, period: Period) -> tuple[DataFrame, DataFrame]:
-    load = clean_load(inputs, period)
-    return load.panel(), materialize(load.panel_tickers().select(*_LIQUIDITY))
-
-
 def _rows_within_quota(inputs: Inputs, period: Period, *markets: str) -> DataFrame:
+    """A row can only win a place if its ticker would, so only those tickers' rows are built."""
     quotas = Quotas(inputs.sector_quotas().where(F.col("market").isin(*markets)))
-    return select_rows(clean_load(inputs, period).panel(), quotas, STANDARD_SCREEN)
+    contenders = selected_load(inputs, period, STANDARD_SCREEN, quotas).panel()
+    return quotas.cut(contenders, row_order()).select(*PANEL_COLUMNS, "sector_rank")

@@ -70,3 +70,14 @@ class Files:
     def _read_bytes(self, path: str) -> bytes:
         with closing(self._system.open(self._path(path))) as stream:
             return stream.readAllBytes()
+
+
+def parquet_columns(spark: SparkSession, uri: str) -> list[str]:
+    """The column names in one Parquet file's footer, read without starting a Spark job."""
+    jvm, settings = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    parquet = jvm.org.apache.parquet.hadoop
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    file = parquet.util.HadoopInputFile.fromPath(path, settings)
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        schema = reader.getFileMetaData().getSchema()
+        return [schema.getFieldName(number) for number in range(schema.getFieldCount())]

@@ -1,6 +1,7 @@
 """The landed feeds and hand-kept lists, read under their declared schemas."""
 
 from dataclasses import dataclass, fields
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from marketpanel.config import STANDARD_OVERRIDES, STANDARD_QUOTAS
 from marketpanel.errors import InputError
+from marketpanel.functions.dates import utc_midnight
 from marketpanel.operators.rows import literal_rows, spread
 from marketpanel.sources import schemas
 from marketpanel.sources.csv_exchange import read_csv
+from marketpanel.sources.files import parquet_columns
 
 _CSV = (".csv", ".txt")
 _JSON = (".json", ".jsonl")
@@ -32,6 +35,7 @@ class Locations:
     macro_files: str
     sector_overrides: str | None = None
     sector_quotas: str | None = None
+    exchange_rates: str | None = None
 
     @classmethod
     def under(cls, folder: str) -> "Locations":
@@ -45,10 +49,15 @@ Data = str | Locations
 
 
 class Inputs:
-    """Typed readers for the inputs. Each raises `InputError` at once if its files are missing."""
+    """Typed readers for the inputs. Each raises `InputError` at once if files or columns lack.
 
-    def __init__(self, spark: SparkSession, data: Data):
+    With `fetched_before`, the feeds are read as they stood at the start of that UTC day.
+    """
+
+    def __init__(self, spark: SparkSession, data: Data, fetched_before: date | None = None):
         self.spark = spark
+        self.fetched_before = fetched_before
+        self._checked: set[str] = set()
         self.locations = data if isinstance(data, Locations) else Locations.under(data)
 
     def ticker_list(self) -> DataFrame:
@@ -71,6 +80,12 @@ class Inputs:
         """Downloads of economic series, as CSV text."""
         return self._read("macro_files", schemas.MACRO_FILES)
 
+    def exchange_rates(self) -> DataFrame:
+        """Every delivered daily rate, in dollars for one unit of a currency."""
+        if self.locations.exchange_rates is None:
+            raise InputError("exchange_rates is missing: it has no location")
+        return self._read("exchange_rates", schemas.EXCHANGE_RATES)
+
     def sector_overrides(self) -> DataFrame:
         """Rules that correct the feed's sectors."""
         if self.locations.sector_overrides is not None:
@@ -94,31 +109,42 @@ class Inputs:
         return literal_rows(self.spark, quotas, schemas.SECTOR_QUOTAS)
 
     def check(self, *names: str) -> None:
-        """Fail unless the inputs exist and their Parquet files have the declared columns.
-
-        Under a declared schema, Spark would read a missing column as nulls and carry on.
-        """
+        """Fail now, rather than halfway through a job, if any of these inputs cannot be read."""
         for name in names:
-            path = getattr(self.locations, name)
-            declared = getattr(self, name)().columns
-            if path is None or path.endswith((*_CSV, *_JSON)):
-                continue
-            found = {column.lower() for column in self.spark.read.parquet(path).columns}
-            if lacking := [column for column in declared if column not in found]:
-                raise InputError(f"{name} at {path} lacks the columns {lacking}")
+            getattr(self, name)()
 
     def _read(self, name: str, schema: str) -> DataFrame:
+        rows = self._read_whole(name, schema)
+        if self.fetched_before and "fetched_at" in rows.columns:
+            return rows.where(F.col("fetched_at") < utc_midnight(self.fetched_before))
+        return rows
+
+    def _read_whole(self, name: str, schema: str) -> DataFrame:
         path = getattr(self.locations, name)
         try:
             if path.endswith(_CSV):
                 return self._read_csv(name, path, schema)
             if path.endswith(_JSON):
                 return self.spark.read.schema(schema).json(path, mode="FAILFAST")
-            return self.spark.read.schema(schema).parquet(path)
+            rows = self.spark.read.schema(schema).parquet(path)
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 raise InputError(f"{name} is missing: there is nothing at {path}") from error
             raise
+        self._check_columns(name, rows)
+        return rows
+
+    def _check_columns(self, name: str, rows: DataFrame) -> None:
+        """Under a declared schema, Spark would read a missing column as nulls and carry on.
+
+        The first and the last file by name are checked, as a change of format shows in one of them.
+        """
+        files = [] if name in self._checked else sorted(rows.inputFiles())
+        for file in {*files[:1], *files[-1:]}:
+            found = {column.lower() for column in parquet_columns(self.spark, file)}
+            if lacking := [column for column in rows.columns if column not in found]:
+                raise InputError(f"{name} at {file} lacks the columns {lacking}")
+        self._checked.add(name)
 
     def _read_csv(self, name: str, path: str, schema: str) -> DataFrame:
         match name:

@@ -9,6 +9,7 @@ INSTRUMENT_PROFILES = "ticker string, fetched_at timestamp_ltz, info string"
 MACRO_FILES = (
     "file_id bigint, series_id string, fetched_at timestamp_ltz, http_status int, body string"
 )
+EXCHANGE_RATES = "currency string, date date, rate double, fetched_at timestamp_ltz"
 TICKER_LIST = "ticker string"
 SECTOR_OVERRIDES = "ticker string, sector string, priority int"
 SECTOR_QUOTAS = "market string, sector string, quota int"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from marketpanel.config import Period, Screen
 from marketpanel.plans.ingest.macro import build_macro_table
 from marketpanel.plans.ingest.profiles import newest_snapshots, snapshots
-from marketpanel.plans.panel.load import listed, price_rows, trading_stats
+from marketpanel.plans.panel.load import listed, price_rows, ticker_months, trading_stats
 from marketpanel.plans.universe.sectors import override_sectors
 from marketpanel.plans.universe.selection import Quotas, select_assets
 from marketpanel.sources import schemas
@@ -24,7 +24,8 @@ def universe_consumer(store: Store, inputs: Inputs, period: Period, screen: Scre
     History and liquidity do not depend on profiles, so the bars are read only once.
     """
     macro = build_macro_table(inputs.macro_files())
-    trading = trading_stats(price_rows(inputs.price_bars(), period), macro).where("has_macro")
+    months = ticker_months(price_rows(inputs.price_bars(), period))
+    trading = trading_stats(months, macro).where("has_macro")
     trading = materialize(listed(trading, inputs.ticker_list()))
     overrides, quotas = inputs.sector_overrides(), Quotas(inputs.sector_quotas())
 

@@ -47,6 +47,10 @@ def macro_file(file_id, series_id, body, fetched="2026-02-01", status=200):
     return file_id, series_id, utc(fetched), status, body
 
 
+def rate(when, value, fetched="2026-02-01", currency="GBP"):
+    return currency, day(when), value, utc(fetched)
+
+
 def macro_files(us=None, uk=None):
     us = us or dict.fromkeys(weekdays("2015-12-01", "2026-01-31"), 2.0)
     uk = uk or {"2015-10-01": 99.0, "2015-11-01": 100.0}
@@ -60,7 +64,7 @@ def as_arrow(schema: str, rows) -> pa.Table:
 
 
 def write_inputs(folder: Path, **tables) -> str:
-    """Write all seven inputs. Unless given, every ticker with bars is a listed, large firm."""
+    """Write all inputs. Unless given, every ticker with bars is a listed, large firm."""
     tickers = sorted({row[0] for row in tables.get("price_bars", [])})
     large_firm = {"sector": "Energy", "marketCap": 20 * BILLION}
     plain = {
@@ -70,6 +74,7 @@ def write_inputs(folder: Path, **tables) -> str:
         "macro_files": macro_files(),
         "ticker_list": [(ticker,) for ticker in tickers],
         "sector_overrides": [],
+        "exchange_rates": [rate("2015-12-01", 1.0)],
         "sector_quotas": [("US", "Energy", 3), ("UK", "Energy", 2), ("ETF", "ETF", 2)],
     }
     folder.mkdir(exist_ok=True)

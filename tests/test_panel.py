@@ -1,14 +1,17 @@
 """The standard load, the corrected panels and the incremental refresh."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
-from marketpanel import STUDY_PERIOD, InputError, Inputs, Period
+from marketpanel import STUDY_PERIOD, InputError, Inputs, Period, config
 from marketpanel.plans.panel import jobs, refresh, steps
 from marketpanel.plans.panel.load import PANEL_CSV, PANEL_TABLE, Load
+from tests.comparison import assert_same_rows
 from tests.feeds import (
+    UK_SERIES,
     US_SERIES,
     bar,
     day,
@@ -34,7 +37,7 @@ def test_a_value_dated_on_a_saturday_reaches_only_the_corrected_panel(spark, lan
 
 
 def test_the_period_is_cut_by_exchange_day_and_ends_today_by_default(spark, land):
-    today = date.today()
+    today = config.today()
     days = [day("2024-06-30"), day("2024-07-01"), today - timedelta(1), today + timedelta(1)]
     data = land(price_bars=[bar("A.L", when, close) for close, when in enumerate(days)])
     prices = steps.price_projection(spark, data, period=Period(day("2024-07-01")))
@@ -117,3 +120,63 @@ class TestRefresh:
         assert refresh.applied_deliveries(store) == ["first"]
         merge("second", repeat, size=2)
         assert self.stored(store, "aum") == [2, 2, 2, 2]
+
+
+def test_a_refresh_equals_a_full_load_as_bars_land_and_cut_offs_change(spark, land, store):
+    bars = [bar("A", "2025-11-03", fetched="2025-11-04"), bar("A", "2025-12-30", 2.0)]
+    newer, landed_late = bar("A", "2025-12-31", fetched="2026-03-01"), bar("B", "2025-11-03")
+    runs = [
+        (bars, ["2025-12-01"]),
+        ([*bars, newer], ["2025-12-01"]),
+        ([*bars, newer], ["2025-12-01", "2026-02-15"]),
+        ([bars[0], bar("A", "2025-12-30", 3.0), newer, landed_late], ["2025-10-01"]),
+    ]
+    for landed, cutoffs in runs:
+        data = land(price_bars=landed)
+        cutoffs = list(map(day, cutoffs))
+        refreshed = jobs.panel_incremental_refresh(spark, data, store=store, cutoffs=cutoffs)
+        assert_same_rows(refreshed, steps.panel(spark, data))
+
+
+def test_a_default_load_ends_today_and_a_feed_without_closes_leaves_it_alone(spark, land, store):
+    yesterday = config.today() - timedelta(1)
+    data = land(price_bars=[bar("A", when) for when in ("2024-01-02", yesterday, config.today())])
+    loaded = [(day("2024-01-02"), 10.0), (yesterday, 10.0)]
+    assert rows_of(jobs.ingest_panel(spark, data, store=store), "date", "adj_close") == loaded
+
+    file = f"{data}/price_bars.parquet"
+    pq.write_table(pq.read_table(file).rename_columns({"close": "last"}), file)
+    with pytest.raises(InputError, match="close"):
+        jobs.ingest_panel(spark, data, store=store)
+    assert rows_of(store.read(PANEL_TABLE), "date", "adj_close") == loaded
+
+
+def test_a_scheduled_load_reports_its_changes_against_the_stored_panel(spark, land, store):
+    early = "2025-07-01 23:59"
+    data = land(
+        price_bars=[
+            *[bar("A", "2025-06-02", fetched=early)] * 2,
+            bar("A", "2025-06-02"),
+            bar("A", "2025-06-03", None, fetched=early),
+            bar("A", "2025-06-03", 11.0),
+            bar("A", "2025-07-01", fetched=early),
+            bar("B", "2025-06-02", fetched=early),
+            bar("C", "2025-06-02", fetched="2025-07-02"),
+        ],
+        instrument_profiles=[
+            *(profile(ticker, {"marketCap": 1}) for ticker in "ABC"),
+            profile("B", {"marketCap": None}, "2025-08-01"),
+        ],
+        macro_files=[
+            macro_file(1, US_SERIES, {"2025-06-02": 2}, early),
+            macro_file(2, UK_SERIES, {"2025-05-01": 100}, early),
+            macro_file(3, US_SERIES, {"2025-06-02": 2, "2025-06-03": 3}),
+        ],
+    )
+    assert rows_of(jobs.scheduled_load(spark, data, store=store)) == [
+        ("A", 3, 6, day("2025-07-01"), 1, 1, 1, False),
+        ("B", 1, 1, day("2025-06-02"), 0, 0, 0, True),
+        ("C", 0, 1, day("2025-06-02"), 1, 0, 0, False),
+    ]
+    without_a_past = land(price_bars=[bar("A", "2025-06-02")])
+    assert rows_of(jobs.scheduled_load(spark, without_a_past), "old_rows", "n_added") == [(0, 1)]

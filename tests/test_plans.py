@@ -5,15 +5,19 @@ import io
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from marketpanel import STUDY_PERIOD, Inputs
 from marketpanel.config import MONTHLY_SCREEN, STANDARD_SCREEN
 from marketpanel.plans.analytics import jobs as analytics
+from marketpanel.plans.audit import deliveries
 from marketpanel.plans.audit import jobs as audit
 from marketpanel.plans.panel import steps
 from marketpanel.plans.universe import monthly, screening, selection
+from marketpanel.plans.universe import steps as universe_steps
 from marketpanel.plans.universe.sectors import override_sectors
 from marketpanel.sources.scratch import materialize
+from tests.feeds import bar
 
 
 @pytest.fixture(autouse=True)
@@ -92,3 +96,43 @@ def test_selections_scan_the_bars_once_and_cut_sectors_before_their_shuffle(spar
         plan = plan_of(selected)
         assert plan.count("price_bars.parquet") == 1
         assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """Collects the plan of every intermediate result that is written."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def test_ranking_never_shuffles_raw_rows_by_ticker_alone(spark, odd_data, written_plans):
+    universe_steps.sector_rank(spark, odd_data)
+    of_raw_rows = [plan for plan in written_plans if "price_bars.parquet" in plan]
+    assert of_raw_rows and all("ticker" not in shuffle_keys(plan) for plan in of_raw_rows)
+
+
+def test_a_much_repeated_bar_is_taken_out_before_bars_are_shuffled_by_key(spark, land):
+    revised = [bar("B", "2024-01-02"), bar("B", "2024-01-02", 11.0, fetched="2026-03-01")]
+    bars = Inputs(spark, land(price_bars=[bar("A", "2024-01-02")] * 50 + revised)).price_bars()
+    found = deliveries.revisions(bars, rows_per_task=10)
+    below_the_shuffle = plan_of(found).split("Exchange hashpartitioning", 1)[1].split("FileScan")[0]
+    assert re.search("BroadcastHashJoin .*LeftAnti", below_the_shuffle)
+    assert found.count() == 1
+
+
+def test_quota_cuts_scan_the_bars_twice(spark, odd_data, written_plans):
+    final_plan = plan_of(universe_steps.quota_us(spark, odd_data))
+    assert "".join([final_plan, *written_plans]).count("price_bars.parquet") == 2
+
+
+def test_the_universe_of_rows_scans_the_clean_table_twice(spark, odd_data, store, written_plans):
+    clean = store.replace("clean", steps.panel(spark, odd_data))
+    quotas = selection.Quotas(Inputs(spark, odd_data).sector_quotas())
+    final_plan = plan_of(selection.select_rows(clean, quotas, STANDARD_SCREEN))
+    assert "".join([final_plan, *written_plans]).count("/store/clean/") == 2

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from marketpanel import Store, StoreError
 from marketpanel.sources import scratch
 from marketpanel.sources import store as store_module
+from marketpanel.sources.files import Files
+from marketpanel.sources.scratch import materialize, release
 from tests.feeds import rows_of
 
 SCHEMA = "part int, name string"
@@ -149,3 +151,12 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     session.sparkContext = mock.Mock(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(StoreError, match=scratch.CHECKPOINT_SETTING):
         scratch.scratch_folder(session)
+
+
+def test_only_scratch_copies_can_be_released(spark, tmp_path):
+    stored = materialize(spark.range(3))
+    file, files = stored.inputFiles()[0], Files(spark, str(tmp_path))
+    release(stored)
+    assert not files.exists(file)
+    with pytest.raises(PermissionError):
+        files.remove_temporary_folder(str(tmp_path))

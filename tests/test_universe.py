@@ -1,15 +1,16 @@
 """The screen, the cut by quota, and the stored layers."""
 
+from pathlib import Path
 from unittest import mock
 
 import pytest
 
-from marketpanel import STUDY_PERIOD, InputError, Inputs, Screen
+from marketpanel import STUDY_PERIOD, InputError, Inputs, Period, Screen
 from marketpanel.config import STANDARD_SCREEN
 from marketpanel.plans.universe import jobs, layers, rebuild, screening, selection
 from marketpanel.plans.universe.rebuild import Rebuild
 from marketpanel.sources import schemas
-from tests.feeds import BILLION, bar, day, profile, rows_of, weekdays
+from tests.feeds import BILLION, bar, day, profile, rows_of, weekdays, write_inputs
 
 ASSETS = "ticker string, sector string, aum bigint, avg_volume double, n_days bigint"
 SHORT_SCREEN = Screen(min_days=3)
@@ -121,7 +122,20 @@ def test_a_rebuild_resumes_where_it_stopped_and_a_new_one_replaces_everything(sp
     assert store.read(rebuild.FINDINGS_TABLE).isEmpty()
 
     store.replace(layers.CLEAN_TABLE, spark.range(1))
-    assert run(stop_after="clean") == ["panel", "panel_csv", "summary", "audit", "clean"]
+    assert run(stop_after="clean") == ["panel", "panel_csv", "audit", "clean"]
     with pytest.raises(InputError):
         run(land(price_bars=[bar("B", "2024-01-02")], macro_files=[]))
     assert [store.read(name).count() for name in rebuild.LAYERS] == [5, 5, 3, 5]
+
+
+def test_a_rebuild_resumed_after_midnight_keeps_its_panel_and_a_summary_of_it(spark, land, store):
+    def run_on(today, **options):
+        with mock.patch.object(rebuild, "today", return_value=day(today)):
+            return Rebuild(Inputs(spark, data), store, Period(end=day(today))).run(**options)
+
+    data = land(price_bars=[bar("A", "2024-01-02")])
+    assert run_on("2024-01-10", stop_after="panel") == ["panel"]
+    write_inputs(Path(data), price_bars=[bar("A", "2024-01-02"), bar("A", "2024-01-03")])
+    assert run_on("2024-01-11", stop_after="panel_csv") == ["panel_csv"]
+    assert rows_of(store.read(rebuild.SUMMARY_TABLE), "n_rows") == [(1,)]
+    assert store.read(rebuild.PANEL_TABLE).count() == 1
