@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 SLICE_BYTES = 1 << 20
 
@@ -28,20 +29,39 @@ class Words:
         empty = np.flatnonzero(codes == pc.index(words.dictionary, "").as_py())
         return cls(words.dictionary, np.delete(codes, empty), offsets - empty.searchsorted(offsets))
 
+    @classmethod
+    def concatenate(cls, parts: Sequence["Words"]) -> "Words":
+        """The words of several runs of texts. Splitting those one by one takes far less memory."""
+        merged = pa.concat_arrays([part.distinct for part in parts]).dictionary_encode()
+        ends = np.cumsum([len(part.distinct) for part in parts])
+        renumbering = np.split(merged.indices.to_numpy(), ends[:-1])
+        codes = np.concatenate([new[part.codes] for new, part in zip(renumbering, parts)])
+        counts = np.concatenate([[0], *(np.diff(part.offsets) for part in parts)])
+        return cls(merged.dictionary, codes, counts.cumsum())
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each distinct word."""
+        as_bytes = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes), np.uint64)
+
     def text_at(self, positions: np.ndarray) -> np.ndarray:
         """The number of the text that each position in `codes` belongs to."""
         return self.offsets.searchsorted(positions, side="right") - 1
 
 
 def text_slices(
-    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into slices with about `size` bytes in the column `text`."""
+    """Cut batches between rows into slices with about `size` bytes in a column.
+
+    Python workers outlive their tasks, so Arrow's pool is made to hand back what it has freed.
+    """
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).to_numpy()
+        lengths = pc.binary_length(batch[column]).to_numpy()
         firsts = run_starts((lengths.cumsum() - lengths) // size)
         for first, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(first, end - first)
+        pa.default_memory_pool().release_unused()
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

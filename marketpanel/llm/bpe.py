@@ -12,7 +12,6 @@ Only the lists and the answers are shuffled, and a word is in them at most once
 """
 
 import json
-import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import count, pairwise
@@ -34,6 +33,7 @@ from marketpanel.operators.rows import literal_rows
 
 BLOCK_BYTES = 48 << 20
 _MOST_BLOCKS_PER_TASK = 1 << 24
+_ROWS_PER_BATCH = 1000
 # Tokens pass through the join with their pieces several to a row; a row costs more than a look-up.
 _TOKENS_PER_ROW = 8
 _SPACING_PROBE = " It's 12  words,\tsplit\r\nat\x0bwhite\x0cspace. "
@@ -131,13 +131,13 @@ def _split_blocks(
     numbers = count(TaskContext.get().partitionId() * _MOST_BLOCKS_PER_TASK)
     for number, texts in zip(numbers, text_slices(batches, block_bytes)):
         rows = _split_block(texts, n_parts)
-        yield from rows.append_column("block", pa.repeat(number, rows.num_rows)).to_batches()
+        rows = rows.append_column("block", pa.repeat(number, rows.num_rows))
+        yield from rows.to_batches(_ROWS_PER_BATCH)
 
 
 def _split_block(texts: pa.RecordBatch, n_parts: int) -> pa.Table:
-    words = Words.of(texts["text"])
-    as_bytes = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    parts = np.fromiter(map(zlib.crc32, as_bytes), np.uint32) % n_parts
+    words = Words.concatenate([Words.of(part["text"]) for part in text_slices([texts])])
+    parts = words.hashes() % np.uint64(n_parts)
     by_part = np.argsort(parts, kind="stable")
     positions = np.argsort(by_part).astype(np.int32)[words.codes]
     documents = {
@@ -177,14 +177,17 @@ def _take_ids(id_type: np.dtype, documents: pa.Table, answers: pa.Table) -> pa.T
     answers = answers.sort_by("part")
     ends = _numbers(answers["lengths"], np.int32).cumsum()
     ids_of_words = pa.ListArray.from_arrays(np.r_[0, ends], _numbers(answers["ids"], id_type))
-    taken = ids_of_words.take(_numbers(documents["positions"], np.int32))
-    n_words = pc.binary_length(documents["positions"]).to_numpy() // np.dtype(np.int32).itemsize
-    offsets = taken.offsets.take(np.r_[0, n_words.cumsum()])
-    ids = pa.ListArray.from_arrays(offsets, taken.values.cast(pa.int32()))
-    return pa.table({"row": documents["row"], "ids": ids})
+    encoded = []
+    for rows in text_slices(documents.to_batches(), column="positions"):
+        taken = ids_of_words.take(_numbers(rows["positions"], np.int32))
+        n_words = pc.binary_length(rows["positions"]).to_numpy() // np.dtype(np.int32).itemsize
+        offsets = taken.offsets.take(np.r_[0, n_words.cumsum()])
+        ids = pa.ListArray.from_arrays(offsets, taken.values.cast(pa.int32()))
+        encoded.append(pa.record_batch({"row": rows["row"], "ids": ids}))
+    return pa.Table.from_batches(encoded)
 
 
-def _numbers(packed: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+def _numbers(packed: pa.Array | pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_pylist()), kind)
 
 

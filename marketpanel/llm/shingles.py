@@ -31,8 +31,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     A text of fewer words is one shingle, and a text without words has none.
     """
     words = Words.of(pc.ascii_lower(texts))
-    distinct = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[words.codes]
+    hashes = words.hashes()[words.codes]
 
     # Zeros after each text keep a short text's only shingle from reaching into the next one.
     padded = np.insert(hashes, np.repeat(words.offsets[1:], width - 1), 0)
