@@ -1,19 +1,19 @@
 """An exact similarity join of sets in the metric space of the Jaccard distance.
 
 A region has residents and probes, and owes every link between a resident and a probe. At first
-each of its sets is both. A round compares all sets of a region with some residents, its pivots:
+each of its sets is both. Each level compares all sets of a region with some residents, its pivots:
 
 - If there are few residents, all of them are pivots, and the region is done.
 - Otherwise each resident moves to the Voronoi cell of its nearest pivot. By the triangle
   inequality, a probe can have a link into a cell only if that cell's pivot is at most twice the
   link distance farther away than its own nearest. It is copied to every cell in that window.
 
-The cells are the regions of the next round. Each is divided into a core, the residents linked to
+The cells are the regions of the next level. Each is divided into a core, the residents linked to
 its pivot, and a rim. When only the groups are wanted, a probe that is connected to the pivot skips
-the core, so a family of near copies is done in one round, in time linear in its size.
+the core, so a family of near copies is done at one level, in time linear in its size.
 
 Sets that are all about equally far apart fall into every window, and splitting only multiplies
-them. Such a region, and any that is left in the last round, makes pivots of all its residents, in
+them. Such a region, and any that is left at the last level, makes pivots of all its residents, in
 as many tiles as it takes. Nothing is ever dropped.
 """
 
@@ -35,7 +35,7 @@ from marketpanel.operators.rows import stack
 
 _ROUNDING = 1e-9
 
-# A row is either a link from `node` to `other`, or the node's place in the next round.
+# A row is either a link from `node` to `other`, or the node's place at the next level.
 _OUTCOME = pa.schema(
     {
         "node": pa.int64(),
@@ -57,7 +57,7 @@ class Splitting:
 
     pivots: int = 8
     leaf_residents: int = 32
-    max_rounds: int = 4
+    max_levels: int = 4
     tile_pivots: int = 128
     tile_shingles: int = 100_000
 
@@ -83,8 +83,8 @@ def join_regions(
         return _compare_with_pivots(similarity, every_pair, tile)
 
     links = []
-    for rounds_left in reversed(range(splitting.max_rounds)):
-        tiles = _tiles(members, splitting, rounds_left).join(sets, "node")
+    for levels_left in reversed(range(splitting.max_levels)):
+        tiles = _tiles(members, splitting, levels_left).join(sets, "node")
         by_tile = tiles.groupBy("region", "block", "chunk")
         outcome = stage(by_tile.applyInArrow(compare, from_arrow_schema(_OUTCOME)))
         links.append(outcome.where(F.col("other").isNotNull()).select("node", "other"))
@@ -97,7 +97,7 @@ def join_regions(
 
 
 def _open_regions(members: DataFrame) -> DataFrame:
-    """The regions with both residents and probes: their sizes, and whether they failed to halve."""
+    """The regions with residents and probes: their sizes, and whether they failed to halve."""
     sizes = members.groupBy("region").agg(
         F.count("*").alias("n_members"),
         F.coalesce(2 * F.count("*") > F.max("parent_members"), F.lit(False)).alias("stalled"),
@@ -110,7 +110,7 @@ def _open_regions(members: DataFrame) -> DataFrame:
     return sizes.where((F.col("n_residents") > 0) & (F.col("n_probes") > 0))
 
 
-def _tiles(members: DataFrame, splitting: Splitting, rounds_left: int) -> DataFrame:
+def _tiles(members: DataFrame, splitting: Splitting, levels_left: int) -> DataFrame:
     """Choose each region's pivots as the left side of its tiles, and the rest as the right."""
     members = look_up(members, _open_regions(members), ["region"])
 
@@ -122,7 +122,7 @@ def _tiles(members: DataFrame, splitting: Splitting, rounds_left: int) -> DataFr
 
     tiles_copy_less = n_residents <= splitting.pivots * splitting.tile_pivots
     small = (n_residents <= splitting.leaf_residents) | (F.col("stalled") & tiles_copy_less)
-    leaf = small | F.lit(rounds_left == 0)
+    leaf = small | F.lit(levels_left == 0)
     drawn = resident & (F.pmod(F.xxhash64("region", "node"), n_residents) < splitting.pivots)
     n_blocks = F.greatest(
         pieces_for(n_residents, splitting.tile_pivots),

@@ -16,7 +16,7 @@ from marketpanel.llm.voronoi import Splitting, join_regions
 from tests.llm.corpora import edited, least_ids, least_reachable, odd_rows, prose
 from tests.llm.results import rows_of
 
-TINY_TILES = Splitting(pivots=3, leaf_residents=3, max_rounds=3, tile_pivots=8, tile_shingles=3000)
+TINY_TILES = Splitting(pivots=3, leaf_residents=3, max_levels=3, tile_pivots=8, tile_shingles=3000)
 
 
 def shingles(text):
