@@ -100,7 +100,7 @@ def test_costs_fall_on_what_is_traded_and_holdings_drift_between_trades(table):
 def test_holdings_overlap_and_london_months_need_a_rate(spark, land):
     closes = {2020: 100.0, 2021: 102.0, 2022: 51.0, 2023: 800.0}
     data = land(
-        price_bars=[bar(t, f"{y}-06-01", close) for t in ("A", "B.L") for y, close in closes.items()],
+        price_bars=[bar(t, f"{year}-06-01", closes[year]) for t in ("A", "B.L") for year in closes],
         exchange_rates=[rate("2022-06-30", 2.0), rate("2023-01-01", 1.0)],
     )
     assert rows_of(horizon_returns(spark, data)) == [

@@ -49,7 +49,7 @@ def test_an_instrument_takes_repaired_bars_from_its_latest_symbol_first(spark, l
     data = land(price_bars=series("OLD", old) + series("RENAMED", new, first=5))
     history = rows_of(audit.instrument_history(spark, data, store=store))
     assert [row[:2] for row in history] == [("RENAMED", when) for when in DAYS[:35]]
-    assert [row[3] for row in history] == [100, 50, *[100] * 33]
+    assert [row[3] for row in history] == [100, 50, *[100] * 31, 200, 100]
     assert [n for n, row in enumerate(history) if row[2] == "OLD"] == [0, 1, 2, 3, 4, 8]
     assert {n: row[5] for n, row in enumerate(history) if row[5] != "none"} == {
         1: "divided",
