@@ -22,6 +22,7 @@ from marketpanel.llm.identifiers import KINDS, cut_at, find_identifiers, locate
 from marketpanel.llm.staging import stage
 from marketpanel.llm.text import WORD_CHARACTER, let, text_key, text_or_empty
 from marketpanel.operators.joins import broadcast_if_small, look_up
+from marketpanel.operators.rows import with_column_once
 
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
@@ -112,9 +113,9 @@ def _occurrences(texts: DataFrame, revealing: DataFrame) -> DataFrame:
     """The spans of the revealing terms. Offsets are worked out only in texts that hold one."""
     terms = texts.select("key", F.explode(_terms("text")).alias("term"))
     holders = stage(terms.join(revealing, "term", "left_semi").select("key").distinct())
-    cuts = texts.join(broadcast_if_small(holders), "key", "left_semi").select(
-        "key", F.lit(len(KINDS)).alias("kind"), cut_at(F.col("text"), _TERM).alias("cuts")
-    )
+    holding = texts.join(broadcast_if_small(holders), "key", "left_semi")
+    cuts = with_column_once(holding, "cuts", cut_at(F.col("text"), _TERM))
+    cuts = cuts.withColumn("kind", F.lit(len(KINDS)))
     located = locate(cuts, lambda cut: F.struct(F.lower(cut["match"]).alias("term")))
     return located.join(revealing, "term").drop("term", "copies")
 
