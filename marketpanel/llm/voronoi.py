@@ -196,7 +196,7 @@ def _move_to_cells(
     linked: np.ndarray,
     connected: np.ndarray,
 ) -> pa.Table:
-    """The members' places in the next round. The matrices are members by pivots."""
+    """The members' places at the next level. The matrices are members by pivots."""
     nodes, residents, probes = as_numpy(members, "node", "resident", "probe")
     nearest = distance.min(axis=1, keepdims=True)
 
