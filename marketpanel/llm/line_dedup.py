@@ -12,7 +12,7 @@ from marketpanel.operators.joins import broadcast_if_small
 from marketpanel.sources.scratch import release
 
 
-def dedup_lines(docs: DataFrame, *, similarity: float = 0.8, n_blocks: int = 4) -> DataFrame:
+def dedup_lines(docs: DataFrame, *, similarity: float = 0.8, n_blocks: int = 6) -> DataFrame:
     """Rewrite each `text` so that the corpus keeps one occurrence of each group of like lines.
 
     Lines end at a line feed and are compared in lower case, without punctuation or extra spaces.

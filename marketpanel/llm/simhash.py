@@ -4,19 +4,29 @@ A line's fingerprint has, for each bit, the majority of that bit over the hashes
 words (Charikar, 2002). It is cut into blocks. By the pigeonhole principle, fingerprints that differ
 in fewer bits than there are blocks agree in a whole block, and so meet in an equi-join (Manku et
 al., 2007). Many that differ in more bits meet as well.
+
+In a short line, one word sways bits in every block. Each block therefore has its own gap, a stretch
+of the words that abstain from it. The gaps cover the line, so wherever a word is changed, one block
+does not notice. A gap is about as long as the edits that like lines may have, so lines that share a
+block are nearly always alike.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketpanel.llm.frames import pieces_for
-from marketpanel.llm.staging import stage
+from marketpanel.llm.staging import shuffle_partitions, stage
 from marketpanel.llm.text import let
-from marketpanel.operators.joins import broadcast_if_small
+from marketpanel.operators.components import connected_components, with_component
+from marketpanel.operators.joins import broadcast_if_small, look_up
 
 BLOCK_BITS = 30
 _HASH_BITS = 2 * BLOCK_BITS
 _LINES_PER_SALT = 1000
+_DEPUTIES = 8
+
+# The number of voters is rounded down to this many bits, so that one more word seldom changes it.
+_VOTER_BITS = 4
 
 # Lines that share a block by chance differ in about half of their other bits.
 _MOST_BITS_APART = 0.25
@@ -27,26 +37,37 @@ _NARROW_LANE, _WIDE_LANE = 10, 30
 _NARROW_BYTES = 2 * (2**_NARROW_LANE - 1)
 
 
-def fingerprints(lines: DataFrame, n_blocks: int) -> DataFrame:
-    """For each `node` and `line` of single-spaced words, the fingerprint's `blocks`."""
+def fingerprints(lines: DataFrame, n_blocks: int, similarity: float) -> DataFrame:
+    """For each `node` and `line` of single-spaced words, the fingerprint's `blocks`.
+
+    A line with fewer distinct words than blocks has no gaps. A word that is too long to be replaced
+    within the `similarity` never abstains, which keeps lines with long, unlike codes apart.
+    """
     if n_blocks < 2 or n_blocks % 2:
         raise ValueError("the number of blocks must be even")
     short = F.octet_length("line") <= _NARROW_BYTES
-    narrow = _majority_bits(lines.where(short), n_blocks // 2, _NARROW_LANE)
-    return narrow.union(_majority_bits(lines.where(~short), n_blocks // 2, _WIDE_LANE))
+    narrow, wide = (
+        _majority_bits(_ballots(lines.where(fits), n_blocks, similarity), n_blocks // 2, lane)
+        for fits, lane in ((short, _NARROW_LANE), (~short, _WIDE_LANE))
+    )
+    return narrow.union(wide)
 
 
 def similar_lines(lines: DataFrame, n_blocks: int, similarity: float) -> DataFrame:
     """Links (`node`, `other`) that connect the distinct lines into their groups.
 
     Two lines are alike if their fingerprints share a block and three quarters of all bits, and
-    their edit similarity is at least `similarity`. The lines of a block are first compared with
-    one of them, its leader. Those that are like it are now connected and need not be compared
-    with each other, so a family of variants takes linear time. The rest are compared with all.
+    their edit similarity is at least `similarity`. Lines that are already connected need not be
+    compared, so a family of variants takes linear time:
+
+    1. The lines of a block are compared with one of them, its leader.
+    2. A few of those that are unlike it, its deputies, are compared with the whole block. That
+       unites a family even if its leader is a stranger, and in most blocks nobody is left.
+    3. In the other blocks, the lines outside the largest group are compared with all.
     """
-    prints = stage(fingerprints(lines, n_blocks))
+    prints = stage(fingerprints(lines, n_blocks, similarity))
     members = stage(_shared_blocks(prints))
-    involved = broadcast_if_small(members.select("node"))
+    involved = broadcast_if_small(stage(members.select("node").distinct()))
     texts = stage(lines.select("node", "line").join(involved, "node", "left_semi"))
 
     followers = members.where(F.col("node") != F.col("leader"))
@@ -54,32 +75,50 @@ def similar_lines(lines: DataFrame, n_blocks: int, similarity: float) -> DataFra
     to_leaders = stage(_verified(_candidates(followers, leaders, ["block"]), texts, similarity))
 
     settled = to_leaders.select(F.col("other").alias("node"), F.col("node").alias("leader"))
-    n_salts = pieces_for(F.col("count"), _LINES_PER_SALT)
-    loose = followers.join(settled, ["node", "leader"], "left_anti")
-    loose = loose.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    salted = followers.withColumn("salt", F.pmod(F.hash("node"), n_salts))
-    others = _verified(_candidates(loose, salted, ["block", "salt"]), texts, similarity)
-    return to_leaders.union(others)
+    loose = stage(followers.join(settled, ["node", "leader"], "left_anti"))
+    loose = look_up(loose, loose.groupBy("block").agg(F.count("*").alias("n_loose")), ["block"])
+    is_deputy = F.pmod(F.xxhash64("node"), F.col("n_loose")) < _DEPUTIES
+    to_deputies = _candidates_in_tiles(loose.where(is_deputy), followers)
+    links = to_leaders.union(stage(_verified(to_deputies, texts, similarity)))
+
+    unfinished = stage(loose.where(~is_deputy).select("block").distinct())
+    if unfinished.isEmpty():
+        return links
+    crowd = followers.join(broadcast_if_small(unfinished), "block", "left_semi")
+    crowd = stage(with_component(crowd, connected_components(links), "node", "group"))
+    to_strays = _candidates_in_tiles(_outside_largest_group(crowd), crowd)
+    return links.union(_verified(to_strays, texts, similarity))
 
 
 def within_edit_similarity(one: Column, other: Column, similarity: float) -> Column:
     """Whether 1 - Levenshtein distance / greater length reaches `similarity`.
 
-    The distance takes quadratic time, so two exact shortcuts go first. Editing word by word gives
-    an upper bound, and the words with which both lines begin or end do not change the distance.
+    The distance takes quadratic time, so exact shortcuts go first. Editing word by word gives an
+    upper bound, the words with which both lines begin or end do not change the distance, and a
+    small distance is found sooner under a small limit.
     """
-    longer = F.greatest(F.length(one), F.length(other))
-    limit = F.floor(longer * (1 - similarity) + 1e-9).cast("int")
+    limit = _most_edits(F.greatest(F.length(one), F.length(other)), similarity)
 
     def word_edits(word: Column, rival: Column) -> Column:
         return F.coalesce(F.levenshtein(word, rival), F.length(F.coalesce(word, rival)) + 1)
 
+    def within_limit(pair: Column) -> Column:
+        few, all_allowed = (
+            F.call_function("levenshtein", pair[0], pair[1], edits) >= 0
+            for edits in (F.shiftright(limit, 3), limit)
+        )
+        return few | all_allowed
+
     by_word = F.zip_with(F.split(one, " "), F.split(other, " "), word_edits)
     upper_bound = F.aggregate(by_word, F.lit(0), lambda total, edits: total + edits)
     middles = let(_without_common_start(F.array(one, other)), _without_common_end)
-    distance = let(middles, lambda pair: F.call_function("levenshtein", pair[0], pair[1], limit))
     lengths_agree = F.abs(F.length(one) - F.length(other)) <= limit
-    return F.when(~lengths_agree, False).when(upper_bound <= limit, True).otherwise(distance >= 0)
+    quick_verdict = F.when(~lengths_agree, False).when(upper_bound <= limit, True)
+    return quick_verdict.otherwise(let(middles, within_limit))
+
+
+def _most_edits(length: Column, similarity: float) -> Column:
+    return F.floor(length * (1 - similarity) + 1e-9).cast("int")
 
 
 def _without_common_start(pair: Column) -> Column:
@@ -94,25 +133,57 @@ def _without_common_end(pair: Column) -> Column:
     return let(F.transform(pair, lambda line: F.reverse(line)), _without_common_start)
 
 
-def _majority_bits(lines: DataFrame, n_hashes: int, lane: int) -> DataFrame:
-    word = F.explode(F.array_distinct(F.split("line", " "))).alias("word")
-    hashed = lines.select("node", word).select("node", F.xxhash64("word").alias("h0"))
-    hashed = hashed.selectExpr("*", *(f"xxhash64(h0, {n}) AS h{n}" for n in range(1, n_hashes)))
+def _ballots(lines: DataFrame, n_blocks: int, similarity: float) -> DataFrame:
+    """A row per distinct word. For each two blocks, the bits it votes `on` and those it is `for`.
 
+    All blocks of a line have equally many voters outside their gap: its first and its last words.
+    """
+    words = F.array_distinct(F.split("line", " ")).alias("words")
+    most_edits = _most_edits(F.octet_length("line"), similarity).alias("most_edits")
+    n_words = F.array_size("words")
+    most_voters = n_words - pieces_for(n_words, n_blocks)
+    step = F.pow(2, F.greatest(F.length(F.bin(most_voters)) - _VOTER_BITS, F.lit(0))).cast("int")
+    voters = F.when(n_words < n_blocks, n_words).otherwise(most_voters - most_voters % step)
+    sized = lines.select("node", words, most_edits).withColumn("voters", voters.cast("long"))
+    starts = {f"start{n}": F.expr(f"{n} * voters div {n_blocks - 1}") for n in range(n_blocks)}
+    gaps = sized.withColumns(starts | {"gap": n_words - F.col("voters")})
+
+    # An inner explode would add a filter for empty arrays, which splits every line again.
+    placed = gaps.select("*", F.posexplode_outer("words").alias("place", "word"))
+    hashed = placed.withColumn("hash", F.xxhash64("word"))
+
+    def bits_of(block: int) -> Column:
+        place, start = F.col("place"), F.col(f"start{block}")
+        in_gap = (place >= start) & (place < start + F.col("gap"))
+        abstains = in_gap & (F.octet_length("word") <= F.col("most_edits"))
+        bits = (2**BLOCK_BITS - 1) << (block % 2 * BLOCK_BITS)
+        return F.when(abstains, 0).otherwise(bits).cast("long")
+
+    numbers = range(n_blocks // 2)
+    voted_on = ((bits_of(2 * n) + bits_of(2 * n + 1)).alias(f"on{n}") for n in numbers)
+    voted_for = (f"xxhash64(hash, {n}) & on{n} AS for{n}" for n in numbers)
+    return hashed.select("node", "hash", *voted_on).selectExpr("*", *voted_for)
+
+
+def _majority_bits(ballots: DataFrame, n_hashes: int, lane: int) -> DataFrame:
     ones = sum(1 << bit for bit in range(0, _HASH_BITS, lane))
+    below_top = (2 ** (lane - 1) - 1) * ones
     sums = (
-        F.expr(f"sum(shiftright(h{n}, {shift}) & {ones}L) AS votes_{n}_{shift}")
+        f"sum(shiftright(for{n}, {shift}) & {ones}L) AS votes_{n}_{shift}"
         for n in range(n_hashes)
         for shift in range(lane)
     )
-    # Adding this to a lane sets its top bit exactly if more than half of the words voted for it.
-    head_start = F.expr(f"({2 ** (lane - 1) - 1} - count(*) div 2) * {ones}L AS head_start")
-    votes = hashed.groupBy("node").agg(head_start, *sums)
+    # Adding this to a lane sets its top bit exactly if more than half of its voters were for it.
+    leads = (
+        f"{below_top}L - (shiftright(sum(on{n} & {ones}L), 1) & {below_top}L) AS lead{n}"
+        for n in range(n_hashes)
+    )
+    votes = ballots.groupBy("node").agg(*map(F.expr, [*leads, *sums]))
 
     blocks = []
     for n in range(n_hashes):
         bits = " | ".join(
-            f"shiftleft(shiftright(votes_{n}_{shift} + head_start, {lane - 1}) & {ones}L, {shift})"
+            f"shiftleft(shiftright(votes_{n}_{shift} + lead{n}, {lane - 1}) & {ones}L, {shift})"
             for shift in range(lane)
         )
         blocks += [f"({bits}) & {2**BLOCK_BITS - 1}", f"shiftright({bits}, {BLOCK_BITS})"]
@@ -128,6 +199,21 @@ def _shared_blocks(prints: DataFrame) -> DataFrame:
     return blocks.join(broadcast_if_small(stage(sizes.where(F.col("count") > 1))), "block")
 
 
+def _outside_largest_group(members: DataFrame) -> DataFrame:
+    """Of any two lines of a block that are not yet connected, at least one is among these."""
+    sizes = members.groupBy("block", "group").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("block").agg(F.max(F.struct("size", "group"))["group"].alias("largest"))
+    return look_up(members, largest, ["block"]).where(F.col("group") != F.col("largest"))
+
+
+def _candidates_in_tiles(some: DataFrame, members: DataFrame) -> DataFrame:
+    """Candidates between some lines and all of their blocks, a large block being cut by a salt."""
+    n_salts = pieces_for(F.col("count"), _LINES_PER_SALT)
+    everywhere = some.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    salted = members.withColumn("salt", F.pmod(F.hash("node"), n_salts))
+    return _candidates(everywhere, salted, ["block", "salt"])
+
+
 def _candidates(some: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
     """The distinct pairs, smaller node first, that share the keys and most of their bits."""
     others = others.select(*keys, F.col("node").alias("other"), F.col("blocks").alias("theirs"))
@@ -136,7 +222,10 @@ def _candidates(some: DataFrame, others: DataFrame, keys: list[str]) -> DataFram
     close = distance <= F.size("blocks") * (BLOCK_BITS * _MOST_BITS_APART)
     pairs = some.join(others, keys).where((F.col("node") != F.col("other")) & close)
     ends = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
-    return pairs.select(ends).distinct()
+
+    # Pairs are small but slow to verify, so they must not be coalesced by their size.
+    n_tasks = shuffle_partitions(some.sparkSession)
+    return pairs.select(ends).repartition(n_tasks, "node", "other").distinct()
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations, product
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from marketpanel.llm import simhash
 from marketpanel.llm.line_dedup import dedup_lines
 from marketpanel.llm.simhash import (
     BLOCK_BITS,
@@ -57,35 +58,86 @@ def test_no_documents(documents):
     assert dedup_lines(documents([])).collect() == []
 
 
-def test_fingerprints_are_the_majority_of_the_words_bits(table):
-    texts = [prose(size, size) for size in (1, 2, 7, 300, 330, 3000)]
-    lines = table("node long, line string", list(enumerate([*texts, "again and again"])))
-    words = F.array_distinct(F.split("line", " "))
-    hashes = dict(lines.select("node", F.transform(words, lambda w: F.xxhash64(w))).collect())
-    for node, (low, high) in fingerprints(lines, 2).collect():
-        votes = [sum(each >> bit & 1 for each in hashes[node]) for bit in range(2 * BLOCK_BITS)]
-        majority = sum((2 * count > len(hashes[node])) << bit for bit, count in enumerate(votes))
-        assert high << BLOCK_BITS | low == majority
+def voters(line, block, n_blocks):
+    words = list(dict.fromkeys(line.split()))
+    if len(words) < n_blocks:
+        return words
+    most = len(words) * (n_blocks - 1) // n_blocks
+    n_voters = most - most % 2 ** max(most.bit_length() - 4, 0)
+    gap = words[block * n_voters // (n_blocks - 1) :][: len(words) - n_voters]
+    return [w for w in words if w not in gap or 5 * len(w.encode()) > len(line.encode())]
+
+
+def are_candidates(blocks, others):
+    apart = [(a ^ b).bit_count() for a, b in zip(blocks, others)]
+    return 0 in apart and 4 * sum(apart) <= BLOCK_BITS * len(blocks)
+
+
+def test_each_block_is_the_majority_of_its_voters_bits(table):
+    texts = [prose(size, size) for size in (1, 2, 5, 6, 7, 41, 300, 330, 3000)]
+    texts += ["again and again", f"a b c d {'e' * 30} f g h"]
+    lines = table("node long, line string", list(enumerate(texts)))
+    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
+    hashed = F.array(*(F.xxhash64(F.xxhash64("word"), F.lit(n)) for n in range(3)))
+    hashes = dict(words.select("word", hashed).collect())
+    for node, blocks in fingerprints(lines, 6, 0.8).collect():
+        for n, block in enumerate(blocks):
+            ballots = [hashes[w][n // 2] >> n % 2 * BLOCK_BITS for w in voters(texts[node], n, 6)]
+            votes = [sum(each >> bit & 1 for each in ballots) for bit in range(BLOCK_BITS)]
+            assert block == sum((2 * ayes > len(ballots)) << bit for bit, ayes in enumerate(votes))
+
+
+def test_one_changed_word_is_found_in_short_and_long_lines(table):
+    sizes, n_trials = (8, 10, 20, 50, 200), 200
+    originals = [prose(size * n_trials + n, size) for size in sizes for n in range(n_trials)]
+    texts = originals + [edited(text, n, 1) for n, text in enumerate(originals)]
+    lines = table("node long, line string", list(enumerate(texts)))
+    blocks = dict(fingerprints(lines, 6, 0.8).collect())
+    found = [are_candidates(blocks[n], blocks[n + len(originals)]) for n in range(len(originals))]
+    assert np.reshape(found, (len(sizes), n_trials)).mean(axis=1).min() >= 0.95
+
+
+def test_lines_that_differ_in_a_long_code_do_not_crowd_into_one_block(table):
+    codes = [prose(n, 6).replace(" ", "") for n in range(500)]
+    rows = [(n, f"the key for this visit is {code}") for n, code in enumerate(codes)]
+    prints = fingerprints(table("node long, line string", rows), 6, 0.8).collect()
+    assert max(Counter(pair for row in prints for pair in enumerate(row.blocks)).values()) < 25
 
 
 def test_groups_equal_those_of_all_pairs_that_share_a_block(table):
-    words = prose(2, 40).split()
+    words, few = prose(2, 40).split(), prose(3, 5).split()
     orders = [words, words[::-1], words[20:] + words[:20], words[2:] + words[:2]]
     texts = sorted({edited(" ".join(o), n, n % 3) for o in orders for n in range(14)})
+    # These have one fingerprint and form many groups, more than a block has deputies.
+    reordered = [" ".join(order) for order in permutations(few)][::4]
+    texts += reordered + [f"{line} {min(few, key=len)}" for line in reordered]
     lines = table("node long, line string", list(enumerate(texts)))
-    blocks = dict(fingerprints(lines, 4).collect())
-
-    def is_candidate(i, j):
-        apart = [(a ^ b).bit_count() for a, b in zip(blocks[i], blocks[j])]
-        return 0 in apart and sum(apart) <= BLOCK_BITS
+    blocks = dict(fingerprints(lines, 6, 0.8).collect())
 
-    candidates = [pair for pair in combinations(blocks, 2) if is_candidate(*pair)]
+    pairs = combinations(blocks, 2)
+    candidates = [(i, j) for i, j in pairs if are_candidates(blocks[i], blocks[j])]
     expected = [(i, j) for i, j in candidates if alike(texts[i], texts[j])]
-    assert 10 < len(expected) < len(candidates)
-    found = similar_lines(lines, 4, 0.8).collect()
+    assert len(reordered) < len(expected) < len(candidates)
+    found = similar_lines(lines, 6, 0.8).collect()
     assert least_reachable(blocks, found) == least_reachable(blocks, expected)
 
 
+def test_a_family_led_by_a_stranger_is_not_expanded_into_its_pairs(table, monkeypatch):
+    words = ["aaa", "bbb", "ccc", "ddd", "eee"]
+    family = [" ".join([*words * 6, *ending]) for ending in product(words, repeat=4)]
+    lines = table("node long, line string", list(enumerate([" ".join(words), *family])))
+    n_compared, verified = [], simhash._verified
+
+    def counting(candidates, *arguments):
+        n_compared.append(candidates.count())
+        return verified(candidates, *arguments)
+
+    monkeypatch.setattr(simhash, "_verified", counting)
+    groups = least_reachable(range(len(family) + 1), similar_lines(lines, 6, 0.8).collect())
+    assert Counter(groups.values()) == {0: 1, 1: len(family)}
+    assert sum(n_compared) < 25 * len(family)
+
+
 def test_the_shortcuts_to_edit_similarity_are_exact(table):
     draw = random.Random(3)
 
