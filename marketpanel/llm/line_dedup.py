@@ -39,9 +39,12 @@ def dedup_lines(docs: DataFrame, *, similarity: float = 0.8, n_blocks: int = 6)
 
 
 def _first_occurrences(docs: DataFrame) -> DataFrame:
-    """Each distinct normalised `line`, and the `place` where it first stands."""
+    """Each distinct normalised `line`, and the `place` where it first stands.
+
+    All lines without words make one empty line, which is cheaper than to search each for a word.
+    """
     split = F.posexplode(F.split("text", "\n")).alias("number", "line")
-    lines = docs.select("doc_id", "text_hash", split).where(F.col("line").rlike(WORD_CHARACTER))
+    lines = docs.select("doc_id", "text_hash", split)
     place = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash", "number")
     lines = lines.select(plain_words(F.col("line")).alias("line"), place.alias("place"))
 
@@ -55,7 +58,7 @@ def _only(numbers: Column) -> Column:
 
     def pick(lines: Column) -> Column:
         wordless = F.transform(lines, lambda line, n: F.when(~line.rlike(WORD_CHARACTER), n))
-        staying = F.concat(F.coalesce(numbers, F.array()), F.array_compact(wordless))
+        staying = F.array_union(F.coalesce(numbers, F.array()), F.array_compact(wordless))
         return F.array_join(F.transform(F.sort_array(staying), lambda n: lines[n]), "\n")
 
     return let(F.split("text", "\n"), pick)

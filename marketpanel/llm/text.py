@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 # Letters with their accents, and digits, of any script.
 WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
-_SEPARATOR = r"[^\p{L}\p{M}\p{N}]"
+
+# Most runs are one space already; not matching those saves most of the replacements. Letters are
+# ruled out first as they are the commonest. The digit 𝟘, which takes two UTF-16 units, makes Java
+# look back by a whole code point.
+_WHITE_SPACE_RUN = r"\s(?:\s+|(?<! ))"
+_SEPARATOR_RUN = r"\P{L}(?<! (?=\p{L}))(?<![\p{M}\p{N}𝟘])[^\p{L}\p{M}\p{N}]*"
 
 
 def text_or_empty() -> Column:
@@ -27,19 +32,14 @@ def word_count(text: Column) -> Column:
 
 def single_spaced(text: Column) -> Column:
     """A text with each run of ASCII white space replaced by one space."""
-    return _runs_to_space(text, r"\s")
+    return F.regexp_replace(text, _WHITE_SPACE_RUN, " ")
 
 
 def plain_words(text: Column) -> Column:
     """A text's words in lower case, without punctuation and with one space between them."""
-    return F.trim(_runs_to_space(F.lower(text), _SEPARATOR))
+    return F.trim(F.regexp_replace(F.lower(text), _SEPARATOR_RUN, " "))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with the value computed once even if a loop over an array uses it."""
     return F.transform(F.array(value), body)[0]
-
-
-def _runs_to_space(text: Column, characters: str) -> Column:
-    """Most runs are one space already; not matching those saves most of the replacements."""
-    return F.regexp_replace(text, f"{characters}(?:{characters}+|(?<! ))", " ")
