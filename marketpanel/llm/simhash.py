@@ -24,6 +24,7 @@ BLOCK_BITS = 30
 _HASH_BITS = 2 * BLOCK_BITS
 _LINES_PER_SALT = 1000
 _DEPUTIES = 8
+_PIECE_LENGTH = 150
 
 # The number of voters is rounded down to this many bits, so that one more word seldom changes it.
 _VOTER_BITS = 4
@@ -93,21 +94,19 @@ def similar_lines(lines: DataFrame, n_blocks: int, similarity: float) -> DataFra
 def within_edit_similarity(one: Column, other: Column, similarity: float) -> Column:
     """Whether 1 - Levenshtein distance / greater length reaches `similarity`.
 
-    The distance takes quadratic time, so exact shortcuts go first. Editing word by word gives an
-    upper bound, the words with which both lines begin or end do not change the distance, and a
-    small distance is found sooner under a small limit.
+    The distance takes quadratic time, so exact shortcuts go first. Editing word by word or piece
+    by piece gives an upper bound, and the words with which both lines begin or end do not change
+    the distance.
     """
     limit = _most_edits(F.greatest(F.length(one), F.length(other)), similarity)
 
     def word_edits(word: Column, rival: Column) -> Column:
-        return F.coalesce(F.levenshtein(word, rival), F.length(F.coalesce(word, rival)) + 1)
+        replaced = F.when(word == rival, 0).otherwise(F.levenshtein(word, rival))
+        return F.coalesce(replaced, F.length(F.coalesce(word, rival)) + 1)
 
     def within_limit(pair: Column) -> Column:
-        few, all_allowed = (
-            F.call_function("levenshtein", pair[0], pair[1], edits) >= 0
-            for edits in (F.shiftright(limit, 3), limit)
-        )
-        return few | all_allowed
+        distance = F.call_function("levenshtein", pair[0], pair[1], limit)
+        return (_edits_by_piece(pair) <= limit) | (distance >= 0)
 
     by_word = F.zip_with(F.split(one, " "), F.split(other, " "), word_edits)
     upper_bound = F.aggregate(by_word, F.lit(0), lambda total, edits: total + edits)
@@ -121,6 +120,26 @@ def _most_edits(length: Column, similarity: float) -> Column:
     return F.floor(length * (1 - similarity) + 1e-9).cast("int")
 
 
+def _edits_by_piece(pair: Column) -> Column:
+    """Cut two lines into equally many pieces, and add up the distances between those."""
+    n_pieces = pieces_for(F.greatest(F.length(pair[0]), F.length(pair[1])), _PIECE_LENGTH)
+
+    def piece(line: Column, number: Column, count: Column) -> Column:
+        def cut(length: Column) -> Column:
+            start, end = (F.floor(length * n / count).cast("int") for n in (number - 1, number))
+            return F.substr(line, start + 1, end - start)
+
+        return let(F.length(line).cast("long"), cut)
+
+    def add_up(count: Column) -> Column:
+        def add(total: Column, number: Column) -> Column:
+            return total + F.levenshtein(*(piece(pair[side], number, count) for side in (0, 1)))
+
+        return F.aggregate(F.sequence(F.lit(1), count), F.lit(0), add)
+
+    return let(n_pieces, add_up)
+
+
 def _without_common_start(pair: Column) -> Column:
     same = F.zip_with(F.split(pair[0], " "), F.split(pair[1], " "), lambda a, b: a.eqNullSafe(b))
     n_words = F.greatest(F.array_position(same, False) - 1, F.lit(0)).cast("int")

@@ -145,6 +145,9 @@ def test_the_shortcuts_to_edit_similarity_are_exact(table):
         return " ".join(draw.choices(["a", "ab", "é", "b🙂a"], k=draw.randint(1, 7)))
 
     pairs = [(line(), line()) for _ in range(3000)] + [("abcde", "abcdx"), ("a b", "a b")]
+    for n in range(40):
+        long_line = prose(n, 120)
+        pairs.append((long_line, " ".join(edited(long_line, n, n).split()[n % 7 :])))
     verdicts = [within_edit_similarity(F.col("a"), F.col("b"), share) for share in (0.8, 0.6)]
     for one, other, *found in table("a string, b string", pairs).select("*", *verdicts).collect():
         assert found == [alike(one, other, 80), alike(one, other, 60)], (one, other)
