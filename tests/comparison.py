@@ -1,7 +1,6 @@
 """Comparing a job's rows with those of its SQL statement."""
 
 import os
-from dataclasses import fields
 from pathlib import Path
 
 import duckdb
@@ -9,8 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marketpanel import Locations
-
 
 def sample_data(name: str) -> str:
     """The folder of one of the sample data sets."""
@@ -18,12 +15,11 @@ def sample_data(name: str) -> str:
 
 
 def run_sql(query: str, folder: str) -> pa.Table:
-    """Run a query in DuckDB over the inputs in a folder."""
+    """Run a query in DuckDB over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in fields(Locations):
-            path = Path(folder, f"{table.name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).to_table(table.name)
+            connection.read_parquet(str(files)).to_table(path.stem)
         return connection.sql(query).to_arrow_table()
 
 
