@@ -7,7 +7,7 @@ import math
 import random
 from datetime import timedelta
 
-from tests.feeds import BILLION, UK_SERIES, US_SERIES, bar, macro_file, profile, utc, weekdays
+from tests.feeds import BILLION, UK_SERIES, US_SERIES, bar, macro_file, profile, rate, utc, weekdays
 
 DAYS = weekdays("2015-12-01", "2026-01-16")
 
@@ -63,6 +63,7 @@ def tables() -> dict[str, list[tuple]]:
         "ticker_list": [(entry,) for entry in entries],
         "sector_overrides": OVERRIDES,
         "sector_quotas": QUOTAS,
+        "exchange_rates": _exchange_rates(rng),
     }
 
 
@@ -165,6 +166,17 @@ def _macro_files(rng: random.Random) -> list[tuple]:
     ]
 
 
+def _exchange_rates(rng: random.Random) -> list[tuple]:
+    """The pound starts late, misses some month ends and stops before the other currencies."""
+    quoted = [*DAYS[400:900], *DAYS[960:-60]]
+    pound = [rate(str(when), round(rng.uniform(0.9, 1.4), 4), "2025-11-01") for when in quoted]
+    faults = (None, math.nan, math.inf, 0.0, -1.0)
+    faulty = [rate(str(when), faults[n % len(faults)]) for n, when in enumerate(DAYS[::7])]
+    revised = [rate(str(when), 1.5, "2026-01-01") for when in quoted[::11]]
+    others = [rate("2015-12-01", 0.012, currency="GBp"), rate("2026-01-16", 7.0, currency="ZZZ")]
+    return [*pound, *pound[:5], *faulty, *revised, *others]
+
+
 def _bar_files() -> list[tuple]:
     header = "Date,Open,Close,Volume\n"
     lines = [
