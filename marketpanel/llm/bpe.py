@@ -32,6 +32,8 @@ from marketpanel.llm.text import text_or_empty
 from marketpanel.operators.rows import literal_rows
 
 BLOCK_BYTES = 48 << 20
+TABLE_BYTES = 256 << 20
+_ENTRY_OVERHEAD_BYTES = 128
 _MOST_BLOCKS_PER_TASK = 1 << 24
 _ROWS_PER_BATCH = 1000
 # Tokens pass through the join with their pieces several to a row; a row costs more than a look-up.
@@ -39,12 +41,22 @@ _TOKENS_PER_ROW = 8
 _SPACING_PROBE = " It's 12  words,\tsplit\r\nat\x0bwhite\x0cspace. "
 
 
-def encode(docs: DataFrame, tokenizer_file: str, *, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    tokenizer_file: str,
+    *,
+    block_bytes: int = BLOCK_BYTES,
+    table_bytes: int = TABLE_BYTES,
+) -> DataFrame:
     """Replace each document's `text` by its token `ids`; a null or empty text has none.
 
     The ids are those of the `tokenizers` library, without special tokens added, truncation or
     padding. The tokenizer, a JSON file on the submitting machine, must drop white space between
-    words. The word table has one part per shuffle partition, which a task holds in memory.
+    words.
+
+    The word table has one part per shuffle partition, which a task holds in memory. A part that
+    outgrows `table_bytes` starts afresh and encodes some words again, to the same ids. More
+    shuffle partitions avoid that.
     """
     tokenizer = _word_tokenizer(tokenizer_file)
     id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
@@ -60,7 +72,7 @@ def encode(docs: DataFrame, tokenizer_file: str, *, block_bytes: int = BLOCK_BYT
 
     word_lists = blocks.where(F.col("part").isNotNull()).select("block", "part", "words")
     answers = word_lists.repartitionById(n_parts, "part").mapInArrow(
-        partial(_answer_from_word_table, tokenizer.to_str(), id_type),
+        partial(_answer_from_word_table, tokenizer.to_str(), id_type, table_bytes),
         "block long, part int, lengths binary, ids binary",
     )
     documents = blocks.where(F.col("part").isNull()).select("block", "row", "positions")
@@ -153,20 +165,34 @@ def _split_block(texts: pa.RecordBatch, n_parts: int) -> pa.Table:
     return pa.concat_tables([pa.table(documents), pa.table(word_lists)], promote_options="default")
 
 
+class _WordTable:
+    """One part of the corpus's word table: the packed ids of the words that a task has seen."""
+
+    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype, room: int):
+        self._tokenizer, self._id_type, self._room = tokenizer, id_type, room
+        self._ids: dict[str, bytes] = {}
+        self._size = 0
+
+    def look_up(self, words: list[str]) -> list[bytes]:
+        """Each word's ids, encoding those words that are new."""
+        if self._size > self._room:
+            self._ids, self._size = {}, 0
+        new = [word for word in words if word not in self._ids]
+        for word, tokens in zip(new, _ids_of(self._tokenizer, new)):
+            self._ids[word] = packed = np.array(tokens, self._id_type).tobytes()
+            self._size += len(word) + len(packed) + _ENTRY_OVERHEAD_BYTES
+        return [self._ids[word] for word in words]
+
+
 def _answer_from_word_table(
-    definition: str, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+    definition: str, id_type: np.dtype, table_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each list of words, how many ids each word has, and all of the ids in a row."""
-    tokenizer = Tokenizer.from_str(definition)
-    table: dict[str, bytes] = {}
+    table = _WordTable(Tokenizer.from_str(definition), id_type, table_bytes)
     for batch in batches:
         lengths, ids = [], []
         for stretch in batch["words"]:
-            words = stretch.as_py().split(" ")
-            new = [word for word in words if word not in table]
-            for word, tokens in zip(new, _ids_of(tokenizer, new)):
-                table[word] = np.array(tokens, id_type).tobytes()
-            found = [table[word] for word in words]
+            found = table.look_up(stretch.as_py().split(" "))
             lengths.append((np.fromiter(map(len, found), np.int32) // id_type.itemsize).tobytes())
             ids.append(b"".join(found))
         answers = {"block": batch["block"], "part": batch["part"], "lengths": lengths, "ids": ids}

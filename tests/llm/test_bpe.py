@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from marketpanel.llm import bpe
 from marketpanel.llm.queries import standard_tokenizer
-from tests.llm.corpora import odd_rows
+from tests.llm.corpora import odd_rows, prose
 from tests.llm.results import plan_of, rows_of
 
 AWKWARD_PIECES = [
@@ -37,6 +37,14 @@ def test_round_trip_equals_the_library_across_blocks_and_batches(documents, sett
     assert "Bucketed: true" in plan_of(encoded)
 
 
+def test_a_word_table_that_overflows_gives_the_same_ids(documents):
+    rows = [(n, prose(n % 7, 50), "a") for n in range(60)]
+    encoded = bpe.encode(documents(rows), standard_tokenizer(), block_bytes=1000, table_bytes=3000)
+    library = Tokenizer.from_file(standard_tokenizer())
+    expected = {n: library.encode(text, add_special_tokens=False).ids for n, text, _ in rows}
+    assert dict(encoded.select("doc_id", "ids").collect()) == expected
+
+
 def test_decoding_skips_unknown_ids_and_shuffles_nothing(table):
     rows = [(1, [0, None, 10**6, 256, -1]), (2, []), (3, None), (None, [49407])]
     decoded = bpe.decode(table("doc_id long, ids array<int>", rows), standard_tokenizer())
