@@ -9,13 +9,19 @@ In a short line, one word sways bits in every block. Each block therefore has it
 of the words that abstain from it. The gaps cover the line, so wherever a word is changed, one block
 does not notice. A gap is about as long as the edits that like lines may have, so lines that share a
 block are nearly always alike.
+
+Changes far apart sway every block of the fingerprint. So that such lines meet too, each of a line's
+`stretch_keys` counts as one more block.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.llm.frames import pieces_for
 from marketpanel.llm.staging import shuffle_partitions, stage
+from marketpanel.llm.stretches import most_edits, stretch_keys
 from marketpanel.llm.text import let
 from marketpanel.operators.components import connected_components, with_component
 from marketpanel.operators.joins import broadcast_if_small, look_up
@@ -29,8 +35,12 @@ _PIECE_LENGTH = 150
 # The number of voters is rounded down to this many bits, so that one more word seldom changes it.
 _VOTER_BITS = 4
 
-# Lines that share a block by chance differ in about half of their other bits.
-_MOST_BITS_APART = 0.25
+# In a line of fewer distinct words, a few edits can sway any number of the fingerprint's bits.
+_TELLING_WORDS = 16
+
+# Replacing a word edits about this share of its length, as its space and some letters stay.
+_EDITS_PER_REPLACED = 0.75
+_STANDARD_DEVIATIONS = 3.5
 
 # Votes are counted in lanes, several to an integer. Narrow lanes take a third as many sums, and
 # hold the votes of any line up to this many bytes. Both widths give the same fingerprint.
@@ -57,9 +67,9 @@ def fingerprints(lines: DataFrame, n_blocks: int, similarity: float) -> DataFram
 def similar_lines(lines: DataFrame, n_blocks: int, similarity: float) -> DataFrame:
     """Links (`node`, `other`) that connect the distinct lines into their groups.
 
-    Two lines are alike if their fingerprints share a block and three quarters of all bits, and
-    their edit similarity is at least `similarity`. Lines that are already connected need not be
-    compared, so a family of variants takes linear time:
+    Two lines are alike if their edit similarity is at least `similarity`. They are compared if they
+    share a block, unless their lengths or fingerprints are too far apart for it. Lines that are
+    already connected need not be compared, so a family of variants takes linear time:
 
     1. The lines of a block are compared with one of them, its leader.
     2. A few of those that are unlike it, its deputies, are compared with the whole block. That
@@ -67,19 +77,21 @@ def similar_lines(lines: DataFrame, n_blocks: int, similarity: float) -> DataFra
     3. In the other blocks, the lines outside the largest group are compared with all.
     """
     prints = stage(fingerprints(lines, n_blocks, similarity))
-    members = stage(_shared_blocks(prints))
-    involved = broadcast_if_small(stage(members.select("node").distinct()))
-    texts = stage(lines.select("node", "line").join(involved, "node", "left_semi"))
+    texts = lines.select("node", "line")
+    shared = stage(_shared_blocks(texts, prints, similarity))
+    members = stage(shared.join(_outlines(texts, prints), "node"))
+    close = _may_be_alike(n_blocks, similarity)
 
     followers = members.where(F.col("node") != F.col("leader"))
     leaders = members.where(F.col("node") == F.col("leader"))
-    to_leaders = stage(_verified(_candidates(followers, leaders, ["block"]), texts, similarity))
+    to_leaders = _candidates(followers, leaders, ["block"], close)
+    to_leaders = stage(_verified(to_leaders, texts, similarity))
 
     settled = to_leaders.select(F.col("other").alias("node"), F.col("node").alias("leader"))
     loose = stage(followers.join(settled, ["node", "leader"], "left_anti"))
     loose = look_up(loose, loose.groupBy("block").agg(F.count("*").alias("n_loose")), ["block"])
     is_deputy = F.pmod(F.xxhash64("node"), F.col("n_loose")) < _DEPUTIES
-    to_deputies = _candidates_in_tiles(loose.where(is_deputy), followers)
+    to_deputies = _candidates_in_tiles(loose.where(is_deputy), followers, close)
     links = to_leaders.union(stage(_verified(to_deputies, texts, similarity)))
 
     unfinished = stage(loose.where(~is_deputy).select("block").distinct())
@@ -87,7 +99,7 @@ def similar_lines(lines: DataFrame, n_blocks: int, similarity: float) -> DataFra
         return links
     crowd = followers.join(broadcast_if_small(unfinished), "block", "left_semi")
     crowd = stage(with_component(crowd, connected_components(links), "node", "group"))
-    to_strays = _candidates_in_tiles(_outside_largest_group(crowd), crowd)
+    to_strays = _candidates_in_tiles(_outside_largest_group(crowd), crowd, close)
     return links.union(_verified(to_strays, texts, similarity))
 
 
@@ -98,7 +110,7 @@ def within_edit_similarity(one: Column, other: Column, similarity: float) -> Col
     by piece gives an upper bound, and the words with which both lines begin or end do not change
     the distance.
     """
-    limit = _most_edits(F.greatest(F.length(one), F.length(other)), similarity)
+    limit = most_edits(F.greatest(F.length(one), F.length(other)), similarity)
 
     def word_edits(word: Column, rival: Column) -> Column:
         replaced = F.when(word == rival, 0).otherwise(F.levenshtein(word, rival))
@@ -116,10 +128,6 @@ def within_edit_similarity(one: Column, other: Column, similarity: float) -> Col
     return quick_verdict.otherwise(let(middles, within_limit))
 
 
-def _most_edits(length: Column, similarity: float) -> Column:
-    return F.floor(length * (1 - similarity) + 1e-9).cast("int")
-
-
 def _edits_by_piece(pair: Column) -> Column:
     """Cut two lines into equally many pieces, and add up the distances between those."""
     n_pieces = pieces_for(F.greatest(F.length(pair[0]), F.length(pair[1])), _PIECE_LENGTH)
@@ -158,12 +166,12 @@ def _ballots(lines: DataFrame, n_blocks: int, similarity: float) -> DataFrame:
     All blocks of a line have equally many voters outside their gap: its first and its last words.
     """
     words = F.array_distinct(F.split("line", " ")).alias("words")
-    most_edits = _most_edits(F.octet_length("line"), similarity).alias("most_edits")
+    limit = most_edits(F.octet_length("line"), similarity).alias("most_edits")
     n_words = F.array_size("words")
     most_voters = n_words - pieces_for(n_words, n_blocks)
     step = F.pow(2, F.greatest(F.length(F.bin(most_voters)) - _VOTER_BITS, F.lit(0))).cast("int")
     voters = F.when(n_words < n_blocks, n_words).otherwise(most_voters - most_voters % step)
-    sized = lines.select("node", words, most_edits).withColumn("voters", voters.cast("long"))
+    sized = lines.select("node", words, limit).withColumn("voters", voters.cast("long"))
     starts = {f"start{n}": F.expr(f"{n} * voters div {n_blocks - 1}") for n in range(n_blocks)}
     gaps = sized.withColumns(starts | {"gap": n_words - F.col("voters")})
 
@@ -209,13 +217,41 @@ def _majority_bits(ballots: DataFrame, n_hashes: int, lane: int) -> DataFrame:
     return votes.selectExpr("node", f"CAST(array({', '.join(blocks)}) AS array<int>) AS blocks")
 
 
-def _shared_blocks(prints: DataFrame) -> DataFrame:
+def _shared_blocks(texts: DataFrame, prints: DataFrame, similarity: float) -> DataFrame:
     """A row for each line and `block` that it shares, with the block's `leader` and `count`."""
     blocks = prints.select("*", F.posexplode("blocks").alias("number", "value"))
     block = F.shiftleft(F.col("number").cast("long"), BLOCK_BITS) + F.col("value")
-    blocks = blocks.select("node", "blocks", block.alias("block"))
-    sizes = blocks.groupBy("block").agg(F.min("node").alias("leader"), F.count("*").alias("count"))
-    return blocks.join(broadcast_if_small(stage(sizes.where(F.col("count") > 1))), "block")
+    stretches = texts.select("node", F.explode(stretch_keys(F.col("line"), similarity)))
+    blocks = blocks.select("node", block.alias("block")).union(stretches)
+
+    # Most blocks hold one line, so counting them apart would only shuffle every row twice.
+    whole = Window.partitionBy("block")
+    sizes = {"leader": F.min("node").over(whole), "count": F.count("*").over(whole)}
+    return blocks.withColumns(sizes).where(F.col("count") > 1)
+
+
+def _outlines(texts: DataFrame, prints: DataFrame) -> DataFrame:
+    """As each line's `outline`: its `length`, its `blocks`, and whether those are `telling`."""
+    telling = F.array_size(F.array_distinct(F.split("line", " "))) >= _TELLING_WORDS
+    sizes = texts.select("node", F.length("line").alias("length"), telling.alias("telling"))
+    outline = F.struct("length", "telling", "blocks").alias("outline")
+    return sizes.join(prints, "node").select("node", outline)
+
+
+def _may_be_alike(n_blocks: int, similarity: float) -> Column:
+    """Whether lines with the outlines `outline` and `theirs` are worth comparing.
+
+    A bit differs with the probability angle / pi, where the angle is that between the sets of
+    words. The bound is for a line whose edits all go into replacing words, with room for chance.
+    """
+    one, other, n_bits = F.col("outline"), F.col("theirs"), n_blocks * BLOCK_BITS
+    share = math.acos(max(1 - (1 - similarity) / _EDITS_PER_REPLACED, 0)) / math.pi
+    most_bits = n_bits * share + _STANDARD_DEVIATIONS * math.sqrt(n_bits * share * (1 - share))
+    apart = (one["blocks"][n].bitwiseXOR(other["blocks"][n]) for n in range(n_blocks))
+    bits = sum(map(F.bit_count, apart))
+    limit = most_edits(F.greatest(one["length"], other["length"]), similarity)
+    lengths_agree = F.abs(one["length"] - other["length"]) <= limit
+    return lengths_agree & (~(one["telling"] & other["telling"]) | (bits <= most_bits))
 
 
 def _outside_largest_group(members: DataFrame) -> DataFrame:
@@ -225,29 +261,28 @@ def _outside_largest_group(members: DataFrame) -> DataFrame:
     return look_up(members, largest, ["block"]).where(F.col("group") != F.col("largest"))
 
 
-def _candidates_in_tiles(some: DataFrame, members: DataFrame) -> DataFrame:
+def _candidates_in_tiles(some: DataFrame, members: DataFrame, close: Column) -> DataFrame:
     """Candidates between some lines and all of their blocks, a large block being cut by a salt."""
     n_salts = pieces_for(F.col("count"), _LINES_PER_SALT)
     everywhere = some.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     salted = members.withColumn("salt", F.pmod(F.hash("node"), n_salts))
-    return _candidates(everywhere, salted, ["block", "salt"])
+    return _candidates(everywhere, salted, ["block", "salt"], close)
 
 
-def _candidates(some: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
-    """The distinct pairs, smaller node first, that share the keys and most of their bits."""
-    others = others.select(*keys, F.col("node").alias("other"), F.col("blocks").alias("theirs"))
-    apart = F.zip_with("blocks", "theirs", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    distance = F.aggregate(apart, F.lit(0), lambda total, bits: total + bits)
-    close = distance <= F.size("blocks") * (BLOCK_BITS * _MOST_BITS_APART)
+def _candidates(some: DataFrame, others: DataFrame, keys: list[str], close: Column) -> DataFrame:
+    """The distinct pairs, smaller node first, that share the keys and are `close`."""
+    others = others.select(*keys, F.col("node").alias("other"), F.col("outline").alias("theirs"))
     pairs = some.join(others, keys).where((F.col("node") != F.col("other")) & close)
     ends = [F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")]
-
-    # Pairs are small but slow to verify, so they must not be coalesced by their size.
-    n_tasks = shuffle_partitions(some.sparkSession)
-    return pairs.select(ends).repartition(n_tasks, "node", "other").distinct()
+    return stage(pairs.select(ends).distinct())
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    involved = candidates.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    texts = stage(texts.join(broadcast_if_small(stage(involved)), "node", "left_semi"))
+
+    # Pairs are small but slow to verify, so they must not be coalesced by their size.
+    candidates = candidates.repartition(shuffle_partitions(texts.sparkSession), "node", "other")
     pairs = candidates.join(texts, "node").join(texts.toDF("other", "rival"), "other")
     alike = within_edit_similarity(F.col("line"), F.col("rival"), similarity)
     return pairs.where(alike).select("node", "other")

@@ -7,7 +7,7 @@ from itertools import combinations, permutations, product
 import numpy as np
 from pyspark.sql import functions as F
 
-from marketpanel.llm import simhash
+from marketpanel.llm import queries, simhash
 from marketpanel.llm.line_dedup import dedup_lines
 from marketpanel.llm.simhash import (
     BLOCK_BITS,
@@ -15,6 +15,8 @@ from marketpanel.llm.simhash import (
     similar_lines,
     within_edit_similarity,
 )
+from marketpanel.llm.text import plain_words
+from tests.comparison import sample_data
 from tests.llm.corpora import edited, least_reachable, odd_rows, prose
 from tests.llm.results import rows_of
 
@@ -104,7 +106,7 @@ def test_lines_that_differ_in_a_long_code_do_not_crowd_into_one_block(table):
     assert max(Counter(pair for row in prints for pair in enumerate(row.blocks)).values()) < 25
 
 
-def test_groups_equal_those_of_all_pairs_that_share_a_block(table):
+def test_groups_equal_those_of_all_alike_pairs(table):
     words, few = prose(2, 40).split(), prose(3, 5).split()
     orders = [words, words[::-1], words[20:] + words[:20], words[2:] + words[:2]]
     texts = sorted({edited(" ".join(o), n, n % 3) for o in orders for n in range(14)})
@@ -119,7 +121,54 @@ def test_groups_equal_those_of_all_pairs_that_share_a_block(table):
     expected = [(i, j) for i, j in candidates if alike(texts[i], texts[j])]
     assert len(reordered) < len(expected) < len(candidates)
     found = similar_lines(lines, 6, 0.8).collect()
-    assert least_reachable(blocks, found) == least_reachable(blocks, expected)
+    every = [(i, j) for i, j in combinations(blocks, 2) if alike(texts[i], texts[j])]
+    assert least_reachable(blocks, found) == least_reachable(blocks, every)
+
+
+def scattered(line, seed, words):
+    """A line with words replaced, added and dropped all over it, for as long as it stays alike."""
+    draw, variant = random.Random(seed), line
+    while True:
+        changed = variant.split()
+        place = draw.randrange(len(changed))
+        n_old, n_new = draw.choice([(1, 1), (1, 1), (0, 1), (1, 0)])
+        changed[place : place + n_old] = draw.choices(words, k=n_new)
+        if not alike(line, " ".join(changed)):
+            return variant
+        variant = " ".join(changed)
+
+
+def test_recall_of_scattered_changes_against_all_pairs_of_sample_lines(spark, table):
+    docs = queries.read_table(spark, sample_data("sf0.001"), "documents")
+    split = docs.select(F.explode(F.split("text", "\n")).alias("line"))
+    sample = {line for (line,) in split.select(plain_words(F.col("line"))).collect()}
+    originals = random.Random(0).sample(sorted(line for line in sample if 0 < len(line) < 400), 300)
+    words = " ".join(originals).split()
+    texts = sorted({*originals, *(scattered(line, n, words) for n, line in enumerate(originals))})
+    lines = table("node long, line string", list(enumerate(texts)))
+
+    pairs = lines.join(lines.toDF("other", "rival"), F.col("node") < F.col("other"))
+    limit = "int(greatest(length(line), length(rival)) div 5)"
+    every = pairs.where(f"levenshtein(line, rival, {limit}) >= 0").select("node", "other").collect()
+    groups = least_reachable(range(len(texts)), similar_lines(lines, 6, 0.8).collect())
+    true_groups = least_reachable(range(len(texts)), every)
+    assert len(every) > 250
+    assert np.mean([groups[i] == groups[j] for i, j in every]) >= 0.98
+    assert all(true_groups[node] == true_groups[first] for node, first in groups.items())
+
+
+def test_variants_of_short_lines_and_of_lines_without_spaces_go(documents):
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E00 + 150)))
+    variants = {
+        "colour": "color",
+        "privacy policy": "privicy polcy",
+        "abcdefghijklmnop": "abcXefgYijkZmnop",
+        "subscribe to the newsletter": "subscribe to our newsletters",
+        unspaced: "".join("x" if n % 30 == 9 else sign for n, sign in enumerate(unspaced)),
+    }
+    rows = [(1, "\n".join(variants), "a"), (2, "\n".join([*variants.values(), "collar"]), "a")]
+    expected = Counter([rows[0][:2], (2, "collar")])
+    assert rows_of(dedup_lines(documents(rows)), "doc_id", "text") == expected
 
 
 def test_a_family_led_by_a_stranger_is_not_expanded_into_its_pairs(table, monkeypatch):
