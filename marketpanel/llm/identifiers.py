@@ -54,12 +54,11 @@ KINDS = (
 )
 
 
-def find_identifiers(texts: DataFrame, context_words: int) -> DataFrame:
+def find_identifiers(texts: DataFrame) -> DataFrame:
     """The valid identifiers in rows of `key` and `text`, once for each distinct key.
 
     A row has the `kind` as a position in `KINDS`, `start` and `end` in code points, a hash of the
-    value as `entity`, the text's number of `copies`, and as `context` up to `context_words` on
-    either side, as far as the next candidate of that kind. Each kind's candidates are the leftmost
+    value as `entity`, and the text's number of `copies`. Each kind's candidates are the leftmost
     ones that do not overlap; one that fails its test is dropped and not searched again.
     """
     text = F.col("text")
@@ -67,9 +66,6 @@ def find_identifiers(texts: DataFrame, context_words: int) -> DataFrame:
     cuts = texts.where(text.rlike("[0-9@]"))
     cuts = cuts.select("key", F.posexplode(F.array(*by_kind)).alias("kind", "cuts"))
 
-    def words(gap: Column, count: int) -> Column:
-        return F.substring_index(F.trim(F.regexp_replace(gap, r"\s+", " ")), " ", count)
-
     def entity(match: Column) -> Column:
         values = [
             F.when((F.col("kind") == number) & kind.is_valid(match), kind.canonical(match))
@@ -78,26 +74,24 @@ def find_identifiers(texts: DataFrame, context_words: int) -> DataFrame:
         return let(F.coalesce(*values), lambda v: F.when(v.isNotNull(), F.xxhash64("kind", v)))
 
     def details(cut: Column) -> Column:
-        around = [words(cut["before"], -context_words), words(cut["after"], context_words)]
-        context = F.concat_ws(" ", *around).alias("context")
         return let(
             entity(cut["match"]),
-            lambda found: F.when(found.isNotNull(), F.struct(found.alias("entity"), context)),
+            lambda found: F.when(found.isNotNull(), F.struct(found.alias("entity"))),
         )
 
     return locate(cuts, details)
 
 
 def cut_at(text: Column, pattern: str) -> Column:
-    """Each `match` of a pattern, with the stretches `before` and `after` it up to the next ones."""
+    """Each `match` of a pattern, with the stretch `before` it back to the previous one."""
 
     def zipped(gaps: Column) -> Column:
         n_matches = F.size(gaps) - 1
         matches = F.regexp_extract_all(text, F.lit(pattern), 0)
-        return F.arrays_zip(F.slice(gaps, 1, n_matches), matches, F.slice(gaps, 2, n_matches))
+        return F.arrays_zip(F.slice(gaps, 1, n_matches), matches)
 
     cuts = let(F.split(text, pattern), zipped)
-    return cuts.cast("array<struct<before: string, match: string, after: string>>")
+    return cuts.cast("array<struct<before: string, match: string>>")
 
 
 def locate(cuts: DataFrame, details: Callable[[Column], Column]) -> DataFrame:

@@ -6,8 +6,8 @@ keeps appearing beside an address still gives it away. A term `t` discloses the
     PMI(e; t) / IC(e) = log(p(e, t) / (p(e) p(t))) / -log p(e)
 
 of the information in an entity `e`, which is 1 if the term never occurs without the entity. The
-probabilities are shares of all documents: those with the entity, with the term, and with the term
-close to the entity. A term that discloses too much of any entity is generalised to its first
+probabilities are shares of all documents: those with the entity, with the term, and with both,
+however far apart. A term that discloses too much of any entity is generalised to its first
 letters wherever it occurs, or removed if those would still disclose too much.
 """
 
@@ -35,14 +35,12 @@ _UTF32_MARK = codecs.BOM_UTF32_BE
 class Disclosure:
     """When a term gives an entity away.
 
-    It must disclose at least the share `threshold`, and stand within `context_words` of the entity
-    in at least `min_texts` different texts, since one text proves nothing however often it is
-    copied. A generalised term keeps `stem_length` letters.
+    It must disclose at least the share `threshold`, and stand with the entity in at least
+    `min_texts` different texts. A generalised term keeps `stem_length` letters.
     """
 
     threshold: float = 0.95
     min_texts: int = 2
-    context_words: int = 10
     stem_length: int = 3
 
 
@@ -57,7 +55,7 @@ def sanitise(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     """
     key = text_key(text_or_empty())
     texts = docs.select(key.alias("key"), text_or_empty().alias("text"))
-    mentions = stage(find_identifiers(texts, rule.context_words))
+    mentions = stage(find_identifiers(texts))
     revealing = broadcast_if_small(stage(revealing_terms(texts, mentions, rule)))
 
     masks = F.lit([f"[{kind.name.upper()}]" for kind in KINDS])
@@ -68,17 +66,21 @@ def sanitise(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
 
 def revealing_terms(texts: DataFrame, mentions: DataFrame, rule: Disclosure) -> DataFrame:
     """Each `term` that discloses too much of an entity, and the `stand_in` that replaces it."""
-    holders = mentions.select("key", "copies", "entity").distinct()
-    entities = holders.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
-    nearby = mentions.select("key", "copies", "entity", _each_term_and_stem("context", rule))
-    together = nearby.distinct().groupBy("entity", "term")
-    together = together.agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-    pairs = look_up(together.where(F.col("n_texts") >= rule.min_texts), entities, ["entity"])
-
+    holders = stage(_holders(mentions, texts.count(), rule))
+    may_disclose = F.col("n_term") <= F.col("most_n_term")
+    bounds = stage(holders.groupBy("key").agg(F.max("most_n_term").alias("most_n_term")))
+    holding = texts.join(broadcast_if_small(bounds), "key").distinct()
+    held = holding.select("key", "most_n_term", _each_term_and_stem("text", rule))
     terms = texts.select(_each_term_and_stem("text", rule)).groupBy("term")
-    pairs = look_up(pairs, terms.agg(F.count("*").alias("n_term")), ["term"])
-    information = F.log(F.lit(texts.count()) / F.col("n_entity"))
-    disclosure = F.try_divide(information + F.log(F.col("n_both") / F.col("n_term")), information)
+    held = look_up(held, terms.agg(F.count("*").alias("n_term")), ["term"])
+    rare = stage(held.where(may_disclose).drop("most_n_term"))
+
+    pairs = rare.join(holders, "key").where(may_disclose)
+    pairs = pairs.groupBy("entity", "information", "term", "n_term")
+    pairs = pairs.agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
+    pairs = pairs.where(F.col("n_texts") >= rule.min_texts)
+    information, n_term = F.col("information"), F.col("n_term")
+    disclosure = F.try_divide(information + F.log(F.col("n_both") / n_term), information)
     risky = stage(pairs.where(disclosure >= rule.threshold).select("term").distinct())
 
     is_stem = F.col("term").endswith("*")
@@ -89,6 +91,27 @@ def revealing_terms(texts: DataFrame, mentions: DataFrame, rule: Disclosure) ->
     return checked.select("term", stand_in.alias("stand_in"))
 
 
+def _holders(mentions: DataFrame, n_docs: int, rule: Disclosure) -> DataFrame:
+    """Each text's entities, with their `information` and the bound `most_n_term`.
+
+    A term shares no more documents with an entity than the entity has, so one that occurs in over
+    `most_n_term` documents cannot reach the threshold. Entities that stand in the very same texts
+    have the same scores and are merged, so a long list of addresses is paired with its terms once.
+    """
+    holders = mentions.select("key", "copies", "entity").distinct()
+    entities = holders.groupBy("entity").agg(
+        F.sum("copies").alias("n_entity"),
+        F.count("*").alias("n_texts"),
+        F.bit_xor(F.xxhash64("key")).alias("merged"),
+    )
+    information = F.log(F.lit(n_docs) / F.col("n_entity"))
+    reach = F.col("n_entity") * F.exp((1 - rule.threshold) * information + 1e-9)
+    facts = {"information": information, "most_n_term": reach}
+    entities = entities.withColumns(facts).where(F.col("n_texts") >= rule.min_texts)
+    holders = look_up(holders, entities, ["entity"])
+    return holders.select("key", "copies", F.col("merged").alias("entity"), *facts).distinct()
+
+
 def _terms(column: str) -> Column:
     return F.regexp_extract_all(F.lower(column), F.lit(_TERM), 0)
 

@@ -75,6 +75,18 @@ def test_revealing_terms_are_generalised_or_removed_wherever_they_stand(document
     assert spans == [("term", 12, 22)]
 
 
+def test_a_term_counts_however_far_from_the_entity_it_stands(documents):
+    filler = "the quiet road " * 20
+    cases = {}
+    for word in ("the", "quiet", "road"):
+        body = f"{filler}{word}"
+        cases[f"Zyx\n{body}\nann@example.com"] = f"[REMOVED]\n{body}\n[EMAIL]"
+        cases[f"{word} 4111 1111 1111 1111, 12 Qov"] = f"{word} [CARD], 12 [REMOVED]"
+    texts = [*cases, *(f"the quiet road 12, {number}" for number in range(94))]
+    result = sanitise(documents([(1, text, "a") for text in texts]))
+    assert rows_of(result.drop("spans"), "text") == Counter((cases.get(t, t),) for t in texts)
+
+
 def test_odd_and_hostile_texts(documents):
     long_text = prose(1, 50_000)
     cases = {
