@@ -35,8 +35,10 @@ _UTF32_MARK = codecs.BOM_UTF32_BE
 class Disclosure:
     """When a term gives an entity away.
 
-    It must disclose at least the share `threshold`, and stand with the entity in at least
-    `min_texts` different texts. A generalised term keeps `stem_length` letters.
+    It must disclose at least the share `threshold`, and one text alone is weak evidence of that. If
+    the two stand together in fewer than `min_texts` different texts, the estimate is smoothed by
+    one imagined document that has the term without the entity. A generalised term keeps
+    `stem_length` letters.
     """
 
     threshold: float = 0.95
@@ -78,8 +80,7 @@ def revealing_terms(texts: DataFrame, mentions: DataFrame, rule: Disclosure) ->
     pairs = rare.join(holders, "key").where(may_disclose)
     pairs = pairs.groupBy("entity", "information", "term", "n_term")
     pairs = pairs.agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-    pairs = pairs.where(F.col("n_texts") >= rule.min_texts)
-    information, n_term = F.col("information"), F.col("n_term")
+    information, n_term = F.col("information"), F.col("n_term") + _imagined(rule)
     disclosure = F.try_divide(information + F.log(F.col("n_both") / n_term), information)
     risky = stage(pairs.where(disclosure >= rule.threshold).select("term").distinct())
 
@@ -106,12 +107,17 @@ def _holders(mentions: DataFrame, n_docs: int, rule: Disclosure) -> DataFrame:
     )
     information = F.log(F.lit(n_docs) / F.col("n_entity"))
     reach = F.col("n_entity") * F.exp((1 - rule.threshold) * information + 1e-9)
-    facts = {"information": information, "most_n_term": reach}
-    entities = entities.withColumns(facts).where(F.col("n_texts") >= rule.min_texts)
+    facts = {"information": information, "most_n_term": reach - _imagined(rule)}
+    entities = entities.withColumns(facts).where(F.col("most_n_term") >= 1)
     holders = look_up(holders, entities, ["entity"])
     return holders.select("key", "copies", F.col("merged").alias("entity"), *facts).distinct()
 
 
+def _imagined(rule: Disclosure) -> Column:
+    """The documents that are added to a term's count if the evidence comes from `n_texts`."""
+    return (F.col("n_texts") < rule.min_texts).cast("int")
+
+
 def _terms(column: str) -> Column:
     return F.regexp_extract_all(F.lower(column), F.lit(_TERM), 0)
 

@@ -58,7 +58,7 @@ def test_identifiers_equal_those_of_the_plain_patterns(documents):
 def test_revealing_terms_are_generalised_or_removed_wherever_they_stand(documents):
     # Of 100 documents, 3 hold the address. "Quillfield" and "Zyx" are beside it in 3 of their 4 and
     # disclose 0.92. The first has a common stem, the second none; that of "violinist" is its alone.
-    # "Solitary" is beside an address in one text only, which copies do not make more.
+    # "Solitary" is beside an address in two copies of one text, and smoothed to just under 0.9.
     cases = {
         "Zyx, violinist, Quillfield: ann@example.com": "[REMOVED], [REMOVED], qui*: [EMAIL]",
         "🙂 ANN@example.com Zyx violinist QUILLFIELD": "🙂 [EMAIL] [REMOVED] [REMOVED] qui*",
@@ -87,6 +87,14 @@ def test_a_term_counts_however_far_from_the_entity_it_stands(documents):
     assert rows_of(result.drop("spans"), "text") == Counter((cases.get(t, t),) for t in texts)
 
 
+def test_an_entity_of_one_text_is_scored_with_smoothing(documents):
+    # Of 200 documents, 10 copies disclose 1 + log(10/11) / log(20) = 0.97, and a single one 0.87.
+    cases = {"the Zyx ann@example.com": "the [REMOVED] [EMAIL]", "Qov bo@b.test": "Qov [EMAIL]"}
+    texts = [*cases, *["the Zyx ann@example.com"] * 9, *(f"the quiet {n}" for n in range(189))]
+    result = sanitise(documents([(1, text, "a") for text in texts]))
+    assert rows_of(result.drop("spans"), "text") == Counter((cases.get(t, t),) for t in texts)
+
+
 def test_odd_and_hostile_texts(documents):
     long_text = prose(1, 50_000)
     cases = {
