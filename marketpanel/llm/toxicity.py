@@ -33,14 +33,13 @@ class Training:
     """How the model is fitted.
 
     An n-gram is a feature if its log-count ratio is at least `min_ratio` either way and its
-    G statistic at least `min_evidence`; the default is the 0.1% level. The model has room for the
-    `max_features` with the most evidence. Counts cover all labelled texts, while the weights are
-    fitted on a sample of at most `sample_rows` of them, under an L1 and L2 `penalty`.
+    G statistic at least `min_evidence`; the default is the 0.1% level. Only the hash space bounds
+    the number of features. Counts cover all labelled texts, while the weights are fitted on a
+    sample of at most `sample_rows` of them, under an L1 and L2 `penalty`.
     """
 
     min_ratio: float = 1.0
     min_evidence: float = 10.83
-    max_features: int = 8192
     sample_rows: int = 20_000
     penalty: float = 1.0
 
@@ -132,8 +131,7 @@ def _log_count_ratios(examples: DataFrame, training: Training) -> list[np.ndarra
     ratio = F.log((in_toxic / share + 1) / (in_clean / (1 - share) + 1))
     evidence = 2 * (surprise(in_toxic, share) + surprise(in_clean, 1 - share))
     clear = counts.where((F.abs(ratio) >= training.min_ratio) & (evidence >= training.min_evidence))
-    chosen = clear.orderBy(evidence.desc(), "feature").limit(training.max_features)
-    ratios = chosen.select("feature", ratio.alias("ratio")).toArrow()
+    ratios = clear.select("feature", ratio.alias("ratio")).toArrow()
     release(counts)
     return as_numpy(ratios.sort_by("feature"), "feature", "ratio")
 

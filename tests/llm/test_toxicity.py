@@ -46,6 +46,18 @@ def test_new_forms_of_an_insult_are_found_at_the_end_of_any_text(documents, tabl
     assert {doc_id for doc_id, _, predicted in scored if predicted} == {1, 2}
 
 
+def test_the_rarer_insults_of_a_wide_vocabulary_are_learnt_too(documents, table):
+    insults = [prose(n, 5).replace(" ", "")[:14] for n in range(230)]
+    common, rare = insults[:200], insults[200:]
+    toxic = common * 10 + rare * 7
+    texts = toxic + [prose(1000 + n, 10) for n in range(3000)]
+    labels = table(LABELS, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    model = ToxicityModel.train(documents([(n, text, "a") for n, text in enumerate(texts)]), labels)
+    unseen = [(1, text, "a") for text in rare] + [(2, prose(999, 10), "a")]
+    scored = model.classify(documents(unseen))
+    assert rows_of(scored, "doc_id", "predicted") == {(1, 1): len(rare), (2, 0): 1}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "harmless", "a")]], ids=["no documents", "all clean"])
 def test_without_a_toxic_example_nothing_is_toxic(documents, table, rows):
     model = ToxicityModel.train(documents(rows), table(LABELS, [(1, 0)]))
