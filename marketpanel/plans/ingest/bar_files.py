@@ -11,7 +11,9 @@ from marketpanel.functions.numbers import (
     valid_price,
     valid_volume,
 )
-from marketpanel.operators.rows import latest_per_key, with_column_once
+from marketpanel.operators.rows import gather, latest_per_key, with_column_once
+from marketpanel.plans.ingest.bars import DAILY_COLUMNS
+from marketpanel.sources.scratch import materialize, release
 from marketpanel.sources.store import Store
 
 BARS_TABLE = "bars"
@@ -89,9 +91,9 @@ def quarantine_bad_lines(parsed: DataFrame, store: Store) -> None:
 
 
 def store_bars(daily: DataFrame, store: Store) -> None:
-    """Start the bar table from current daily bars, partitioned by month."""
-    rows = daily.withColumns({"origin": F.lit("kept"), "month": month_of()})
-    store.replace(BARS_TABLE, rows.hint("rebalance", "month"), partition_by="month")
+    """Start the bar table from current daily bars that are laid out by their `month`."""
+    rows = daily.select(*DAILY_COLUMNS, F.lit("kept").alias("origin"), "month")
+    store.replace(BARS_TABLE, rows, partition_by="month")
 
 
 def merge_downloads(files: DataFrame, store: Store) -> DataFrame:
@@ -111,16 +113,21 @@ def merge_downloads(files: DataFrame, store: Store) -> DataFrame:
     updates = newest.drop("file_id", "line_no").withColumns(
         {"origin": F.lit("inserted"), "month": month_of()}
     )
-    store.merge_partitions(BARS_TABLE, updates, _upsert, "month")
+    updates = materialize(updates)
+    store.merge_partitions(BARS_TABLE, updates, _upsert, "month", laid_out=True)
+    release(updates)
     return store.read(BARS_TABLE).drop("month")
 
 
 def _upsert(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """Insert new days, and replace a stored bar only by one fetched strictly later."""
-    keys = ["ticker", "date", "month"]
+    keys, is_new = ["month", "ticker", "date"], F.col("is_new")
     values = F.struct("close", "volume", "fetched_at", "origin")
-    both = stored.select(*keys, values.alias("old")).join(
-        updates.select(*keys, values.alias("new")), keys, "full"
+    rows = stored.withColumn("is_new", F.lit(False))
+    rows = rows.unionByName(updates.withColumn("is_new", F.lit(True)))
+    days = gather(rows, *keys, in_order=True).groupBy(*keys)
+    both = days.agg(
+        F.max(F.when(~is_new, values)).alias("old"), F.max(F.when(is_new, values)).alias("new")
     )
     old, new = F.col("old"), F.col("new")
     bar = (

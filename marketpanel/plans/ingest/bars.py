@@ -3,17 +3,22 @@
 Deliveries are unbounded per ticker, since a symbol can be fetched any number of times. What this
 module returns has one row per ticker and trading day, so a window over one ticker is bounded by
 the calendar.
+
+Jobs that go on by month reduce the bars `by_month`. A ticker's days then travel together, which
+compresses far better, and need no second shuffle to be summed or stored by month.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketpanel.functions.dates import exchange_day
+from marketpanel.functions.dates import SECONDS_PER_DAY, exchange_day, month_of, utc_day
 from marketpanel.functions.numbers import valid_price, valid_volume
-from marketpanel.operators.rows import latest_per_key
+from marketpanel.operators.rows import gather, latest_per_key
 
 DAILY_COLUMNS = ("ticker", "date", "close", "volume", "fetched_at")
 
+_VERSION_ORDER = ("fetched_at", "ts")
+
 
 def ticker_history(order: str = "date") -> WindowSpec:
     """A window over one ticker's days or months, in time order."""
@@ -32,22 +37,41 @@ def dated_versions(bars: DataFrame) -> DataFrame:
     )
 
 
-def current_versions(versions: DataFrame) -> DataFrame:
+def by_ticker_month(bars: DataFrame) -> DataFrame:
+    """Delivered bars, partitioned by ticker and by the added `utc_month` of their stamp."""
+    return gather(bars.withColumn("utc_month", month_of(utc_day("ts"))), "ticker", "utc_month")
+
+
+def current_versions(versions: DataFrame, by_month: bool = False) -> DataFrame:
     """Per ticker and day, the version fetched last and, among those, stamped latest."""
-    return latest_per_key(versions, ["ticker", "date"], ["fetched_at", "ts"])
+    if not by_month:
+        return latest_per_key(versions, ["ticker", "date"], _VERSION_ORDER)
+    # Stamps travel as times of their day, which repeat from row to row.
+    midnight = F.zeroifnull(F.unix_date("date")) * (SECONDS_PER_DAY * 1_000_000)
+    timed = versions.withColumns({"ts": F.unix_micros("ts") - midnight, "month": month_of()})
+    months = gather(timed, "ticker", "month")
+    current = latest_per_key(months, ["ticker", "month", "date"], _VERSION_ORDER)
+    return current.withColumn("ts", F.timestamp_micros(current.ts + midnight)).drop("month")
+
+
+def current_in_month_order(versions: DataFrame) -> DataFrame:
+    """`current_versions` with their `month`, laid out for a table that is partitioned by it."""
+    keys = ["month", "ticker", "date"]
+    ranges = gather(versions.withColumn("month", month_of()), *keys, in_order=True)
+    return latest_per_key(ranges, keys, _VERSION_ORDER)
 
 
-def current_bars(bars: DataFrame) -> DataFrame:
+def current_bars(bars: DataFrame, by_month: bool = False) -> DataFrame:
     """One bar per ticker and exchange day, even if both its values are null."""
-    return current_versions(dated_versions(bars)).select(*DAILY_COLUMNS)
+    return current_versions(dated_versions(bars), by_month).select(*DAILY_COLUMNS)
 
 
-def priced_bars(bars: DataFrame) -> DataFrame:
+def priced_bars(bars: DataFrame, by_month: bool = False) -> DataFrame:
     """The current bars that have a close."""
-    return current_bars(bars).where(F.col("close").isNotNull()).drop("fetched_at")
+    return current_bars(bars, by_month).where(F.col("close").isNotNull()).drop("fetched_at")
 
 
-def current_closes(bars: DataFrame) -> DataFrame:
+def current_closes(bars: DataFrame, by_month: bool = False) -> DataFrame:
     """`priced_bars` without the volumes, which are then neither read nor shuffled."""
-    current = current_versions(dated_versions(bars).drop("volume"))
+    current = current_versions(dated_versions(bars).drop("volume"), by_month)
     return current.where(F.col("close").isNotNull()).select("ticker", "date", "close")

@@ -37,7 +37,8 @@ def bars_upsert(spark: SparkSession, data: Data, *, store: Store | None = None)
     """Merge CSV downloads into the stored bar table, starting it from the feed if it is absent."""
     inputs, store = Inputs(spark, data), store or Store.scratch(spark)
     if not store.exists(bar_files.BARS_TABLE):
-        bar_files.store_bars(bars.current_bars(inputs.price_bars()), store)
+        daily = bars.current_in_month_order(bars.dated_versions(inputs.price_bars()))
+        bar_files.store_bars(daily, store)
     return bar_files.merge_downloads(inputs.bar_files(), store)
 
 

@@ -144,17 +144,23 @@ class Store:
         self._publish(name, manifest)
 
     def merge_partitions(
-        self, name: str, updates: DataFrame, combine: Combine, column: str
+        self, name: str, updates: DataFrame, combine: Combine, column: str, laid_out: bool = False
     ) -> list[object]:
         """Rewrite only the partitions that `updates` touch, and return their values.
 
         The old rows of those partitions are backed up first, and a merge that finds the one before
         it unfinished puts them back. `combine` must change nothing when it meets updates again.
+        If its result is `laid_out` by the column already, it is not shuffled again.
         """
+
+        def merged(stored: DataFrame) -> DataFrame:
+            rows = combine(stored, updates)
+            return rows if laid_out else rows.hint("rebalance", column)
+
         touched = sorted(row[0] for row in updates.select(column).distinct().collect())
         manifest = self._manifest(name)
         if manifest is None:
-            self.replace(name, combine(updates.limit(0), updates).hint("rebalance", column), column)
+            self.replace(name, merged(updates.limit(0)), column)
             return touched
 
         backup = self.folder(f"{name}/backup")
@@ -162,8 +168,7 @@ class Store:
         if manifest.unfinished:
             self.replace_partitions(name, reader.parquet(backup), column, manifest.unfinished)
         _overwrite(self.read(name).where(F.col(column).isin(touched)), backup)
-        merged = combine(reader.parquet(backup), updates)
-        self.replace_partitions(name, merged.hint("rebalance", column), column, touched)
+        self.replace_partitions(name, merged(reader.parquet(backup)), column, touched)
         return touched
 
     def _publish(self, name: str, manifest: _Manifest) -> str:
