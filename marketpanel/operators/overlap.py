@@ -10,12 +10,13 @@ many owners share. Two steps avoid both:
    two owners' commonest tokens bound the overlap, and whole sets are compared only if it can do.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.operators.components import connected_components, with_component
 from marketpanel.operators.joins import look_up
 from marketpanel.operators.ordered import with_row_number
+from marketpanel.operators.rows import gather
 from marketpanel.sources.scratch import materialize
 
 _HOLDERS_PER_TILE = 1000
@@ -28,8 +29,9 @@ def overlap_components(holdings: DataFrame, min_shared: int) -> DataFrame:
     one task; a token may have any number of owners.
     """
     parts = [name for name in holdings.columns if name != "owner"]
-    repeated = holdings.groupBy(*parts).count().where(F.col("count") > 1).drop("count")
-    shared = look_up(holdings, repeated, parts, "left_semi")
+    # Most tokens have one holder, so counting them apart would only shuffle every row twice.
+    n_holders = F.count("*").over(Window.partitionBy(*parts))
+    shared = gather(holdings, *parts).withColumn("_n_holders", n_holders).where("_n_holders > 1")
     shared = materialize(shared.select("owner", F.struct(*parts).alias("token")))
 
     components = connected_components(_links_to_smallest_holder(shared, min_shared))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketpanel.config import STUDY_PERIOD, US_INFLATION, Period
-from marketpanel.operators.rows import spread
+from marketpanel.operators.rows import gather, spread
 from marketpanel.plans.audit import deliveries, feeds, load, prices, repair
 from marketpanel.plans.ingest import bars, macro
 from marketpanel.plans.panel.load import PANEL_TABLE, Load, price_rows, ticker_months, trading_stats
@@ -130,10 +130,10 @@ def instrument_history(spark: SparkSession, data: Data, *, store: Store | None =
     daily, store = _stored_daily_bars(Inputs(spark, data)), store or Store.scratch(spark)
     members = repair.instruments(daily, prices.alias_groups(daily))
     members = store.replace(INSTRUMENTS_TABLE, members)
-    spikes = prices.spikes(daily.where(F.isnotnull("close")))
+    spikes = prices.spikes(gather(daily, "ticker").where(F.isnotnull("close")))
     log = store.replace(REPAIRS_TABLE, repair.repairs(spikes))
     return store.replace(INSTRUMENT_HISTORY_TABLE, repair.history(daily, members, log))
 
 
 def _stored_daily_bars(inputs: Inputs) -> DataFrame:
-    return materialize(bars.current_bars(inputs.price_bars()).drop("fetched_at"))
+    return materialize(bars.current_bars(inputs.price_bars(), by_month=True).drop("fetched_at"))

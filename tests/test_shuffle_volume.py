@@ -46,3 +46,9 @@ def test_bars_are_stored_with_one_shuffle_and_merged_with_one(spark, data, writt
     merged = ingest.bars_upsert(spark, data)
     assert rows_of(merged, "close", "origin") == [(10.0, "kept")] * 2 + [(11.0, "replaced")]
     assert shuffles(written_plans[0]) == shuffles(written_plans[-1]) == ["range"]
+
+
+def test_shared_tokens_are_found_with_one_shuffle(table, written_plans):
+    holdings = table("owner int, token int", [(1, 1), (2, 1), (3, 2)])
+    assert rows_of(overlap_components(holdings, 1)) == [(1, 1), (2, 1)]
+    assert shuffle_keys(written_plans[0]) == ["token"]
