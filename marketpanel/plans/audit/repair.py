@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketpanel.operators.joins import look_up
+from marketpanel.operators.joins import look_up, shuffle_if_large
 from marketpanel.plans.ingest.rates import PENCE_PER_POUND
+from marketpanel.sources.scratch import materialize
 
 # A spike within this factor of a hundredfold is taken for a mix-up of pounds and pence.
 UNIT_TOLERANCE = 2
@@ -31,16 +32,33 @@ def instruments(daily: DataFrame, alias_groups: DataFrame) -> DataFrame:
 
 
 def history(daily: DataFrame, members: DataFrame, repair_log: DataFrame) -> DataFrame:
-    """Per instrument and date, the repaired bar of the most recently quoted symbol that has one."""
-    changes = repair_log.select("ticker", "date", F.col("close").alias("repaired"), "repair")
-    bars = daily.where(F.isnotnull("close")).join(changes, ["ticker", "date"], "left")
-    bars = bars.fillna("none", "repair").where(F.col("repair") != "dropped").join(members, "ticker")
+    """Per instrument and date, the repaired bar of the most recently quoted symbol that has one.
+
+    A ticker's repairs, at most one a day, reach its bars in the same join as its instrument. Only
+    instruments with several symbols have bars to choose between, so only those are regrouped.
+    """
+    entry = F.struct("date", F.struct("close", "repair"))
+    by_date = F.map_from_entries(F.collect_list(entry)).alias("changes")
+    changes = repair_log.dropna(subset="date").groupBy("ticker").agg(by_date)
+    sizes = members.groupBy("instrument").agg((F.count("*") > 1).alias("renamed"))
+    tickers = materialize(look_up(members, sizes, ["instrument"]).join(changes, "ticker", "left"))
+
+    sole = _repaired_bars(daily, tickers.where("NOT renamed"))
+    rivals = _repaired_bars(daily, tickers.where("renamed"))
+    chosen = rivals.groupBy("instrument", "date").agg(F.min("bar").alias("bar"))
+    return sole.unionByName(chosen).select("instrument", "date", "bar.*").drop("staleness")
+
+
+def _repaired_bars(daily: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Each `bar` that these tickers keep, as a struct that sorts by the order of their symbols."""
+    change = F.try_element_at("changes", F.col("date"))
+    bars = daily.where(F.isnotnull("close")).join(shuffle_if_large(tickers), "ticker")
+    bars = bars.withColumn("repair", F.coalesce(change["repair"], F.lit("none")))
     bar = F.struct(
         (-F.unix_date("last_date")).alias("staleness"),
         F.col("ticker").alias("source_ticker"),
-        F.coalesce("repaired", "close").alias("close"),
+        F.coalesce(change["close"], "close").alias("close"),
         "volume",
         "repair",
     )
-    chosen = bars.groupBy("instrument", "date").agg(F.min(bar).alias("bar"))
-    return chosen.select("instrument", "date", "bar.*").drop("staleness")
+    return bars.where(F.col("repair") != "dropped").select("instrument", "date", bar.alias("bar"))

@@ -48,6 +48,24 @@ def test_bars_are_stored_with_one_shuffle_and_merged_with_one(spark, data, writt
     assert shuffles(written_plans[0]) == shuffles(written_plans[-1]) == ["range"]
 
 
+def test_repairs_reach_the_bars_without_a_shuffle_by_day(table):
+    first, second = day("2024-01-02"), day("2024-01-03")
+    bars = [(ticker, when, 100.0, 5) for ticker in "ABC" for when in (first, second)]
+    daily = table("ticker string, date date, close double, volume long", bars)
+    names = [("A", "A", second), ("B", "A", second), ("C", "C", second)]
+    members = table("ticker string, instrument string, last_date date", names)
+    changes = [("A", first, None, "dropped"), ("C", second, 1.0, "divided")]
+    log = table("ticker string, date date, close double, repair string", changes)
+    history = repair.history(daily, members, log)
+    assert "ticker, date" not in shuffle_keys(plan_of(history))
+    assert rows_of(history) == [
+        ("A", first, "B", 100.0, 5, "none"),
+        ("A", second, "A", 100.0, 5, "none"),
+        ("C", first, "C", 100.0, 5, "none"),
+        ("C", second, "C", 1.0, 5, "divided"),
+    ]
+
+
 def test_shared_tokens_are_found_with_one_shuffle(table, written_plans):
     holdings = table("owner int, token int", [(1, 1), (2, 1), (3, 2)])
     assert rows_of(overlap_components(holdings, 1)) == [(1, 1), (2, 1)]
