@@ -13,6 +13,7 @@ from marketpanel.functions.text import labels_that_apply
 from marketpanel.operators.joins import broadcast_if_small
 from marketpanel.operators.ordered import OrderedGroups
 from marketpanel.operators.rows import repeat_rows
+from marketpanel.plans.ingest.bars import by_ticker_month
 from marketpanel.sources.scratch import materialize
 from marketpanel.sources.store import Store
 
@@ -74,23 +75,19 @@ def date_shifts(bars: DataFrame) -> DataFrame:
 def revisions(bars: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Each version of a bar that differs from the version before it.
 
-    An aggregate first finds the few bars that ever changed, and only their versions are sorted: in
-    one task per bar, or across tasks for a bar delivered more than `rows_per_task` times. Such
-    bars, changed or not, are taken out before the others are shuffled by key.
+    Versions are shuffled once, a ticker's month at a time, and sorted there. A bar delivered more
+    than `rows_per_task` times is taken out before that and, if it changed, sorted across tasks.
     """
     keys, values = ["ticker", "ts"], ["fetched_at", "close", "volume"]
     versions = bars.withColumn("close", finite(F.col("close"))).select(*keys, *values)
-    tallies = versions.groupBy(*keys).agg(
-        (_changes("close") | _changes("volume")).alias("changed"),
-        (F.count("*") > rows_per_task).alias("large"),
-    )
-    notable = materialize(tallies.where("changed OR large"))
-    small, large = notable.where("NOT large"), notable.where("large")
+    versions = versions.dropna(subset=keys)
+    large = _much_repeated(versions, rows_per_task)
     any_large = not large.isEmpty()
     ordinary = versions.join(broadcast_if_small(large), keys, "anti") if any_large else versions
 
-    before = F.lag(F.struct(*values)).over(Window.partitionBy(*keys).orderBy("fetched_at"))
-    paired = ordinary.join(small, keys, "semi").withColumn("old", before)
+    of_a_bar = Window.partitionBy(*keys, "utc_month").orderBy("fetched_at")
+    paired = by_ticker_month(ordinary).withColumn("old", F.lag(F.struct(*values)).over(of_a_bar))
+    paired = paired.drop("utc_month")
     if any_large:
         revised = broadcast_if_small(large.where("changed"))
         distinct = versions.join(revised, keys, "semi").distinct()
@@ -108,6 +105,19 @@ def revisions(bars: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     )
 
 
+def _much_repeated(versions: DataFrame, limit: int) -> DataFrame:
+    """The bars with more than `limit` versions, and whether each ever `changed`.
+
+    Tickers are counted first, which shuffles next to nothing and rules out nearly all of them.
+    """
+    busy = versions.groupBy("ticker").count().where(F.col("count") > limit).select("ticker")
+    suspects = versions.join(broadcast_if_small(materialize(busy)), "ticker", "semi")
+    tallies = suspects.groupBy("ticker", "ts").agg(
+        (_changes("close") | _changes("volume")).alias("changed"), F.count("*").alias("count")
+    )
+    return materialize(tallies.where(F.col("count") > limit).drop("count"))
+
+
 def _changes(column: str) -> Column:
     """Aggregate: whether a column takes two values, counting null as one."""
     return varies(column) | varies(F.isnull(column))

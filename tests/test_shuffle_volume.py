@@ -66,6 +66,10 @@ def test_repairs_reach_the_bars_without_a_shuffle_by_day(table):
     ]
 
 
+def test_revisions_take_one_shuffle(spark, data):
+    assert shuffle_keys(plan_of(audit.bar_revisions(spark, data))) == ["ticker, utc_month"]
+
+
 def test_shared_tokens_are_found_with_one_shuffle(table, written_plans):
     holdings = table("owner int, token int", [(1, 1), (2, 1), (3, 2)])
     assert rows_of(overlap_components(holdings, 1)) == [(1, 1), (2, 1)]
