@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.config import Screen
 from marketpanel.functions.dates import exchange_day, in_months, month_of
-from marketpanel.plans.ingest.bars import current_versions, dated_versions
+from marketpanel.plans.ingest.bars import current_in_month_order, dated_versions
 from marketpanel.sources import schemas
 from marketpanel.sources.store import Store
 from marketpanel.streaming.arrivals import Consumer
@@ -98,10 +98,10 @@ def monthly_bars(days: DataFrame) -> DataFrame:
 
 def _upsert_days(store: Store, table: str, bars: DataFrame) -> list[date]:
     def combine(stored: DataFrame, versions: DataFrame) -> DataFrame:
-        return current_versions(stored.unionByName(versions))
+        return current_in_month_order(stored.unionByName(versions))
 
     versions = dated_versions(bars).withColumn("month", month_of())
-    return store.merge_partitions(table, versions, combine, "month")
+    return store.merge_partitions(table, versions, combine, "month", laid_out=True)
 
 
 def _join_spells(pieces: DataFrame, pause: int) -> DataFrame:

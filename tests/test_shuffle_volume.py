@@ -70,6 +70,12 @@ def test_revisions_take_one_shuffle(spark, data):
     assert shuffle_keys(plan_of(audit.bar_revisions(spark, data))) == ["ticker, utc_month"]
 
 
+def test_streamed_days_are_merged_with_one_shuffle(spark, data, written_plans):
+    assert streams.stream_monthly_bars(spark, data).count() == 3
+    merges = [plan for plan in written_plans if "max(struct(fetched_at" in plan]
+    assert merges and all(shuffles(plan) == ["range"] for plan in merges)
+
+
 def test_shared_tokens_are_found_with_one_shuffle(table, written_plans):
     holdings = table("owner int, token int", [(1, 1), (2, 1), (3, 2)])
     assert rows_of(overlap_components(holdings, 1)) == [(1, 1), (2, 1)]
