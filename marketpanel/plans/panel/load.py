@@ -100,9 +100,9 @@ def fill_plan(
     return plan.join(instruments, "ticker")
 
 
-def finish_panel(filled: DataFrame) -> DataFrame:
-    """The panel's columns, without the rows that no fill gave an inflation expectation."""
-    return filled.where(F.isnotnull(US_INFLATION.column)).select(*PANEL_COLUMNS)
+def finish_panel(filled: DataFrame, *extra: str) -> DataFrame:
+    """The panel's and `extra` columns of the rows that a fill gave an inflation expectation."""
+    return filled.where(F.isnotnull(US_INFLATION.column)).select(*PANEL_COLUMNS, *extra)
 
 
 @dataclass(frozen=True)

@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketpanel.config import Period, Screen
 from marketpanel.functions.tickers import is_uk, market, market_group
-from marketpanel.operators.joins import broadcast_if_small
+from marketpanel.operators.joins import broadcast_if_small, shuffle_if_large
+from marketpanel.operators.ordered import OrderedGroups
 from marketpanel.operators.rows import top_per_key
-from marketpanel.plans.panel.load import Load
+from marketpanel.plans.panel.load import Load, finish_panel
 from marketpanel.plans.universe.screening import eligible_rows, panel_sizes, passes
 from marketpanel.plans.universe.sectors import clean_load
 from marketpanel.sources.inputs import Inputs
@@ -84,6 +85,22 @@ def select_rows(clean: DataFrame, quotas: Quotas, screen: Screen) -> DataFrame:
     return selected.select(*clean.columns, "sector_rank")
 
 
+def rank_rows(load: Load) -> DataFrame:
+    """The panel with every row's `sector_rank`, for a load whose tickers all pass the macro filter.
+
+    A ticker's rows of one month are adjacent in `row_order`. So whole months are ranked across
+    tasks, and rows only within their month, which the fills have brought together anyway.
+    """
+    keys = ["ticker", "month"]
+    sizes = shuffle_if_large(load.months().select(*keys, "n_rows"))
+    months = load.plan().join(sizes, keys).withColumn("is_uk", is_uk())
+    groups = OrderedGroups.of(months, ["sector", "is_uk"], [*asset_order(), "month"])
+    plan = materialize(groups.with_total_before("n_ahead", F.col("n_rows")).rows)
+    rows = finish_panel(load.filled(plan), "month", "n_ahead")
+    in_month = F.row_number().over(Window.partitionBy(*keys).orderBy(*row_order()))
+    return rows.withColumn("sector_rank", F.col("n_ahead") + in_month).drop("month", "n_ahead")
+
+
 def of_selected(rows: DataFrame, selection: DataFrame) -> DataFrame:
     """The rows of the tickers in a stored selection, which the quotas normally keep small."""
     return rows.join(broadcast_if_small(selection.select("ticker")), "ticker", "left_semi")

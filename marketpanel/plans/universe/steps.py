@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from marketpanel.config import STANDARD_SCREEN, STUDY_PERIOD, Period
 from marketpanel.functions import tickers
-from marketpanel.operators.ordered import OrderedGroups
-from marketpanel.operators.rows import repeat_rows
 from marketpanel.plans.panel.load import Load
 from marketpanel.plans.universe.screening import loaded_assets, passes
 from marketpanel.plans.universe.sectors import clean_load
-from marketpanel.plans.universe.selection import Quotas, row_order, selected_load
+from marketpanel.plans.universe.selection import Quotas, rank_rows, row_order, selected_load
 from marketpanel.sources.inputs import Data, Inputs
 from marketpanel.sources.schemas import PANEL_COLUMNS
 from marketpanel.sources.scratch import materialize
@@ -50,21 +48,12 @@ def quality_screen(spark: SparkSession, data: Data, *, period: Period = STUDY_PE
 
     A ticker's rows pass or fail together, so it is screened before they are built.
     """
-    load = clean_load(Inputs(spark, data), period)
-    load = replace(load, known_months=materialize(load.months()))
-    passing = load.panel_tickers().where(passes(STANDARD_SCREEN))
-    return replace(load, instruments=passing.select(*load.instruments.columns)).panel()
+    return _screened_load(Inputs(spark, data), period).panel()
 
 
 def sector_rank(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
     """Number all passing rows by size within their sector and listing, before any cut."""
-    distinct = quality_screen(spark, data, period=period).groupBy(*PANEL_COLUMNS).count()
-    listings = distinct.withColumn("is_uk", tickers.is_uk())
-    groups = OrderedGroups.of(listings, ["sector", "is_uk"], row_order())
-    counted = groups.with_total_before("n_ahead", F.col("count")).rows
-    copies = repeat_rows(counted, "count", "copy_no")
-    rank = (F.col("n_ahead") + F.col("copy_no") + 1).alias("sector_rank")
-    return copies.select(*PANEL_COLUMNS, rank)
+    return rank_rows(_screened_load(Inputs(spark, data), period))
 
 
 def quota_us(spark: SparkSession, data: Data, *, period: Period = STUDY_PERIOD) -> DataFrame:
@@ -87,6 +76,13 @@ def universe_union(spark: SparkSession, data: Data, *, period: Period = STUDY_PE
     return _rows_within_quota(Inputs(spark, data), period, *tickers.MARKET_GROUPS)
 
 
+def _screened_load(inputs: Inputs, period: Period) -> Load:
+    load = clean_load(inputs, period)
+    load = replace(load, known_months=materialize(load.months()))
+    passing = load.panel_tickers().where(passes(STANDARD_SCREEN))
+    return replace(load, instruments=passing.select(*load.instruments.columns))
+
+
 def _rows_within_quota(inputs: Inputs, period: Period, *markets: str) -> DataFrame:
     """A row can only win a place if its ticker would, so only those tickers' rows are built."""
     quotas = Quotas(inputs.sector_quotas().where(F.col("market").isin(*markets)))

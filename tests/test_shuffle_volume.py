@@ -76,6 +76,12 @@ def test_streamed_days_are_merged_with_one_shuffle(spark, data, written_plans):
     assert merges and all(shuffles(plan) == ["range"] for plan in merges)
 
 
+def test_ranks_need_no_shuffle_beyond_that_of_the_fills(spark, odd_data, written_plans):
+    final_plan = plan_of(steps.sector_rank(spark, odd_data))
+    assert not any("adj_close" in plan for plan in written_plans)
+    assert "Exchange" not in final_plan.split("SortMergeJoin")[0]
+
+
 def test_shared_tokens_are_found_with_one_shuffle(table, written_plans):
     holdings = table("owner int, token int", [(1, 1), (2, 1), (3, 2)])
     assert rows_of(overlap_components(holdings, 1)) == [(1, 1), (2, 1)]
