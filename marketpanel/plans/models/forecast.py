@@ -45,7 +45,8 @@ def with_target(signals: DataFrame) -> DataFrame:
 def read_examples(inputs: Inputs) -> DataFrame:
     """All tickers' examples, computed once for the many passes of training."""
     macro = build_macro_table(inputs.macro_files())
-    return materialize(with_target(month_end_signals(priced_bars(inputs.price_bars()), macro)))
+    priced = priced_bars(inputs.price_bars(), by_month=True)
+    return materialize(with_target(month_end_signals(priced, macro)))
 
 
 @dataclass(frozen=True)

@@ -55,7 +55,8 @@ def monthly_candidates(
 ) -> DataFrame:
     """The `month_end_assets` of `months`, by default of the period, with sectors corrected."""
     versions = dated_versions(bars_in_period(inputs.price_bars(), period)).drop("close")
-    assets = month_end_assets(current_versions(versions), snapshots(inputs.instrument_profiles()))
+    daily = current_versions(versions, by_month=True)
+    assets = month_end_assets(daily, snapshots(inputs.instrument_profiles()))
     wanted = assets.where(in_months("month", months or period.months()))
     return override_sectors(wanted, inputs.sector_overrides())
 

@@ -82,6 +82,11 @@ def test_ranks_need_no_shuffle_beyond_that_of_the_fills(spark, odd_data, written
     assert "Exchange" not in final_plan.split("SortMergeJoin")[0]
 
 
+def test_examples_keep_the_days_of_a_month_together(spark, data, written_plans):
+    read_examples(Inputs(spark, data))
+    assert shuffle_keys(written_plans[-1])[:2] == ["ticker", "ticker, month"]
+
+
 def test_shared_tokens_are_found_with_one_shuffle(table, written_plans):
     holdings = table("owner int, token int", [(1, 1), (2, 1), (3, 2)])
     assert rows_of(overlap_components(holdings, 1)) == [(1, 1), (2, 1)]
