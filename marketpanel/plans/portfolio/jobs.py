@@ -149,7 +149,7 @@ def return_attribution(
     pound = pound_quotes(inputs.exchange_rates())
     candidates = materialize(dollars.in_dollars(monthly_candidates(inputs, period), pound))
     selection = dollars.select_and_weigh(candidates, Quotas(inputs.sector_quotas()), screen)
-    monthly = returns.monthly(current_closes(inputs.price_bars()))
+    monthly = returns.monthly(current_closes(inputs.price_bars(), by_month=True))
     return dollars.attribution(candidates, selection, monthly, pound)
 
 

@@ -91,3 +91,8 @@ def test_shared_tokens_are_found_with_one_shuffle(table, written_plans):
     holdings = table("owner int, token int", [(1, 1), (2, 1), (3, 2)])
     assert rows_of(overlap_components(holdings, 1)) == [(1, 1), (2, 1)]
     assert shuffle_keys(written_plans[0]) == ["token"]
+
+
+def test_attribution_never_scatters_bars_by_day(spark, data, written_plans):
+    final_plan = plan_of(portfolio.return_attribution(spark, data))
+    assert "ticker, date" not in shuffle_keys("".join([final_plan, *written_plans]))
