@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketpanel.functions.dates import month_of
 from marketpanel.operators.asof import broadcast_calendar
+from marketpanel.operators.joins import look_up_in_order
 
 
 def day_mask(condition: Column | None = None) -> Column:
@@ -71,12 +72,18 @@ def apply_fills(
     series: DataFrame,
     keys: Sequence[str],
     columns: Sequence[str],
+    in_month_order: bool = False,
 ) -> DataFrame:
     """Add each column's value and, as `<column>_date`, the day that supplied it.
 
     Rows also get any other columns of their month in `plan`, and are dropped if it has none.
+    With `in_month_order`, they come out laid out for a table that is partitioned by `month`.
     """
-    filled = rows.withColumn("month", month_of()).join(plan, [*keys, "month"])
+    dated = rows.withColumn("month", month_of())
+    if in_month_order:
+        filled = look_up_in_order(dated, plan, ["month", *keys])
+    else:
+        filled = dated.join(plan, [*keys, "month"])
     up_to_today = F.expr("shiftleft(-1L, 30 - datediff(date, month))")
     for name in columns:
         source = f"{name}_date"

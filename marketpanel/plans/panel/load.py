@@ -137,6 +137,12 @@ class Load:
         prices, plan = spread(self.prices, "ticker", month_of()), shuffle_if_large(plan)
         return fills.apply_fills(prices, plan, self.macro, ["ticker"], MACRO_COLUMNS)
 
+    def filled_in_month_order(self, plan: DataFrame) -> DataFrame:
+        """`filled`, laid out for a table that is partitioned by `month`."""
+        return fills.apply_fills(
+            self.prices, plan, self.macro, ["ticker"], MACRO_COLUMNS, in_month_order=True
+        )
+
     def panel(self) -> DataFrame:
         """The finished panel."""
         return finish_panel(self.filled(self.plan()))

@@ -159,8 +159,8 @@ def _update_months(store: Store, load: Load) -> list[date]:
 
 def _keep_delivery(store: Store, delivery: str, prices: DataFrame) -> None:
     label = F.lit(delivery).alias("delivery")
-    # In date order, a later read of a few months skips most of the file.
-    rows = prices.sortWithinPartitions("date").select("*", label)
+    # In month order, a later read of a few months skips most of the file.
+    rows = prices.sortWithinPartitions(month_of(), "ticker", "date").select("*", label)
     store.replace_partitions(DELIVERED_ROWS_TABLE, rows, "delivery", [delivery])
     kept = store.read(DELIVERED_ROWS_TABLE).where(F.col("delivery") == delivery)
     hashes = F.sum(F.hash("date", "adj_close", "volume")).alias("hashes")
@@ -185,6 +185,6 @@ def _month_digests(plan: DataFrame, macro: DataFrame) -> dict[str, int]:
 
 def _rewrite_months(store: Store, months: list[date], plan: DataFrame, load: Load) -> None:
     delivered = store.read(DELIVERED_ROWS_TABLE).drop("delivery").where(in_months("date", months))
-    filled = replace(load, prices=delivered).filled(plan.where(in_months("month", months)))
-    rows = finish_panel(filled).withColumn("month", month_of()).hint("rebalance", "month")
+    plan = plan.where(in_months("month", months))
+    rows = finish_panel(replace(load, prices=delivered).filled_in_month_order(plan), "month")
     store.replace_partitions(LIVE_PANEL_TABLE, rows, "month", months)

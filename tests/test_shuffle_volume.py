@@ -96,3 +96,15 @@ def test_shared_tokens_are_found_with_one_shuffle(table, written_plans):
 def test_attribution_never_scatters_bars_by_day(spark, data, written_plans):
     final_plan = plan_of(portfolio.return_attribution(spark, data))
     assert "ticker, date" not in shuffle_keys("".join([final_plan, *written_plans]))
+
+
+def test_a_look_up_in_order_equals_an_inner_join(table):
+    many = table("key int, a int", [(2, 1), (2, 1), (1, None), (None, 3), (4, 4)])
+    few = table("key int, b int", [(1, 7), (2, None), (None, 8), (5, 9)])
+    assert rows_of(look_up_in_order(many, few, ["key"])) == rows_of(many.join(few, "key"))
+
+
+def test_months_are_filled_and_rewritten_with_one_shuffle(spark, data, written_plans):
+    assert panel.panel_incremental_refresh(spark, data).count() == 3
+    of_rows = written_plans[-1].split("FileScan")[0]
+    assert "adj_close" in of_rows and shuffles(of_rows) == ["range"]
