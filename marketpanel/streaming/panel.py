@@ -9,6 +9,7 @@ from marketpanel.config import MACRO_COLUMNS
 from marketpanel.functions.dates import exchange_day
 from marketpanel.functions.numbers import finite
 from marketpanel.operators.asof import join_as_of
+from marketpanel.plans.ingest.bars import by_ticker_month
 from marketpanel.plans.ingest.macro import build_macro_table
 from marketpanel.plans.ingest.profiles import current_profiles
 from marketpanel.plans.universe.sectors import override_sectors
@@ -71,11 +72,14 @@ def _not_yet_stored(store: Store, bars: DataFrame, batch_id: int) -> DataFrame:
 
     A repeat has its original's `fetched_at`, so only files in the batch's range of it are read.
     """
-    deliveries = bars.distinct()
+    deliveries = by_ticker_month(bars).distinct().drop("utc_month")
     if not store.exists(ENRICHED_TABLE):
         return deliveries
     fetched = F.col("fetched_at")
     span = bars.agg(F.unix_micros(F.min(fetched)), F.unix_micros(F.max(fetched))).first()
     earliest, latest = (F.timestamp_micros(F.lit(at).cast("bigint")) for at in span)
     stored = store.read(ENRICHED_TABLE, without=[batch_id]).where(fetched.between(earliest, latest))
-    return deliveries.join(stored, list(_DELIVERY), "left_anti")
+    if stored.isEmpty():
+        return deliveries
+    # Keys alone make small files, but there may be any number of them.
+    return deliveries.join(stored.hint("merge"), list(_DELIVERY), "left_anti")

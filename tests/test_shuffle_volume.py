@@ -108,3 +108,8 @@ def test_months_are_filled_and_rewritten_with_one_shuffle(spark, data, written_p
     assert panel.panel_incremental_refresh(spark, data).count() == 3
     of_rows = written_plans[-1].split("FileScan")[0]
     assert "adj_close" in of_rows and shuffles(of_rows) == ["range"]
+
+
+def test_a_batch_of_later_deliveries_is_not_joined_to_the_stored_ones(spark, data, written_plans):
+    assert streams.stream_panel(spark, data).count() == 3
+    assert "LeftAnti" not in "".join(written_plans)
