@@ -29,6 +29,8 @@ MEMBERS_PER_BLOCK = 1000
 MEMBERS_PER_CHUNK = 20_000
 SEED = 7
 
+_ROUNDING_STEPS = 2**15 - 1
+
 
 def unit_vectors(monthly_returns: DataFrame, period: Period) -> DataFrame:
     """The `vector` of each ticker with a return in all the period's months, not always the same."""
@@ -99,33 +101,46 @@ def near_twins(
 
     Random hyperplanes (Charikar, 2002) put similar vectors into the same bucket in at least one of
     several bands. Buckets are multiplied out in bounded tiles, and a pair is reported only from the
-    first band in which it meets, so nothing but results leaves a tile.
+    first band in which it meets, so little but results leaves a tile. A vector goes to every band,
+    so it travels in 16 bits; tiles allow for the worst rounding, and an exact check follows.
     """
     n_tickers, n_months = vectors.agg(F.count("*"), F.max(F.array_size("vector"))).first()
     n_bits, n_bands = _banding(n_tickers, threshold)
     planes = np.random.default_rng(SEED).standard_normal((n_months or 0, n_bands * n_bits))
 
-    @F.pandas_udf("array<bigint>")
+    @F.pandas_udf("array<int>")
     def buckets(rows: pd.Series) -> pd.Series:
         sides = (np.stack(rows) @ planes > 0).reshape(len(rows), n_bands, n_bits)
-        return pd.Series(list(sides @ (1 << np.arange(n_bits))))
+        return pd.Series(list(sides @ (1 << np.arange(n_bits, dtype=np.int32))))
 
     def compare(chunk: pd.DataFrame) -> pd.DataFrame:
         return _twins_in_tiles(chunk, threshold)
 
     hashed = materialize(vectors.withColumn("buckets", buckets("vector")))
-    members = hashed.select("*", F.posexplode("buckets").alias("band", "bucket"))
+    members = hashed.select("ticker", F.posexplode("buckets").alias("band", "bucket"))
     sizes = members.groupBy("band", "bucket").count().where(F.col("count") > 1)
     n_blocks = F.ceil(F.col("count") / block_size)
     tiles = deal_to_tiles(look_up(members, sizes, ["band", "bucket"]), "ticker", n_blocks)
     # Most tiles are tiny, so many of them share one call into Python.
     n_chunks = math.ceil((n_tickers * n_bands + 1) / MEMBERS_PER_CHUNK)
     chunk = F.pmod(F.xxhash64("band", "bucket"), F.lit(n_chunks))
-    return (
-        tiles.withColumn("chunk", chunk)
+    rounded = F.transform("vector", lambda part: F.rint(part * _ROUNDING_STEPS).cast("short"))
+    compact = hashed.select("ticker", "buckets", rounded.alias("vector"))
+    candidates = (
+        tiles.join(compact.hint("merge"), "ticker")
+        .withColumn("chunk", chunk)
         .groupBy("chunk", *TILE)
-        .applyInPandas(compare, "ticker_a string, ticker_b string, correlation double")
+        .applyInPandas(compare, "ticker_a string, ticker_b string")
     )
+    return _with_correlation(candidates, hashed).where(F.col("correlation") >= threshold)
+
+
+def _with_correlation(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    for side in ("a", "b"):
+        named = vectors.select(F.col("ticker").alias(f"ticker_{side}"), F.col("vector").alias(side))
+        pairs = pairs.join(named.hint("merge"), f"ticker_{side}")
+    product = F.aggregate(F.zip_with("a", "b", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    return pairs.select("ticker_a", "ticker_b", F.least(product, F.lit(1.0)).alias("correlation"))
 
 
 def _banding(n_tickers: int, threshold: float) -> tuple[int, int]:
@@ -137,23 +152,19 @@ def _banding(n_tickers: int, threshold: float) -> tuple[int, int]:
 
 def _twins_in_tiles(chunk: pd.DataFrame, threshold: float) -> pd.DataFrame:
     tickers = chunk["ticker"].to_numpy()
-    vectors, buckets = np.stack(chunk["vector"]), np.stack(chunk["buckets"])
+    vectors, buckets = np.stack(chunk["vector"]) / _ROUNDING_STEPS, np.stack(chunk["buckets"])
+    most_moved = math.sqrt(vectors.shape[1]) / (2 * _ROUNDING_STEPS)
+    least_product = threshold - most_moved * (2 + most_moved)
     is_row, is_column = tile_sides(chunk)
     found = []
     for (band, _), tile in chunk.groupby(["band", "bucket"]).indices.items():
         rows, columns = tile[is_row[tile]], tile[is_column[tile]]
         products = vectors[rows] @ vectors[columns].T
-        i, j = np.nonzero(products >= threshold)
+        i, j = np.nonzero(products >= least_product)
         a, b = rows[i], columns[j]
         is_mirror = is_row[b] & (a >= b)
         met_before = (buckets[a, :band] == buckets[b, :band]).any(axis=1)
         new = ~is_mirror & ~met_before
-        found.append((tickers[a[new]], tickers[b[new]], products[i, j][new]))
-    one, other, correlation = (np.concatenate(parts) for parts in zip(*found))
-    return pd.DataFrame(
-        {
-            "ticker_a": np.minimum(one, other),
-            "ticker_b": np.maximum(one, other),
-            "correlation": np.minimum(correlation, 1.0),
-        }
-    )
+        found.append((tickers[a[new]], tickers[b[new]]))
+    one, other = (np.concatenate(parts) for parts in zip(*found))
+    return pd.DataFrame({"ticker_a": np.minimum(one, other), "ticker_b": np.maximum(one, other)})

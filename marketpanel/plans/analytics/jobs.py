@@ -31,7 +31,7 @@ def daily_returns(spark: SparkSession, data: Data) -> DataFrame:
 
 def monthly_returns(spark: SparkSession, data: Data) -> DataFrame:
     """Reduce daily prices to month-end closes and monthly returns."""
-    return returns.monthly(current_closes(Inputs(spark, data).price_bars()))
+    return returns.monthly(current_closes(Inputs(spark, data).price_bars(), by_month=True))
 
 
 def survivorship_bias(
@@ -42,7 +42,7 @@ def survivorship_bias(
     screen: Screen = STANDARD_SCREEN,
 ) -> DataFrame:
     """Compare, month by month, the returns of tickers that meet the history rule with the rest."""
-    current = current_bars(Inputs(spark, data).price_bars())
+    current = current_bars(Inputs(spark, data).price_bars(), by_month=True)
     return returns.by_survival(current, period, screen.min_days)
 
 
@@ -56,7 +56,7 @@ def monthly_signals(spark: SparkSession, data: Data) -> DataFrame:
     """Compute each ticker's month-end return, momentum, volatility, traded value and inflation."""
     inputs = Inputs(spark, data)
     macro = build_macro_table(inputs.macro_files())
-    months = signals.month_end_signals(priced_bars(inputs.price_bars()), macro)
+    months = signals.month_end_signals(priced_bars(inputs.price_bars(), by_month=True), macro)
     return signals.with_momentum_rank(months).select(
         "ticker",
         "month",

@@ -113,3 +113,12 @@ def test_months_are_filled_and_rewritten_with_one_shuffle(spark, data, written_p
 def test_a_batch_of_later_deliveries_is_not_joined_to_the_stored_ones(spark, data, written_plans):
     assert streams.stream_panel(spark, data).count() == 3
     assert "LeftAnti" not in "".join(written_plans)
+
+
+def test_twins_are_sought_among_compact_vectors_and_judged_exactly(spark, data, table):
+    assert shuffle_keys(plan_of(analytics.monthly_returns(spark, data)))[-1] == "ticker, month"
+    angles = {"A": 0, "B": math.acos(0.99 + 1e-9), "C": -math.acos(0.99 - 1e-9)}
+    vectors = [(name, [math.cos(angle), math.sin(angle)]) for name, angle in angles.items()]
+    twins = comovement.near_twins(table("ticker string, vector array<double>", vectors), 0.99)
+    assert "smallint" in plan_of(twins)
+    assert rows_of(twins) == [("A", "B", pytest.approx(0.99 + 1e-9, abs=1e-14))]
