@@ -44,10 +44,11 @@ def validate(bars: DataFrame, store: Store) -> DataFrame:
     is_faulty = reduce(or_, faults.values())
 
     def deliveries(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*bars.columns).agg(F.count("*").alias("n_copies"))
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
 
     n_copies = F.col("n_copies")
-    valid = store.replace(VALID_BARS_TABLE, deliveries(bars.where(~is_faulty)))
+    sound = deliveries(by_ticker_month(bars).where(~is_faulty)).drop("utc_month")
+    valid = store.replace(VALID_BARS_TABLE, sound)
     surplus = valid.where(n_copies > 1).withColumn("n_set_aside", n_copies - 1)
     faulty = deliveries(bars.where(is_faulty)).withColumn("n_set_aside", n_copies)
     rules = labels_that_apply(**faults, repeated=n_copies > 1)

@@ -122,3 +122,8 @@ def test_twins_are_sought_among_compact_vectors_and_judged_exactly(spark, data,
     twins = comovement.near_twins(table("ticker string, vector array<double>", vectors), 0.99)
     assert "smallint" in plan_of(twins)
     assert rows_of(twins) == [("A", "B", pytest.approx(0.99 + 1e-9, abs=1e-14))]
+
+
+def test_sound_bars_are_shuffled_once_with_their_month(spark, data, written_plans):
+    audit.bar_validation(spark, data)
+    assert shuffle_keys(written_plans[0]) == ["ticker, utc_month"]
