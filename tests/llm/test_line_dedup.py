@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from marketpanel.llm import queries, simhash
+from marketpanel.llm.letters import count_fields, fewest_edits, letter_counts
 from marketpanel.llm.line_dedup import dedup_lines
 from marketpanel.llm.simhash import (
     BLOCK_BITS,
@@ -200,3 +201,50 @@ def test_the_shortcuts_to_edit_similarity_are_exact(table):
     verdicts = [within_edit_similarity(F.col("a"), F.col("b"), share) for share in (0.8, 0.6)]
     for one, other, *found in table("a string, b string", pairs).select("*", *verdicts).collect():
         assert found == [alike(one, other, 80), alike(one, other, 60)], (one, other)
+
+
+def test_letter_counts_never_overstate_the_edit_distance(table):
+    draw, letters = random.Random(4), ["a", "é", "🙂", " "]
+    texts = ["".join(draw.choices("abcé🙂 ", k=draw.randint(1, 12))) for _ in range(2000)]
+    pairs = table("a string, b string", [*zip(texts[::2], texts[1::2]), ("aaaa", "é🙂")])
+
+    def outline(name):
+        fields = count_fields(F.length(name), letter_counts(F.col(name), letters), len(letters))
+        return F.struct(F.length(name).alias("length"), *fields).alias(f"of_{name}")
+
+    bound = fewest_edits(F.col("of_a"), F.col("of_b"), len(letters))
+    rows = pairs.select("*", outline("a"), outline("b")).select("a", "b", bound).collect()
+    assert all(abs(len(a) - len(b)) <= n <= edit_distance(a, b) for a, b, n in rows)
+    assert ("aaaa", "é🙂", 4) in rows
+
+
+def test_strangers_that_share_a_passage_are_not_compared_in_pairs(table, monkeypatch):
+    # The junk lines are made up for the test.
+    words = map("".join, combinations("abcdefghijklmnopqrst", 2))
+    texts = [" ".join(["the"] * 8 + [word * 3] * 40) for word in words]
+    compared, verified = [], simhash._verified
+
+    def recording(candidates, *arguments):
+        compared.extend(candidates.select("node", "other").collect())
+        return verified(candidates, *arguments)
+
+    monkeypatch.setattr(simhash, "_verified", recording)
+    assert similar_lines(table("node long, line string", list(enumerate(texts))), 6, 0.8).isEmpty()
+    assert len(set(compared)) == len(compared) < 25 * len(texts)
+
+
+def test_a_family_that_meets_only_among_strangers_is_not_expanded_either(table, monkeypatch):
+    family = [f"{'a' * 30}{n:03}" for n in range(120)]
+    lines = table("node long, line string", list(enumerate(["a" * 60, *family])))
+    n_compared, verified = [], simhash._verified
+
+    def counting(candidates, *arguments):
+        n_compared.append(candidates.count())
+        return verified(candidates, *arguments)
+
+    monkeypatch.setattr(simhash, "_verified", counting)
+    monkeypatch.setattr(simhash, "_DEPUTIES", 0)
+    monkeypatch.setattr(simhash, "stretch_keys", lambda *_: F.array(F.lit(-1).cast("long")))
+    groups = least_reachable(range(len(family) + 1), similar_lines(lines, 6, 0.8).collect())
+    assert Counter(groups.values()) == {0: 1, 1: len(family)}
+    assert sum(n_compared) < 5 * len(family)
