@@ -65,3 +65,10 @@ def test_a_tokenizer_that_encodes_white_space_is_refused(documents):
         bpe.encode(documents([]), byte_level)
     with pytest.raises(ValueError, match="decoder"):
         bpe.decode(documents([]), byte_level)
+
+
+def test_only_tasks_load_the_tokenizer(documents, monkeypatch):
+    monkeypatch.setattr(bpe, "Tokenizer", None)
+    encoded = bpe.encode(documents([(1, "two words", "a")]), standard_tokenizer())
+    decoded = bpe.decode(encoded, standard_tokenizer())
+    assert rows_of(decoded, "doc_id", "text") == Counter([(1, "two</w> words</w>")])
