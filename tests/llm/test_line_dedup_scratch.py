@@ -21,7 +21,8 @@ def test_lines_are_stored_compactly_and_their_blocks_are_freed(documents, monkey
 
     monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
     monkeypatch.setattr(line_dedup, "similar_lines", listing)
-    assert sorted(line_dedup.dedup_lines(documents(rows)).collect()) == rows
+    kept = line_dedup.dedup_lines(documents(rows))
+    assert sorted(kept.select("doc_id", "text", "source").collect()) == rows
     assert not any({"block", "blocks"} & set(columns) for columns in stored.values())
     with_lines = [file for file, columns in stored.items() if "line" in columns]
     assert len({file.parent for file in with_lines}) == 1
