@@ -68,7 +68,16 @@ def test_a_tokenizer_that_encodes_white_space_is_refused(documents):
 
 
 def test_only_tasks_load_the_tokenizer(documents, monkeypatch):
-    monkeypatch.setattr(bpe, "Tokenizer", None)
+    submitter = os.getpid()
+
+    class InTasksOnly:
+        @staticmethod
+        def from_str(definition):
+            if os.getpid() == submitter:
+                raise AssertionError("the tokenizer was loaded outside a task")
+            return Tokenizer.from_str(definition)
+
+    monkeypatch.setattr(bpe, "Tokenizer", InTasksOnly)
     encoded = bpe.encode(documents([(1, "two words", "a")]), standard_tokenizer())
     decoded = bpe.decode(encoded, standard_tokenizer())
     assert rows_of(decoded, "doc_id", "text") == Counter([(1, "two</w> words</w>")])
