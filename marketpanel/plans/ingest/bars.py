@@ -46,19 +46,12 @@ def current_versions(versions: DataFrame, by_month: bool = False) -> DataFrame:
     """Per ticker and day, the version fetched last and, among those, stamped latest."""
     if not by_month:
         return latest_per_key(versions, ["ticker", "date"], _VERSION_ORDER)
-    # Stamps travel as times of their day, which repeat from row to row.
-    midnight = F.zeroifnull(F.unix_date("date")) * (SECONDS_PER_DAY * 1_000_000)
-    timed = versions.withColumns({"ts": F.unix_micros("ts") - midnight, "month": month_of()})
-    months = gather(timed, "ticker", "month")
-    current = latest_per_key(months, ["ticker", "month", "date"], _VERSION_ORDER)
-    return current.withColumn("ts", F.timestamp_micros(current.ts + midnight)).drop("month")
+    return _current_by_month(versions, "ticker", "month").drop("month")
 
 
 def current_in_month_order(versions: DataFrame) -> DataFrame:
     """`current_versions` with their `month`, laid out for a table that is partitioned by it."""
-    keys = ["month", "ticker", "date"]
-    ranges = gather(versions.withColumn("month", month_of()), *keys, in_order=True)
-    return latest_per_key(ranges, keys, _VERSION_ORDER)
+    return _current_by_month(versions, "month", "ticker", "date", in_order=True)
 
 
 def current_bars(bars: DataFrame, by_month: bool = False) -> DataFrame:
@@ -75,3 +68,12 @@ def current_closes(bars: DataFrame, by_month: bool = False) -> DataFrame:
     """`priced_bars` without the volumes, which are then neither read nor shuffled."""
     current = current_versions(dated_versions(bars).drop("volume"), by_month)
     return current.where(F.col("close").isNotNull()).select("ticker", "date", "close")
+
+
+def _current_by_month(versions: DataFrame, *keys: str, in_order: bool = False) -> DataFrame:
+    # Stamps travel as times of their day, which repeat from row to row.
+    midnight = F.zeroifnull(F.unix_date("date")) * (SECONDS_PER_DAY * 1_000_000)
+    timed = versions.withColumns({"ts": F.unix_micros("ts") - midnight, "month": month_of()})
+    months = gather(timed, *keys, in_order=in_order)
+    current = latest_per_key(months, list(dict.fromkeys([*keys, "date"])), _VERSION_ORDER)
+    return current.withColumn("ts", F.timestamp_micros(current.ts + midnight))

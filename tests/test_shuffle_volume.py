@@ -14,6 +14,7 @@ from marketpanel.plans.analytics import jobs as analytics
 from marketpanel.plans.audit import jobs as audit
 from marketpanel.plans.audit import repair
 from marketpanel.plans.ingest import jobs as ingest
+from marketpanel.plans.ingest.bars import current_in_month_order, dated_versions
 from marketpanel.plans.models.forecast import read_examples
 from marketpanel.plans.panel import jobs as panel
 from marketpanel.plans.portfolio import jobs as portfolio
@@ -76,6 +77,13 @@ def test_streamed_days_are_merged_with_one_shuffle(spark, data, written_plans):
     assert merges and all(shuffles(plan) == ["range"] for plan in merges)
 
 
+def test_merged_days_travel_with_their_time_of_day_and_keep_their_stamps(spark, data):
+    versions = dated_versions(Inputs(spark, data).price_bars())
+    merged = current_in_month_order(versions)
+    assert "unix_micros(ts" in plan_of(merged).partition("Exchange rangepartitioning")[2]
+    assert sorted(merged.drop("month").collect()) == sorted(versions.collect())
+
+
 def test_ranks_need_no_shuffle_beyond_that_of_the_fills(spark, odd_data, written_plans):
     final_plan = plan_of(steps.sector_rank(spark, odd_data))
     assert not any("adj_close" in plan for plan in written_plans)
